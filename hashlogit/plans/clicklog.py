@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from hashlogit.functions import parse_decimal, poly_hash
 from hashlogit.operators import encoding as E
 from hashlogit.session import output_dir, read_table
-from hashlogit.sources.logs import first_outcomes, parse_label_pairs, write_table
+from hashlogit.sources import logs as L
+from hashlogit.sources.logs import write_table
 from hashlogit.spec import LogSpec
 
 SPEC = LogSpec()
@@ -67,9 +68,9 @@ def parse_numeric_features(spark: SparkSession, root: str) -> DataFrame:
     return E.parse_numerics(E.filter_valid_rows(_train(spark, root), SPEC))
 
 
-def parse_label_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+def parse_label_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Outcome lines parsed as ``line_id, id, y``."""
-    return parse_label_pairs(read_table(spark, root, "label_lines"))
+    return L.parse_label_pairs(read_table(spark, root, "label_lines"))
 
 
 # ---------------------------------------------------------- encoding
@@ -172,7 +173,7 @@ def test_id_collisions(spark: SparkSession, root: str) -> DataFrame:
 def truth_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ids per status: matched, no_outcome (test only), no_test (outcome only)."""
     test_ids = E.filter_valid_rows(_test(spark, root), SPEC).select(F.col("head").alias("id")).distinct()
-    outcome_ids = parse_label_pairs(read_table(spark, root, "label_lines")).select("id").distinct()
+    outcome_ids = L.parse_label_pairs(read_table(spark, root, "label_lines")).select("id").distinct()
     both = test_ids.withColumn("t", F.lit(True)).join(
         outcome_ids.withColumn("o", F.lit(True)), "id", "full_outer"
     )
@@ -191,7 +192,7 @@ def truth_coverage_report(spark: SparkSession, root: str) -> DataFrame:
 
 def outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One observed outcome per id, ``id, label`` (the earliest line counts)."""
-    return first_outcomes(parse_label_pairs(read_table(spark, root, "label_lines")))
+    return L.first_outcomes(L.parse_label_pairs(read_table(spark, root, "label_lines")))
 
 
 # --------------------------------------------------------- profiling
