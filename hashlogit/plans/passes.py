@@ -39,6 +39,11 @@ PASS_SCHEMA = (
 CAND_FEATURE = -1
 CAND_COUNTS = -2
 
+# Largest number of per-partition partial rows gathered without a shuffle
+# (partitions x models x features). Beyond it the partial sums are combined
+# by a partial-then-final aggregate on the executors first.
+MAX_DIRECT_PARTIALS = 1 << 22
+
 
 def check_broadcast_size(k: int, d: int) -> None:
     if k * d > MAX_BROADCAST_DOUBLES:
@@ -201,14 +206,7 @@ class PassRequest:
     membership: np.ndarray | None = None  # (K, G) rows of group g feed model k
 
 
-def pass_frame(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataFrame:
-    """The aggregated pass as a lazy DataFrame.
-
-    Rows: per ``(model, feature)`` the gradient, Hessian diagonal and count of
-    entries (``cand = -1``); per ``(model, cand)`` the data loss; per model the
-    wrong, undecided and correct counts (``cand = -2``). Broadcast handles are
-    appended to ``broadcasts`` so the caller can release them.
-    """
+def _partials(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataFrame:
     k, d = req.weights.shape
     check_broadcast_size(k, d)
     sc = examples.sparkSession.sparkContext
@@ -225,8 +223,18 @@ def pass_frame(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataF
         bc_w, bc_d, np.asarray(req.alphas, dtype=np.float64), np.asarray(req.grad_at, dtype=np.int64),
         req.want_hess, req.membership, has_group, has_weight,
     )
-    partial = examples.select(*cols).mapInArrow(fn, PASS_SCHEMA)
-    return partial.groupBy("model", "cand", "feature_id").agg(
+    return examples.select(*cols).mapInArrow(fn, PASS_SCHEMA)
+
+
+def pass_frame(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataFrame:
+    """The aggregated pass as a lazy DataFrame.
+
+    Rows: per ``(model, feature)`` the gradient, Hessian diagonal and count of
+    entries (``cand = -1``); per ``(model, cand)`` the data loss; per model the
+    wrong, undecided and correct counts (``cand = -2``). Broadcast handles are
+    appended to ``broadcasts`` so the caller can release them.
+    """
+    return _partials(examples, req, broadcasts).groupBy("model", "cand", "feature_id").agg(
         F.sum("grad").alias("grad"),
         F.sum("hess").alias("hess"),
         F.sum("seen").alias("seen"),
@@ -246,19 +254,27 @@ class PassResult:
     counts: np.ndarray      # (K, 3) wrong, undecided, correct
 
 
-def run_pass(examples: DataFrame, req: PassRequest) -> PassResult:
+def run_pass(examples: DataFrame, req: PassRequest, partitions: int | None = None) -> PassResult:
     """Run one pass and gather its bounded result on the driver.
 
-    The result holds at most ``K * (D + A + 1)`` rows, whatever the row count.
+    When ``partitions x K x (D + A + 1)`` partial rows are within
+    :data:`MAX_DIRECT_PARTIALS`, the per-partition partial sums are gathered
+    directly and added on the driver (one stage, no shuffle); otherwise Spark
+    combines them first and the driver receives at most ``K x (D + A + 1)``
+    rows.
     """
+    k, d = req.weights.shape
+    a = req.alphas.shape[1]
+    if partitions is None:
+        partitions = examples.rdd.getNumPartitions()
+    direct = partitions * k * (d + a + 1) <= MAX_DIRECT_PARTIALS
     broadcasts: list = []
     try:
-        table = pass_frame(examples, req, broadcasts).toArrow()
+        frame = _partials(examples, req, broadcasts) if direct else pass_frame(examples, req, broadcasts)
+        table = frame.toArrow()
     finally:
         for b in broadcasts:
             b.destroy()
-    k, d = req.weights.shape
-    a = req.alphas.shape[1]
     cols = {name: table.column(name).to_numpy(zero_copy_only=False) for name in table.column_names}
     model, cand, fid = cols["model"], cols["cand"], cols["feature_id"]
     loss = np.full((k, a), np.nan)
@@ -267,15 +283,19 @@ def run_pass(examples: DataFrame, req: PassRequest) -> PassResult:
     seen = np.zeros((k, d), dtype=np.int64)
     counts = np.zeros((k, 3), dtype=np.int64)
     f = cand == CAND_FEATURE
-    grad[model[f], fid[f]] = np.nan_to_num(cols["grad"][f])
-    hess[model[f], fid[f]] = np.nan_to_num(cols["hess"][f])
-    seen[model[f], fid[f]] = cols["seen"][f]
+    np.add.at(grad, (model[f], fid[f]), np.nan_to_num(cols["grad"][f]))
+    np.add.at(hess, (model[f], fid[f]), np.nan_to_num(cols["hess"][f]))
+    np.add.at(seen, (model[f], fid[f]), cols["seen"][f])
     lrows = cand >= 0
-    loss[model[lrows], cand[lrows]] = cols["loss"][lrows]
+    lsum = np.zeros((k, a))
+    present = np.zeros((k, a), dtype=bool)
+    np.add.at(lsum, (model[lrows], cand[lrows]), cols["loss"][lrows])
+    present[model[lrows], cand[lrows]] = True
+    loss[present] = lsum[present]
     c = cand == CAND_COUNTS
-    counts[model[c], 0] = cols["wrong"][c]
-    counts[model[c], 1] = cols["undecided"][c]
-    counts[model[c], 2] = cols["correct"][c]
+    np.add.at(counts, (model[c], 0), cols["wrong"][c])
+    np.add.at(counts, (model[c], 1), cols["undecided"][c])
+    np.add.at(counts, (model[c], 2), cols["correct"][c])
     return PassResult(loss=loss, grad=grad, hess=hess, seen=seen, counts=counts)
 
 
@@ -295,3 +315,40 @@ def dense_from_frame(vec: DataFrame, dimension: int, col: str = "value") -> np.n
     fid = table.column("feature_id").to_numpy(zero_copy_only=False)
     out[fid] = table.column("v").to_numpy(zero_copy_only=False)
     return out
+
+
+def _make_scorer(bc_w, keep: list[str]):
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        w = bc_w.value
+        dim = w.shape[0]
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            ind = batch.column("indices")
+            parent = pc.list_parent_indices(ind).to_numpy(zero_copy_only=False)
+            idx = pc.list_flatten(ind).to_numpy(zero_copy_only=False).astype(np.int64)
+            val = pc.list_flatten(batch.column("values")).to_numpy(zero_copy_only=False).astype(np.float64)
+            inside = (idx >= 0) & (idx < dim)
+            contrib = np.where(inside, val * w[np.where(inside, idx, 0)], 0.0)
+            margin = np.bincount(parent, weights=contrib, minlength=n)
+            cols = [batch.column(c) for c in keep] + [pa.array(margin)]
+            yield pa.RecordBatch.from_arrays(cols, names=keep + ["margin"])
+
+    return run
+
+
+def score_packed(rows: DataFrame, w: np.ndarray, keep: list[str]) -> DataFrame:
+    """Margin of each packed row (``indices, values``) under a dense weight vector.
+
+    A stateless per-partition map with the weights broadcast once: no join and
+    no shuffle, so it also runs inside a stream. Ids outside the vector weigh 0.
+    """
+    check_broadcast_size(1, w.shape[0])
+    bc = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(w, dtype=np.float64))
+    fields = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+    schema = ", ".join(f"`{c}` {fields[c]}" for c in keep) + ", margin double"
+    return rows.select(*keep, "indices", "values").mapInArrow(_make_scorer(bc, list(keep)), schema)

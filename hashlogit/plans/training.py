@@ -8,10 +8,11 @@ layout a stopped run is resumed from.
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +58,8 @@ class FitResult:
 def weights_frame(spark: SparkSession, w: np.ndarray, mask: np.ndarray) -> DataFrame:
     """Weights of the ids in ``mask`` as a table ``feature_id, weight``."""
     ids = np.nonzero(mask)[0]
-    pdf = pd.DataFrame({"feature_id": ids.astype(np.int64), "weight": w[ids].astype(np.float64)})
-    return spark.createDataFrame(pdf, "feature_id long, weight double")
+    table = pa.table({"feature_id": pa.array(ids.astype(np.int64)), "weight": pa.array(w[ids].astype(np.float64))})
+    return spark.createDataFrame(table)
 
 
 def trace_frame(spark: SparkSession, model: ModelState) -> DataFrame:
@@ -68,36 +69,76 @@ def trace_frame(spark: SparkSession, model: ModelState) -> DataFrame:
     return spark.createDataFrame(rows, TRACE_SCHEMA)
 
 
-def state_frame(spark: SparkSession, m: ModelState) -> DataFrame:
-    """Solver state in checkpoint layout: one row per active feature id."""
+def state_table(m: ModelState) -> pa.Table:
+    """Solver state in checkpoint layout as an Arrow table: one row per active id.
+
+    The arrays are copied, so the table stays valid while the solver moves on.
+    """
     active = m.seen.copy() if m.seen is not None else np.zeros_like(m.w, dtype=bool)
     active |= m.w != 0
-    for s, u, _ in m.pairs:
+    pairs = list(m.pairs)
+    for s, u, _ in pairs:
         active |= (s != 0) | (u != 0)
     ids = np.nonzero(active)[0]
-    pdf = pd.DataFrame(
+    p = len(pairs)
+
+    def pairs_column(which: int) -> pa.Array:
+        mat = np.stack([pair[which][ids] for pair in pairs], axis=1) if p else np.zeros((ids.size, 0))
+        offsets = np.arange(0, (ids.size + 1) * p, p, dtype=np.int32) if p else np.zeros(ids.size + 1, np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(mat.reshape(-1), type=pa.float64()))
+
+    return pa.table(
         {
-            "feature_id": ids.astype(np.int64),
-            "iteration": np.full(ids.size, m.iteration, np.int32),
-            "weight": m.w[ids],
-            "grad": m.g[ids],
-            "h_inv": m.h_inv[ids],
-            "s": list(np.stack([s[ids] for s, _, _ in m.pairs], axis=1)) if m.pairs else [[]] * ids.size,
-            "u": list(np.stack([u[ids] for _, u, _ in m.pairs], axis=1)) if m.pairs else [[]] * ids.size,
+            "feature_id": pa.array(ids.astype(np.int64)),
+            "iteration": pa.array(np.full(ids.size, m.iteration, np.int32)),
+            "weight": pa.array(m.w[ids]),
+            "grad": pa.array(m.g[ids]),
+            "h_inv": pa.array(m.h_inv[ids]),
+            "s": pairs_column(0),
+            "u": pairs_column(1),
         }
     )
-    return spark.createDataFrame(pdf, STATE_SCHEMA)
 
 
-def state_writer(spark: SparkSession, state_path: str):
-    """Callback writing each accepted iteration's state to ``state_path/iteration=N``."""
+def state_frame(spark: SparkSession, m: ModelState) -> DataFrame:
+    """Solver state in checkpoint layout: one row per active feature id."""
+    return spark.createDataFrame(state_table(m))
+
+
+class StateWriter:
+    """Writes each accepted iteration's state to ``path/iteration=N``.
+
+    The table is taken synchronously, the Spark write runs on a background
+    thread while the solver's next pass proceeds; at most one write is in
+    flight, and :meth:`close` waits for the last one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.pool = ThreadPoolExecutor(max_workers=1)
+        self.pending: Future | None = None
+
+    def _write(self, table: pa.Table, iteration: int) -> None:
+        frame = self.spark.createDataFrame(table).drop("iteration")
+        frame.write.mode("overwrite").parquet(f"{self.path}/iteration={iteration}")
+
+    def __call__(self, _k: int, m: ModelState) -> None:
+        table = state_table(m)
+        if self.pending is not None:
+            self.pending.result()
+        self.pending = self.pool.submit(self._write, table, m.iteration)
+
+    def close(self) -> None:
+        try:
+            if self.pending is not None:
+                self.pending.result()
+        finally:
+            self.pool.shutdown(wait=True)
 
-    def write(_k: int, m: ModelState) -> None:
-        state_frame(spark, m).drop("iteration").write.mode("overwrite").parquet(
-            f"{state_path.rstrip('/')}/iteration={m.iteration}"
-        )
 
-    return write
+def state_writer(spark: SparkSession, state_path: str) -> StateWriter:
+    return StateWriter(spark, state_path)
 
 
 def load_state(state: DataFrame, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, int]:
@@ -140,13 +181,15 @@ def initial_weights(examples: DataFrame, dimension: int, params: TrainParams,
 
 
 def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFrame | None = None,
-        state_path: str | None = None, order_col: str = "row_id", cached: bool = False) -> FitResult:
+        state_path: str | None = None, order_col: str = "row_id", cached: bool = False,
+        w0: np.ndarray | None = None) -> FitResult:
     """Fit one model; returns weights of the features seen in training.
 
     ``examples``: ``row_id, y, indices, values`` and optionally ``weight``
     (loss multiplier of merged rows). ``state`` resumes a stopped run; the
     iteration count continues from the saved one. ``state_path`` receives the
-    solver state after each accepted iteration.
+    solver state after each accepted iteration. ``w0`` overrides the starting
+    point chosen by ``params.warm_start``.
     """
     spark = examples.sparkSession
     check_broadcast_size(1, dimension)
@@ -161,10 +204,14 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
             model = ModelState(w=w, l2=params.l2, params=params, h_inv=h_inv, pairs=pairs,
                                iteration=iteration)
         else:
-            model = ModelState(w=initial_weights(ex, dimension, params, order_col), l2=params.l2,
-                               params=params)
+            start = w0 if w0 is not None else initial_weights(ex, dimension, params, order_col)
+            model = ModelState(w=start, l2=params.l2, params=params)
         callback = state_writer(spark, state_path) if state_path else None
-        fit_lockstep(ex, [model], on_iteration=callback)
+        try:
+            fit_lockstep(ex, [model], on_iteration=callback)
+        finally:
+            if callback is not None:
+                callback.close()
     finally:
         if not cached:
             ex.unpersist()

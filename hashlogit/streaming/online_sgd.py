@@ -1,0 +1,100 @@
+"""Online stochastic-gradient learning over the impression stream.
+
+One ordered pass: rows are visited by ascending ``(arrival_ts, imp_id)`` and
+each updates ``w += rate * y * x / (1 + e^(y x.w))``. Because every update
+depends on all earlier ones, a micro-batch is folded by a single task in
+order (``repartition(1)`` then a sort); the weights are the state carried
+from batch to batch, stored as a table per batch id in the checkpoint folder.
+A replayed batch starts from the previous batch's table, so a restart never
+replays rows into the weights twice. The table is bounded by the feature
+space.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import _parse_datatype_string
+
+from hashlogit.operators import encoding as E
+from hashlogit.operators.vectors import unit_normalize
+from hashlogit.plans.passes import check_broadcast_size
+from hashlogit.spec import IMPRESSIONS_SPEC, TableSpec
+from hashlogit.streaming.common import batch_folder, file_stream
+from hashlogit.streaming.scoring import IMPRESSIONS_SCHEMA, REDELIVERY_WINDOW
+
+STATE_SCHEMA = "feature_id long, weight double"
+
+
+def _fold(bc_w, rate: float):
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        w = bc_w.value.copy()
+        seen = w != 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
+            ind = batch.column("indices")
+            offsets = ind.offsets.to_numpy() - ind.offsets[0].as_py()
+            idx_all = pc.list_flatten(ind).to_numpy(zero_copy_only=False).astype(np.int64)
+            val_all = pc.list_flatten(batch.column("values")).to_numpy(zero_copy_only=False).astype(np.float64)
+            for r in range(batch.num_rows):
+                idx = idx_all[offsets[r]:offsets[r + 1]]
+                val = val_all[offsets[r]:offsets[r + 1]]
+                t = y[r] * float(np.dot(w[idx], val))
+                a = np.exp(-abs(t))
+                resid = a / (1.0 + a) if t >= 0 else 1.0 / (1.0 + a)
+                np.add.at(w, idx, rate * y[r] * resid * val)
+                seen[idx] = True
+        nz = np.nonzero(seen)[0]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(nz.astype(np.int64)), pa.array(w[nz])], names=["feature_id", "weight"]
+        )
+
+    return run
+
+
+def start_online_sgd(spark: SparkSession, source: str, state: str, checkpoint: str,
+                     spec: TableSpec = IMPRESSIONS_SPEC, rate: float = 0.1,
+                     files_per_batch: int = 1) -> StreamingQuery:
+    """Start the learner; the weights after batch ``b`` land in ``state/batch_id=b``."""
+    dim = spec.dimension
+    check_broadcast_size(1, dim)
+    rows = file_stream(spark, source, _parse_datatype_string(IMPRESSIONS_SCHEMA), files_per_batch)
+    unique = rows.withWatermark("arrival_ts", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["imp_id"])
+    labelled = unique.where(F.col("label").isNotNull())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        w = np.zeros(dim)
+        if batch_id > 0:
+            prev = spark.read.parquet(batch_folder(state, batch_id - 1)).toArrow()
+            w[prev.column("feature_id").to_numpy()] = prev.column("weight").to_numpy()
+        bc = spark.sparkContext.broadcast(w)
+        try:
+            ordered = (
+                E.table_examples(batch, spec, keep=("arrival_ts",))
+                .withColumnRenamed("row_id", "imp_id")
+                .repartition(1)
+                .sortWithinPartitions("arrival_ts", "imp_id")
+                .select("y", "indices", "values")
+            )
+            ordered.mapInArrow(_fold(bc, rate), STATE_SCHEMA).write.mode("overwrite").parquet(
+                batch_folder(state, batch_id)
+            )
+        finally:
+            bc.destroy()
+
+    return labelled.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()
+
+
+def latest_weights(spark: SparkSession, state: str) -> DataFrame:
+    """Unit-length weights after the newest completed batch: ``feature_id, weight``."""
+    all_batches = spark.read.parquet(state)
+    last = all_batches.agg(F.max("batch_id")).first()[0]
+    w = all_batches.where(F.col("batch_id") == last).select("feature_id", F.col("weight").alias("value"))
+    return unit_normalize(w).withColumnRenamed("value", "weight")
