@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hashlogit.functions import parse_decimal, poly_hash
 from hashlogit.operators import encoding as E
+from hashlogit.operators.profiling import max_abs_by_feature, sample_rows
 from hashlogit.session import output_dir, read_table
 from hashlogit.sources import logs as L
 from hashlogit.sources.logs import write_table
@@ -279,13 +280,7 @@ def numeric_column_profile(spark: SparkSession, root: str) -> DataFrame:
 def max_abs_value_per_feature(spark: SparkSession, root: str) -> DataFrame:
     """Per feature the entry of largest magnitude, sign kept; ties to the later line."""
     records = E.filter_valid_rows(_train(spark, root), SPEC)
-    entries = E.encode_features(records, SPEC)
-    best = entries.groupBy("feature_id").agg(
-        F.max_by(
-            F.struct("row_id", "value"), F.struct(F.abs("value").alias("a"), F.col("row_id"))
-        ).alias("best")
-    )
-    return best.select("feature_id", "best.row_id", "best.value")
+    return max_abs_by_feature(E.encode_features(records, SPEC))
 
 
 def approx_distinct_values_per_column(spark: SparkSession, root: str) -> DataFrame:
@@ -310,12 +305,8 @@ def sample_training_rows(spark: SparkSession, root: str, n: int = SAMPLE_SIZE,
                          seed: int = SAMPLE_SEED) -> DataFrame:
     """A repeatable sample of ``min(n, valid lines)`` valid lines without replacement.
 
-    Lines are ranked by a seeded hash of their id; the top ``n`` are taken with
-    a distributed top-k, so the same table, ``n`` and ``seed`` give the same
-    lines and any line can be drawn.
+    The same table, ``n`` and ``seed`` give the same lines, and any line can
+    be drawn.
     """
     valid = E.filter_valid_rows(_train(spark, root), SPEC, keep=("line",))
-    key = F.xxhash64(F.lit(seed), F.col("line_id"))
-    return valid.select("line_id", "line", key.alias("k")).orderBy("k", "line_id").limit(n).select(
-        "line_id", "line"
-    )
+    return sample_rows(valid.select("line_id", "line"), "line_id", n, seed)

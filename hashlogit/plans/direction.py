@@ -69,3 +69,34 @@ def search_direction(state: DataFrame, update: str = "standard") -> DataFrame:
         expr = expr + F.lit(float(c[1 + q + i])) * s_k
         expr = expr + F.lit(float(c[1 + 2 * q + i])) * u_k
     return state.select("feature_id", expr.alias("direction"))
+
+
+def update_history(state: DataFrame, w1: DataFrame, g1: DataFrame, history_size: int) -> DataFrame:
+    """Append the pair ``s = w1 - weight``, ``u = g1 - grad`` to the stored pairs.
+
+    ``state``: ``feature_id, weight, grad, s, u``; ``w1`` and ``g1``:
+    ``feature_id, value`` (missing ids read as 0). The pair is appended only
+    when ``s.u > 0``, and the newest ``history_size + 1`` pairs are kept.
+    Returns ``feature_id, s, u``. The inner product is a one-row aggregate
+    broadcast back to every row.
+    """
+    staged = (
+        state.join(w1.select("feature_id", F.col("value").alias("w1")), "feature_id", "left")
+        .join(g1.select("feature_id", F.col("value").alias("g1")), "feature_id", "left")
+        .select(
+            "feature_id", "s", "u",
+            (F.coalesce(F.col("w1"), F.lit(0.0)) - F.col("weight")).alias("s_new"),
+            (F.coalesce(F.col("g1"), F.lit(0.0)) - F.col("grad")).alias("u_new"),
+        )
+    )
+    su = staged.agg(F.coalesce(F.sum(F.col("s_new") * F.col("u_new")), F.lit(0.0)).alias("su"))
+    keep = history_size + 1
+
+    def push(arr, new):
+        appended = F.array_append(arr, new)
+        start = F.greatest(F.size(appended) - F.lit(keep - 1), F.lit(1))
+        return F.when(F.col("su") > 0, F.slice(appended, start, keep)).otherwise(arr)
+
+    joined = staged.crossJoin(F.broadcast(su))
+    return joined.select("feature_id", push(F.col("s"), F.col("s_new")).alias("s"),
+                         push(F.col("u"), F.col("u_new")).alias("u"))

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from hashlogit.operators import encoding as E
 from hashlogit.operators import objective as O
 from hashlogit.operators.metrics import split_evaluation
-from hashlogit.plans.passes import PassRequest, run_pass
 from hashlogit.plans.scoring import dedupe, dropped_test_lines, test_margins
-from hashlogit.plans.solver import ModelState, fit_lockstep
+from hashlogit.plans.solver import ModelState
 from hashlogit.plans.training import (
     FitResult,
     cache_examples,
     fit,
-    require_rows,
+    fit_many,
     state_frame,
     weights_frame,
 )
@@ -282,24 +281,17 @@ def cross_validate_l2(spark: SparkSession, root: str) -> DataFrame:
     """
     train = _train_lines(spark, root)
     ex = log_examples(train).withColumn("group", F.pmod(F.col("row_id"), F.lit(CV_FOLDS)).cast("int"))
-    ex = cache_examples(ex)
-    try:
-        require_rows(ex)
-        n_rows = ex.count()
-        lambdas = [lam for lam in CV_LAMBDAS for _ in range(CV_FOLDS)]
-        folds = [f for _ in CV_LAMBDAS for f in range(CV_FOLDS)]
-        k = len(lambdas)
-        train_mask = np.array([[g != f for g in range(CV_FOLDS)] for f in folds])
-        models = [ModelState(w=np.zeros(SPEC.dimension), l2=lam, params=FIT_PARAMS) for lam in lambdas]
-        fit_lockstep(ex, models, membership=train_mask)
-        held_mask = ~train_mask
-        weights = np.stack([m.w for m in models])
-        res = run_pass(ex, PassRequest(weights, None, np.zeros((k, 1)), np.full(k, -1), False, held_mask))
-    finally:
-        ex.unpersist()
+    lambdas = [lam for lam in CV_LAMBDAS for _ in range(CV_FOLDS)]
+    folds = [f for _ in CV_LAMBDAS for f in range(CV_FOLDS)]
+    train_mask = np.array([[g != f for g in range(CV_FOLDS)] for f in folds])
+    counts = {r["group"]: r["n"] for r in ex.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_rows = sum(counts.values())
+    if n_rows == 0:
+        raise ValueError("no valid training row: check the delimiter, field counts and labels")
+    _, losses, _ = fit_many(ex, lambdas, train_mask, FIT_PARAMS, held_out=~train_mask)
     rows = []
     for i, lam in enumerate(CV_LAMBDAS):
-        total = float(sum(res.loss[i * CV_FOLDS + f, 0] for f in range(CV_FOLDS)))
+        total = float(sum(losses[i * CV_FOLDS + f] for f in range(CV_FOLDS)))
         rows.append((lam, total / n_rows))
     best = min(rows, key=lambda r: (r[1], r[0]))[0]
     return spark.createDataFrame(
@@ -317,19 +309,11 @@ def compare_bucket_sizes(spark: SparkSession, root: str) -> DataFrame:
         ex = log_examples(train, spec).withColumn(
             "group", (F.pmod(F.col("row_id"), F.lit(5)) == 0).cast("int")
         )
-        ex = cache_examples(ex)
-        try:
-            require_rows(ex)
-            n_held = ex.where(F.col("group") == 1).count()
-            model = ModelState(w=np.zeros(spec.dimension), l2=1.0, params=FIT_PARAMS)
-            fit_lockstep(ex, [model], membership=np.array([[True, False]]))
-            res = run_pass(ex, PassRequest(model.w[None, :], None, np.zeros((1, 1)), np.array([-1]), False,
-                                           np.array([[False, True]])))
-            features = int(np.count_nonzero(model.seen))
-            loss = float(res.loss[0, 0]) / n_held if n_held else None
-        finally:
-            ex.unpersist()
-        out.append((buckets, features, loss))
+        n_held = ex.where(F.col("group") == 1).count()
+        models, losses, _ = fit_many(ex, [1.0], np.array([[True, False]]), FIT_PARAMS,
+                                     held_out=np.array([[False, True]]))
+        features = int(np.count_nonzero(models[0].seen))
+        out.append((buckets, features, float(losses[0]) / n_held if n_held else None))
     return spark.createDataFrame(out, "buckets int, features long, heldout_loss double")
 
 
@@ -370,10 +354,10 @@ def train_evaluate_impressions(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.sparkSession.createDataFrame(evaluation.collect(), evaluation.schema)
 
 
-def state_table(model: ModelState, spark: SparkSession) -> DataFrame:
+def state_table(model: ModelState, spark: SparkSession, ids: np.ndarray | None = None) -> DataFrame:
     """Solver state of a fitted model in checkpoint layout."""
-    return state_frame(spark, model)
+    return state_frame(spark, model, ids)
 
 
-def weights_table(model: ModelState, spark: SparkSession) -> DataFrame:
-    return weights_frame(spark, model.w, model.seen)
+def weights_table(model: ModelState, spark: SparkSession, ids: np.ndarray | None = None) -> DataFrame:
+    return weights_frame(spark, model.w, model.seen, ids)

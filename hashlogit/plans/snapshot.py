@@ -16,6 +16,7 @@ from hashlogit.operators import encoding as E
 from hashlogit.operators import objective as O
 from hashlogit.operators import vectors as V
 from hashlogit.plans.direction import search_direction as table_direction
+from hashlogit.plans.direction import update_history
 from hashlogit.plans.passes import PassRequest, dense_from_frame, pass_frame, run_pass
 from hashlogit.session import read_table
 from hashlogit.spec import IMPRESSIONS_SPEC, LogSpec
@@ -222,26 +223,8 @@ def update_solver_history(spark: SparkSession, root: str, history_size: int = 5)
     training); ``w0, g0`` the saved weights and gradient. The newest
     ``history_size + 1`` pairs are kept.
     """
-    ck = _checkpoint(spark, root)
-    g1 = loss_gradient_at_weights(spark, root).withColumnRenamed("grad", "g1")
-    w1 = clicklog_vector(spark, root).withColumnRenamed("value", "w1")
-    staged = ck.join(F.broadcast(w1), "feature_id", "left").join(g1, "feature_id", "left")
-    staged = staged.select(
-        "feature_id", "s", "u",
-        (F.coalesce(F.col("w1"), F.lit(0.0)) - F.col("weight")).alias("s_new"),
-        (F.coalesce(F.col("g1"), F.lit(0.0)) - F.col("grad")).alias("u_new"),
-    )
-    su = staged.agg(F.coalesce(F.sum(F.col("s_new") * F.col("u_new")), F.lit(0.0)).alias("su"))
-    keep = history_size + 1
-
-    def push(arr, new):
-        appended = F.array_append(arr, new)
-        start = F.greatest(F.size(appended) - F.lit(keep - 1), F.lit(1))
-        return F.when(F.col("su") > 0, F.slice(appended, start, keep)).otherwise(arr)
-
-    joined = staged.crossJoin(F.broadcast(su))
-    return joined.select("feature_id", push(F.col("s"), F.col("s_new")).alias("s"),
-                         push(F.col("u"), F.col("u_new")).alias("u"))
+    g1 = loss_gradient_at_weights(spark, root).withColumnRenamed("grad", "value")
+    return update_history(_checkpoint(spark, root), clicklog_vector(spark, root), g1, history_size)
 
 
 def line_search_step(spark: SparkSession, root: str, max_step: float = 1.0, min_step: float = 1e-18,

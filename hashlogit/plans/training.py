@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashlogit.plans.passes import check_broadcast_size, dense_from_frame
+from hashlogit.plans.passes import PassRequest, check_broadcast_size, dense_from_frame, run_pass
 from hashlogit.plans.solver import ModelState, fit_lockstep
 from hashlogit.plans.warm_start import sgd_warm_start
 from hashlogit.spec import TrainParams
@@ -43,6 +43,78 @@ def cache_examples(examples: DataFrame) -> DataFrame:
     return cached
 
 
+def active_features(examples: DataFrame) -> np.ndarray:
+    """Sorted distinct feature ids of packed examples.
+
+    A distinct over the exploded ids is a partial aggregate: each partition
+    sends at most one row per id, so the result is bounded by the feature
+    space, never by the row count.
+    """
+    ids = examples.select(F.explode("indices").alias("f")).distinct().toArrow()
+    return np.sort(ids.column("f").to_numpy(zero_copy_only=False).astype(np.int64))
+
+
+def _make_remap(bc_ids):
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        ids = bc_ids.value
+        for batch in batches:
+            ind = batch.column("indices")
+            flat = pc.list_flatten(ind).to_numpy(zero_copy_only=False).astype(np.int64)
+            local = np.searchsorted(ids, flat).astype(np.int64)
+            offsets = ind.offsets
+            if len(ind) and offsets[0].as_py() != 0:
+                offsets = pc.subtract(offsets, offsets[0])
+            remapped = pa.ListArray.from_arrays(offsets, pa.array(local))
+            cols = [remapped if name == "indices" else batch.column(name) for name in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(cols, names=batch.schema.names)
+
+    return run
+
+
+def compact_examples(examples: DataFrame, ids: np.ndarray) -> DataFrame:
+    """Examples with ``indices`` renumbered to positions in the sorted ``ids``.
+
+    The solver then works in a space of the active ids only, so every vector,
+    broadcast and per-task accumulator is sized by the features that occur,
+    not by the hashed space.
+    """
+    check_broadcast_size(1, ids.size)
+    bc = examples.sparkSession.sparkContext.broadcast(ids)
+    return examples.mapInArrow(_make_remap(bc), examples.schema)
+
+
+class CompactExamples:
+    """Cached examples in the compact space of their active ids."""
+
+    def __init__(self, examples: DataFrame, cached: bool = False) -> None:
+        base = examples if cached else cache_examples(examples)
+        try:
+            require_rows(base)
+            bad = base.where(~F.col("y").isin(-1, 1)).limit(1).count()
+            if bad:
+                raise ValueError("training labels must be 0 or 1")
+            self.ids = active_features(base)
+            self.frame = compact_examples(base, self.ids).persist(StorageLevel.MEMORY_AND_DISK)
+            self.frame.count()
+        finally:
+            if not cached:
+                base.unpersist()
+
+    @property
+    def size(self) -> int:
+        return int(self.ids.size)
+
+    def take(self, dense: np.ndarray) -> np.ndarray:
+        """Restrict a vector of the full space to the active ids."""
+        return dense[self.ids]
+
+    def release(self) -> None:
+        self.frame.unpersist()
+
+
 def require_rows(examples: DataFrame) -> None:
     if examples.isEmpty():
         raise ValueError("no valid training row: check the delimiter, field counts and labels")
@@ -53,12 +125,27 @@ class FitResult:
     model: ModelState
     weights: DataFrame
     trace: DataFrame
+    ids: np.ndarray | None = None
 
+    def dense_weights(self, dimension: int) -> np.ndarray:
+        """The fitted weights in the full space (0 off the active ids)."""
+        w = np.zeros(dimension)
+        if self.ids is None:
+            w[: self.model.w.size] = self.model.w
+        else:
+            w[self.ids] = self.model.w
+        return w
 
-def weights_frame(spark: SparkSession, w: np.ndarray, mask: np.ndarray) -> DataFrame:
-    """Weights of the ids in ``mask`` as a table ``feature_id, weight``."""
-    ids = np.nonzero(mask)[0]
-    table = pa.table({"feature_id": pa.array(ids.astype(np.int64)), "weight": pa.array(w[ids].astype(np.float64))})
+
+def weights_frame(spark: SparkSession, w: np.ndarray, mask: np.ndarray,
+                  ids: np.ndarray | None = None) -> DataFrame:
+    """Weights at the positions in ``mask`` as ``feature_id, weight``.
+
+    ``ids`` maps compact positions back to feature ids.
+    """
+    pos = np.nonzero(mask)[0]
+    fids = pos if ids is None else ids[pos]
+    table = pa.table({"feature_id": pa.array(fids.astype(np.int64)), "weight": pa.array(w[pos].astype(np.float64))})
     return spark.createDataFrame(table)
 
 
@@ -69,10 +156,11 @@ def trace_frame(spark: SparkSession, model: ModelState) -> DataFrame:
     return spark.createDataFrame(rows, TRACE_SCHEMA)
 
 
-def state_table(m: ModelState) -> pa.Table:
+def state_table(m: ModelState, id_map: np.ndarray | None = None) -> pa.Table:
     """Solver state in checkpoint layout as an Arrow table: one row per active id.
 
-    The arrays are copied, so the table stays valid while the solver moves on.
+    The arrays are copied, so the table stays valid while the solver moves on;
+    ``id_map`` maps compact positions back to feature ids.
     """
     active = m.seen.copy() if m.seen is not None else np.zeros_like(m.w, dtype=bool)
     active |= m.w != 0
@@ -87,9 +175,10 @@ def state_table(m: ModelState) -> pa.Table:
         offsets = np.arange(0, (ids.size + 1) * p, p, dtype=np.int32) if p else np.zeros(ids.size + 1, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(mat.reshape(-1), type=pa.float64()))
 
+    fids = ids if id_map is None else id_map[ids]
     return pa.table(
         {
-            "feature_id": pa.array(ids.astype(np.int64)),
+            "feature_id": pa.array(fids.astype(np.int64)),
             "iteration": pa.array(np.full(ids.size, m.iteration, np.int32)),
             "weight": pa.array(m.w[ids]),
             "grad": pa.array(m.g[ids]),
@@ -100,9 +189,9 @@ def state_table(m: ModelState) -> pa.Table:
     )
 
 
-def state_frame(spark: SparkSession, m: ModelState) -> DataFrame:
+def state_frame(spark: SparkSession, m: ModelState, id_map: np.ndarray | None = None) -> DataFrame:
     """Solver state in checkpoint layout: one row per active feature id."""
-    return spark.createDataFrame(state_table(m))
+    return spark.createDataFrame(state_table(m, id_map))
 
 
 class StateWriter:
@@ -113,8 +202,9 @@ class StateWriter:
     flight, and :meth:`close` waits for the last one.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, id_map: np.ndarray | None = None) -> None:
         self.spark = spark
+        self.id_map = id_map
         self.path = path.rstrip("/")
         self.pool = ThreadPoolExecutor(max_workers=1)
         self.pending: Future | None = None
@@ -124,7 +214,7 @@ class StateWriter:
         frame.write.mode("overwrite").parquet(f"{self.path}/iteration={iteration}")
 
     def __call__(self, _k: int, m: ModelState) -> None:
-        table = state_table(m)
+        table = state_table(m, self.id_map)
         if self.pending is not None:
             self.pending.result()
         self.pending = self.pool.submit(self._write, table, m.iteration)
@@ -137,8 +227,8 @@ class StateWriter:
             self.pool.shutdown(wait=True)
 
 
-def state_writer(spark: SparkSession, state_path: str) -> StateWriter:
-    return StateWriter(spark, state_path)
+def state_writer(spark: SparkSession, state_path: str, id_map: np.ndarray | None = None) -> StateWriter:
+    return StateWriter(spark, state_path, id_map)
 
 
 def load_state(state: DataFrame, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, int]:
@@ -189,46 +279,70 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
     (loss multiplier of merged rows). ``state`` resumes a stopped run; the
     iteration count continues from the saved one. ``state_path`` receives the
     solver state after each accepted iteration. ``w0`` overrides the starting
-    point chosen by ``params.warm_start``.
+    point chosen by ``params.warm_start``. The solver runs in the space of the
+    ids that occur; ids that never occur have a zero gradient apart from the
+    penalty, so their optimal weight is 0 and they are not returned.
     """
     spark = examples.sparkSession
     check_broadcast_size(1, dimension)
-    ex = examples if cached else cache_examples(examples)
+    base = examples if cached else cache_examples(examples)
     try:
-        require_rows(ex)
-        bad = ex.where(~F.col("y").isin(-1, 1)).limit(1).count()
-        if bad:
-            raise ValueError("training labels must be 0 or 1")
-        if state is not None:
-            w, _g, h_inv, pairs, iteration = load_state(state, dimension)
-            model = ModelState(w=w, l2=params.l2, params=params, h_inv=h_inv, pairs=pairs,
-                               iteration=iteration)
-        else:
-            start = w0 if w0 is not None else initial_weights(ex, dimension, params, order_col)
-            model = ModelState(w=start, l2=params.l2, params=params)
-        callback = state_writer(spark, state_path) if state_path else None
+        compact = CompactExamples(base, cached=True)
         try:
-            fit_lockstep(ex, [model], on_iteration=callback)
+            if state is not None:
+                w, _g, h_inv, pairs, iteration = load_state(state, dimension)
+                pairs_c = []
+                for s_vec, u_vec, _ in pairs:
+                    s_c, u_c = compact.take(s_vec), compact.take(u_vec)
+                    su = float(np.dot(s_c, u_c))
+                    if su > 0:
+                        pairs_c.append((s_c, u_c, 1.0 / su))
+                model = ModelState(w=compact.take(w), l2=params.l2, params=params,
+                                   h_inv=compact.take(h_inv), pairs=pairs_c, iteration=iteration)
+            else:
+                start = w0 if w0 is not None else initial_weights(base, dimension, params, order_col)
+                model = ModelState(w=compact.take(start), l2=params.l2, params=params)
+            callback = state_writer(spark, state_path, compact.ids) if state_path else None
+            try:
+                fit_lockstep(compact.frame, [model], on_iteration=callback)
+            finally:
+                if callback is not None:
+                    callback.close()
         finally:
-            if callback is not None:
-                callback.close()
+            compact.release()
     finally:
         if not cached:
-            ex.unpersist()
+            base.unpersist()
     return FitResult(
         model=model,
-        weights=weights_frame(spark, model.w, model.seen),
+        weights=weights_frame(spark, model.w, model.seen, compact.ids),
         trace=trace_frame(spark, model),
+        ids=compact.ids,
     )
 
 
-def fit_many(examples: DataFrame, dimension: int, l2s: list[float], membership: np.ndarray,
-             params: TrainParams) -> list[ModelState]:
+def fit_many(examples: DataFrame, l2s: list[float], membership: np.ndarray, params: TrainParams,
+             held_out: np.ndarray | None = None) -> tuple[list[ModelState], np.ndarray | None, np.ndarray]:
     """Fit ``len(l2s)`` models in lockstep over one cached table.
 
     ``examples`` must carry an integer ``group`` column; model ``k`` trains on
-    the rows whose group ``g`` has ``membership[k, g]``.
+    the rows whose group ``g`` has ``membership[k, g]``. With ``held_out``
+    (same shape), one more pass returns each model's data loss summed over its
+    held-out rows. Returns the models (in the compact space), the held-out
+    losses and the active ids.
     """
-    check_broadcast_size(len(l2s), dimension)
-    models = [ModelState(w=np.zeros(dimension), l2=l, params=params) for l in l2s]
-    return fit_lockstep(examples, models, membership=membership)
+    compact = CompactExamples(examples)
+    try:
+        check_broadcast_size(len(l2s), compact.size)
+        models = [ModelState(w=np.zeros(compact.size), l2=l, params=params) for l in l2s]
+        fit_lockstep(compact.frame, models, membership=membership)
+        losses = None
+        if held_out is not None:
+            k = len(models)
+            weights = np.stack([m.w for m in models])
+            res = run_pass(compact.frame, PassRequest(weights, None, np.zeros((k, 1)), np.full(k, -1), False,
+                                                      held_out))
+            losses = res.loss[:, 0]
+    finally:
+        compact.release()
+    return models, losses, compact.ids

@@ -76,3 +76,18 @@ def write_predictions(predictions: DataFrame, path: str, delimiter: str = ",",
 def write_table(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a Parquet table."""
     df.write.mode("overwrite").parquet(path)
+
+
+def read_click_log(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """A delimited text log as ``line_id, file, line, fields``.
+
+    Fields are split literally on ``delimiter`` after removing one trailing
+    CR; empty fields are kept and quotes mean nothing.
+    """
+    lines = read_text_log(spark, path)
+    return lines.withColumn("fields", split_literal(strip_line_ending(F.col("line")), delimiter))
+
+
+def read_label_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Outcome lines ``id,label`` of a text file, parsed as ``line_id, id, y``."""
+    return parse_label_pairs(read_text_log(spark, path))

@@ -66,8 +66,9 @@ def test_two_loop_and_gram_forms_match_dense_recurrence(update):
 
 def test_fit_reaches_the_optimum(spark):
     result = fit(examples(spark), SPEC.dimension, TrainParams(l2=1.0, max_iter=200, gap_tol=1e-15))
-    w = result.model.w
+    w = result.dense_weights(SPEC.dimension)
     np.testing.assert_allclose(w[IDS], OPTIMUM, atol=2e-6)
+    assert list(result.ids) == IDS
     assert result.model.loss == pytest.approx(1.599763, abs=1e-6)
 
 
@@ -124,5 +125,6 @@ def test_all_zero_column_without_l2_keeps_zero_weight(spark):
     df = spark.createDataFrame([(i, "f", t) for i, t in enumerate(texts)], "line_id long, file string, line string")
     ex = E.build_examples(E.training_records(df, spec), spec)
     result = fit(ex, spec.dimension, TrainParams(l2=0.0, max_iter=10, tol=1e-12))
-    assert result.model.w[2] == 0.0
-    assert np.all(np.isfinite(result.model.w))
+    w = result.dense_weights(spec.dimension)
+    assert w[2] == 0.0
+    assert np.all(np.isfinite(w))
