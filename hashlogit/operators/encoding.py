@@ -200,10 +200,11 @@ def encode_features(records: DataFrame, spec: LogSpec, id_col: str = "line_id",
     )
 
 
-def build_examples(records: DataFrame, spec: LogSpec, id_col: str = "line_id") -> DataFrame:
+def build_examples(records: DataFrame, spec: LogSpec, id_col: str = "line_id",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Pack each record's label and entries into one row.
 
-    ``row_id, y, indices, values`` with ids ascending, bias first.
+    ``row_id, y, indices, values`` (+ keep) with ids ascending, bias first.
     """
     entries = feature_entries(spec)
     return records.select(
@@ -211,6 +212,7 @@ def build_examples(records: DataFrame, spec: LogSpec, id_col: str = "line_id") -
         signed_label(F.col("head")).alias("y"),
         F.transform(entries, lambda e: e["feature_id"]).alias("indices"),
         F.transform(entries, lambda e: e["value"]).alias("values"),
+        *keep,
     )
 
 

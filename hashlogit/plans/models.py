@@ -53,11 +53,7 @@ def _train_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def log_examples(lines: DataFrame, spec: LogSpec = SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
     """Packed examples of the trainable lines, one row per line."""
-    records = E.training_records(lines, spec, keep=keep)
-    ex = E.build_examples(records, spec)
-    if keep:
-        ex = ex.join(records.select(F.col("line_id").alias("row_id"), *keep), "row_id")
-    return ex
+    return E.build_examples(E.training_records(lines, spec, keep=keep), spec, keep=keep)
 
 
 def merged_examples(lines: DataFrame, spec: LogSpec = SPEC) -> DataFrame:
@@ -80,9 +76,8 @@ def merged_examples(lines: DataFrame, spec: LogSpec = SPEC) -> DataFrame:
     flat = grouped.select(
         F.col("row_hash").alias("line_id"), "k", "r.head", "r.cats", "r.nums"
     )
-    ex = E.build_examples(flat, spec)
-    k = flat.select(F.col("line_id").alias("row_id"), "k")
-    return ex.join(k, "row_id").select(
+    ex = E.build_examples(flat, spec, keep=("k",))
+    return ex.select(
         "row_id", "y", "indices",
         F.transform("values", lambda v: v * F.col("k").cast("double")).alias("values"),
         F.col("k").cast("double").alias("weight"),

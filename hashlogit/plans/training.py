@@ -281,10 +281,10 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
     solver state after each accepted iteration. ``w0`` overrides the starting
     point chosen by ``params.warm_start``. The solver runs in the space of the
     ids that occur; ids that never occur have a zero gradient apart from the
-    penalty, so their optimal weight is 0 and they are not returned.
+    penalty, so their optimal weight is 0 and they are not returned. Only the
+    active ids are broadcast, and their count is checked before the first pass.
     """
     spark = examples.sparkSession
-    check_broadcast_size(1, dimension)
     base = examples if cached else cache_examples(examples)
     try:
         compact = CompactExamples(base, cached=True)
@@ -299,8 +299,12 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
                         pairs_c.append((s_c, u_c, 1.0 / su))
                 model = ModelState(w=compact.take(w), l2=params.l2, params=params,
                                    h_inv=compact.take(h_inv), pairs=pairs_c, iteration=iteration)
+            elif w0 is not None:
+                model = ModelState(w=compact.take(w0), l2=params.l2, params=params)
+            elif params.warm_start == "zero":
+                model = ModelState(w=np.zeros(compact.size), l2=params.l2, params=params)
             else:
-                start = w0 if w0 is not None else initial_weights(base, dimension, params, order_col)
+                start = initial_weights(base, dimension, params, order_col)
                 model = ModelState(w=compact.take(start), l2=params.l2, params=params)
             callback = state_writer(spark, state_path, compact.ids) if state_path else None
             try:
