@@ -19,6 +19,7 @@ from hashlogit.operators import objective as O
 from hashlogit.operators.metrics import split_evaluation
 from hashlogit.plans.scoring import dedupe, dropped_test_lines, test_margins
 from hashlogit.plans.solver import ModelState
+from hashlogit.plans import warm_start as W
 from hashlogit.plans.training import (
     FitResult,
     cache_examples,
@@ -119,6 +120,18 @@ def training_trace(spark: SparkSession, root: str) -> DataFrame:
     return fit_click_log(spark, root).trace
 
 
+def sgd_warm_start(spark: SparkSession, root: str, shards: int = 256) -> DataFrame:
+    """Warm-start weights ``feature_id, weight`` for every feature seen in training.
+
+    Rows are dealt to ``shards`` shards by ``line_id mod shards``; each shard
+    makes one SGD pass (rate 0.1, no penalty) in ascending ``line_id`` order
+    from zero, the shard vectors are summed and scaled to unit length. One
+    shard is the single sequential pass of the original tool.
+    """
+    ex = log_examples(_train_lines(spark, root))
+    return W.sgd_warm_start(ex, SPEC.dimension, order_col="row_id", shards=shards)
+
+
 def fit_without_l2(spark: SparkSession, root: str) -> DataFrame:
     """Unregularised fit, stopped when the loss no longer falls by 1e-10 relative."""
     params = replace(FIT_PARAMS, l2=0.0, tol=1e-10, max_iter=200)
