@@ -57,8 +57,8 @@ def logistic_loss(scored: DataFrame, penalty: DataFrame | None = None) -> DataFr
     data = scored.agg(F.coalesce(F.sum(logistic_loss_term(t)), F.lit(0.0)).alias("data_loss"))
     if penalty is None:
         return data.select("data_loss", F.lit(0.0).alias("penalty"), F.col("data_loss").alias("loss"))
-    joined = data.crossJoin(F.broadcast(penalty.select("penalty")))
-    return joined.select("data_loss", "penalty", (F.col("data_loss") + F.col("penalty")).alias("loss"))
+    pen = penalty.select("penalty").scalar()
+    return data.select("data_loss", pen.alias("penalty"), (F.col("data_loss") + pen).alias("loss"))
 
 
 def _entries_with_margins(features: DataFrame, scored: DataFrame) -> DataFrame:

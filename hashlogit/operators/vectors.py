@@ -3,8 +3,8 @@
 A vector is a table with one row per stored feature id. Products and sums are
 inner equi-joins on ``feature_id``: an id missing from either side is dropped,
 and a null value counts as 0. Scalars such as dot products stay one-row
-DataFrames and reach the other side through a one-row broadcast, so no
-operator here collects to the driver.
+aggregates that the other side reads as scalar subqueries, so no operator
+here collects a vector to the driver.
 """
 
 from __future__ import annotations
@@ -62,18 +62,13 @@ def rank_one_apply(a: float, b: float | DataFrame, left: DataFrame, right: DataF
     """
     if transposed:
         left, right = right, left
-    scal = vector_dot(right, v).select(F.col("dot").alias("rv"))
-    if isinstance(b, DataFrame):
-        scal = scal.crossJoin(b.select("b"))
-    else:
-        scal = scal.withColumn("b", F.lit(float(b)))
+    # Both scalars are one-row aggregates, evaluated once as scalar subqueries.
+    rv = vector_dot(right, v).select("dot").scalar()
+    coef = b.select("b").scalar() if isinstance(b, DataFrame) else F.lit(float(b))
     if a == 0.0:
-        base = _v(left, "value", "l").crossJoin(F.broadcast(scal))
-        return base.select(KEY, (F.col("b") * F.col("rv") * F.col("l")).alias("value"))
-    joined = _v(v, "value", "x").join(_v(left, "value", "l"), KEY).crossJoin(F.broadcast(scal))
-    return joined.select(
-        KEY, (F.lit(a) * F.col("x") + F.col("b") * F.col("rv") * F.col("l")).alias("value")
-    )
+        return _v(left, "value", "l").select(KEY, (coef * rv * F.col("l")).alias("value"))
+    joined = _v(v, "value", "x").join(_v(left, "value", "l"), KEY)
+    return joined.select(KEY, (F.lit(a) * F.col("x") + coef * rv * F.col("l")).alias("value"))
 
 
 def inverse_or_one(h: Column) -> Column:
@@ -94,12 +89,9 @@ def diagonal_apply(diag: DataFrame, v: DataFrame, invert: bool = False,
 def unit_normalize(v: DataFrame, col: str = "value") -> DataFrame:
     """Divide a vector by its Euclidean norm; a zero vector stays zero."""
     vv = _v(v, col, "x")
-    norm = vv.agg(F.sqrt(F.coalesce(F.sum(F.col("x") * F.col("x")), F.lit(0.0))).alias("norm"))
-    joined = vv.crossJoin(F.broadcast(norm))
-    return joined.select(
-        KEY,
-        F.when(F.col("norm") > 0, F.col("x") / F.col("norm")).otherwise(F.col("x")).alias("value"),
-    )
+    norm = vv.select(F.sqrt(F.sum(F.col("x") * F.col("x")))).scalar()
+    # A zero (or empty) vector divides by 1 and stays as it is.
+    return vv.select(KEY, (F.col("x") / F.coalesce(F.nullif(norm, F.lit(0.0)), F.lit(1.0))).alias("value"))
 
 
 def l2_penalty(weights: DataFrame, l2: float, col: str = "weight",

@@ -78,7 +78,7 @@ def update_history(state: DataFrame, w1: DataFrame, g1: DataFrame, history_size:
     ``feature_id, value`` (missing ids read as 0). The pair is appended only
     when ``s.u > 0``, and the newest ``history_size + 1`` pairs are kept.
     Returns ``feature_id, s, u``. The inner product is a one-row aggregate
-    broadcast back to every row.
+    read by every row as a scalar subquery.
     """
     staged = (
         state.join(w1.select("feature_id", F.col("value").alias("w1")), "feature_id", "left")
@@ -89,14 +89,13 @@ def update_history(state: DataFrame, w1: DataFrame, g1: DataFrame, history_size:
             (F.coalesce(F.col("g1"), F.lit(0.0)) - F.col("grad")).alias("u_new"),
         )
     )
-    su = staged.agg(F.coalesce(F.sum(F.col("s_new") * F.col("u_new")), F.lit(0.0)).alias("su"))
+    su = staged.select(F.coalesce(F.sum(F.col("s_new") * F.col("u_new")), F.lit(0.0))).scalar()
     keep = history_size + 1
 
     def push(arr, new):
         appended = F.array_append(arr, new)
         start = F.greatest(F.size(appended) - F.lit(keep - 1), F.lit(1))
-        return F.when(F.col("su") > 0, F.slice(appended, start, keep)).otherwise(arr)
+        return F.when(su > 0, F.slice(appended, start, keep)).otherwise(arr)
 
-    joined = staged.crossJoin(F.broadcast(su))
-    return joined.select("feature_id", push(F.col("s"), F.col("s_new")).alias("s"),
+    return staged.select("feature_id", push(F.col("s"), F.col("s_new")).alias("s"),
                          push(F.col("u"), F.col("u_new")).alias("u"))

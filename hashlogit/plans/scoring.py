@@ -76,7 +76,7 @@ def test_loss_and_auc(spark: SparkSession, root: str) -> DataFrame:
     try:
         summary = classification_summary(matched)
         auc = roc_auc(matched)
-        return _materialize(summary.crossJoin(auc).select("n", "log_loss", "accuracy", "auc"))
+        return _materialize(summary.select("n", "log_loss", "accuracy", auc.select("auc").scalar().alias("auc")))
     finally:
         matched.unpersist()
 
@@ -180,9 +180,8 @@ def approx_top_sites(spark: SparkSession, root: str, share: float = 0.01) -> Dat
     """
     rows = dedupe(read_table(spark, root, "impressions")).select("site")
     counts = rows.groupBy("site").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    joined = counts.crossJoin(F.broadcast(total))
-    return joined.where(F.col("n") >= F.lit(share) * F.col("total")).select(
+    total = counts.select(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= F.lit(share) * total).select(
         "site", F.col("n").cast("double").alias("est_count")
     )
 
@@ -194,7 +193,7 @@ def merge_weights(target: DataFrame, source: DataFrame, model: str) -> DataFrame
     weight; new ids are inserted; every other row is kept as it is.
     """
     src = source.select(F.lit(model).alias("model"), "feature_id", "weight")
-    kept = target.join(F.broadcast(src.select("model", "feature_id")), ["model", "feature_id"], "left_anti")
+    kept = target.join(src.select("model", "feature_id"), ["model", "feature_id"], "left_anti")
     return kept.select("model", "feature_id", "weight").unionByName(src)
 
 
