@@ -45,13 +45,14 @@ def state_gram(state: DataFrame, p: int) -> tuple[np.ndarray, np.ndarray]:
     return gram, wgram
 
 
-def search_direction(state: DataFrame, update: str = "standard") -> DataFrame:
-    """``feature_id, direction`` with ``direction = (H g)`` at each id.
+def search_direction(state: DataFrame, update: str = "standard", keep: tuple[str, ...] = (),
+                     use_pairs: bool = True) -> DataFrame:
+    """``feature_id, direction`` (+ ``keep``) with ``direction = (H g)`` at each id.
 
     Pairs with ``s.u <= 0`` are skipped. ``update`` selects the standard or
-    the untransposed recursion.
+    the untransposed recursion; ``use_pairs=False`` gives ``h_inv * g``.
     """
-    p = _pair_count(state)
+    p = _pair_count(state) if use_pairs else 0
     gram, wgram = state_gram(state, p)
     kept = [k for k in range(p) if gram[1 + k, 1 + p + k] > 0]
     q = len(kept)
@@ -68,7 +69,7 @@ def search_direction(state: DataFrame, update: str = "standard") -> DataFrame:
         expr = expr + F.lit(float(c[1 + i])) * h * u_k
         expr = expr + F.lit(float(c[1 + q + i])) * s_k
         expr = expr + F.lit(float(c[1 + 2 * q + i])) * u_k
-    return state.select("feature_id", expr.alias("direction"))
+    return state.select("feature_id", *keep, expr.alias("direction"))
 
 
 def update_history(state: DataFrame, w1: DataFrame, g1: DataFrame, history_size: int) -> DataFrame:

@@ -17,8 +17,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashlogit.plans.passes import PassRequest, check_broadcast_size, dense_from_frame, run_pass
+from hashlogit.plans.passes import (
+    MAX_BROADCAST_DOUBLES,
+    PassRequest,
+    check_broadcast_size,
+    dense_from_frame,
+    run_pass,
+)
 from hashlogit.plans.solver import ModelState, fit_lockstep
+from hashlogit.plans.table_solver import TableFitResult, fit_on_tables
 from hashlogit.plans.warm_start import sgd_warm_start
 from hashlogit.spec import TrainParams
 
@@ -270,9 +277,15 @@ def initial_weights(examples: DataFrame, dimension: int, params: TrainParams,
     return dense_from_frame(warm, dimension, "weight")
 
 
+def count_active(examples: DataFrame) -> int:
+    """Number of distinct feature ids in packed examples (a partial aggregate)."""
+    return examples.select(F.explode("indices").alias("f")).distinct().count()
+
+
 def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFrame | None = None,
         state_path: str | None = None, order_col: str = "row_id", cached: bool = False,
-        w0: np.ndarray | None = None) -> FitResult:
+        w0: np.ndarray | None = None,
+        max_broadcast: int = MAX_BROADCAST_DOUBLES) -> FitResult | TableFitResult:
     """Fit one model; returns weights of the features seen in training.
 
     ``examples``: ``row_id, y, indices, values`` and optionally ``weight``
@@ -282,11 +295,23 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
     point chosen by ``params.warm_start``. The solver runs in the space of the
     ids that occur; ids that never occur have a zero gradient apart from the
     penalty, so their optimal weight is 0 and they are not returned. Only the
-    active ids are broadcast, and their count is checked before the first pass.
+    active ids are broadcast: when the space is larger than ``max_broadcast``
+    doubles their count is measured first, and past the budget the fit runs
+    with table-valued vectors (:mod:`hashlogit.plans.table_solver`) instead.
     """
     spark = examples.sparkSession
     base = examples if cached else cache_examples(examples)
     try:
+        if dimension > max_broadcast:
+            n_active = count_active(base)
+            if n_active > max_broadcast:
+                start = None
+                if w0 is not None:
+                    raise ValueError("a dense start vector does not fit the broadcast budget")
+                if state is None and params.warm_start == "sgd":
+                    start = sgd_warm_start(base, dimension, order_col, params.shards, params.sgd_rate)
+                return fit_on_tables(base, params, state=state, w0=start, state_path=state_path,
+                                     n_features=n_active)
         compact = CompactExamples(base, cached=True)
         try:
             if state is not None:

@@ -128,3 +128,25 @@ def test_all_zero_column_without_l2_keeps_zero_weight(spark):
     w = result.dense_weights(spec.dimension)
     assert w[2] == 0.0
     assert np.all(np.isfinite(w))
+
+
+def test_table_form_fit_reaches_the_same_optimum(spark):
+    # A budget of one double forces the fit onto table-valued vectors.
+    result = fit(examples(spark), SPEC.dimension, TrainParams(l2=1.0, max_iter=200, gap_tol=1e-15), max_broadcast=1)
+    w = {r["feature_id"]: r["weight"] for r in result.weights.collect()}
+    assert sorted(w) == IDS
+    np.testing.assert_allclose([w[i] for i in IDS], OPTIMUM, atol=2e-6)
+    assert result.loss == pytest.approx(1.599763, abs=1e-6)
+
+
+def test_table_form_follows_the_broadcast_iterates(spark):
+    params = TrainParams(l2=1.0, max_iter=6, update="untransposed", line_search="first_decrease",
+                         refresh_diagonal=False, warm_start="sgd", shards=1, history_size=5, gap_tol=0.0)
+    table = fit(examples(spark), SPEC.dimension, params, max_broadcast=1)
+    dense = fit(examples(spark), SPEC.dimension, params)
+    got = [(r["iteration"], r["loss"], r["step"]) for r in table.trace.orderBy("iteration").collect()]
+    want = [(r["iteration"], r["loss"], r["step"]) for r in dense.trace.orderBy("iteration").collect()]
+    assert [g[0] for g in got] == [w[0] for w in want]
+    for (_, gl, gs), (_, wl, ws) in zip(got, want):
+        assert gl == pytest.approx(wl, rel=1e-9)
+        assert gs == ws
