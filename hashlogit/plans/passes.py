@@ -45,10 +45,10 @@ CAND_COUNTS = -2
 MAX_DIRECT_PARTIALS = 1 << 22
 
 
-def check_broadcast_size(k: int, d: int) -> None:
-    if k * d > MAX_BROADCAST_DOUBLES:
+def check_broadcast_size(k: int, d: int, budget: int = MAX_BROADCAST_DOUBLES) -> None:
+    if k * d > budget:
         raise ValueError(
-            f"{k} x {d} weights exceed the broadcast budget of {MAX_BROADCAST_DOUBLES} doubles; "
+            f"{k} x {d} weights exceed the broadcast budget of {budget} doubles; "
             "use the join-form operators"
         )
 

@@ -351,27 +351,34 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
 
 
 def fit_many(examples: DataFrame, l2s: list[float], membership: np.ndarray, params: TrainParams,
-             held_out: np.ndarray | None = None) -> tuple[list[ModelState], np.ndarray | None, np.ndarray]:
+             held_out: np.ndarray | None = None,
+             max_broadcast: int = MAX_BROADCAST_DOUBLES) -> tuple[list[ModelState], np.ndarray | None, np.ndarray]:
     """Fit ``len(l2s)`` models in lockstep over one cached table.
 
     ``examples`` must carry an integer ``group`` column; model ``k`` trains on
     the rows whose group ``g`` has ``membership[k, g]``. With ``held_out``
     (same shape), one more pass returns each model's data loss summed over its
     held-out rows. Returns the models (in the compact space), the held-out
-    losses and the active ids.
+    losses and the active ids. Models share a pass in chunks whose weights fit
+    ``max_broadcast`` doubles together, so more models cost more passes, not a
+    larger broadcast.
     """
     compact = CompactExamples(examples)
     try:
-        check_broadcast_size(len(l2s), compact.size)
+        check_broadcast_size(1, compact.size, max_broadcast)
+        per = max(1, max_broadcast // max(compact.size, 1))
         models = [ModelState(w=np.zeros(compact.size), l2=l, params=params) for l in l2s]
-        fit_lockstep(compact.frame, models, membership=membership)
-        losses = None
-        if held_out is not None:
-            k = len(models)
-            weights = np.stack([m.w for m in models])
-            res = run_pass(compact.frame, PassRequest(weights, None, np.zeros((k, 1)), np.full(k, -1), False,
-                                                      held_out))
-            losses = res.loss[:, 0]
+        losses = None if held_out is None else np.zeros(len(models))
+        for lo in range(0, len(models), per):
+            part = slice(lo, lo + per)
+            chunk = models[part]
+            fit_lockstep(compact.frame, chunk, membership=membership[part])
+            if held_out is not None:
+                k = len(chunk)
+                weights = np.stack([m.w for m in chunk])
+                res = run_pass(compact.frame, PassRequest(weights, None, np.zeros((k, 1)), np.full(k, -1), False,
+                                                          held_out[part]))
+                losses[part] = res.loss[:, 0]
     finally:
         compact.release()
     return models, losses, compact.ids

@@ -150,3 +150,20 @@ def test_table_form_follows_the_broadcast_iterates(spark):
     for (_, gl, gs), (_, wl, ws) in zip(got, want):
         assert gl == pytest.approx(wl, rel=1e-9)
         assert gs == ws
+
+
+def test_models_in_budget_sized_chunks_equal_one_lockstep(spark):
+    from pyspark.sql import functions as F
+
+    from hashlogit.plans.training import fit_many
+
+    ex = examples(spark).withColumn("group", (F.col("row_id") % 2).cast("int"))
+    mask = np.array([[True, False], [False, True], [True, True]])
+    held = ~mask
+    params = TrainParams(l2=1.0, max_iter=100)
+    together, loss_t, ids = fit_many(ex, [1.0, 0.5, 2.0], mask, params, held_out=held)
+    # A budget of one model's weights puts each model in its own pass.
+    alone, loss_a, _ = fit_many(ex, [1.0, 0.5, 2.0], mask, params, held_out=held, max_broadcast=len(ids))
+    np.testing.assert_allclose(loss_a, loss_t, rtol=1e-9)
+    for a, t in zip(alone, together):
+        np.testing.assert_allclose(a.w, t.w, atol=1e-9)
