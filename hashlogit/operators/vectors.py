@@ -72,8 +72,10 @@ def rank_one_apply(a: float, b: float | DataFrame, left: DataFrame, right: DataF
 
 
 def inverse_or_one(h: Column) -> Column:
-    """``1 / h``, or 1 where ``h`` is 0 (a feature with no curvature)."""
-    return F.when(h == 0, F.lit(1.0)).otherwise(F.lit(1.0) / h)
+    """``1 / h``, or 1 where ``h`` is 0 (a feature with no curvature) or so
+    small (subnormal) that ``1 / h`` overflows."""
+    inv = F.lit(1.0) / h
+    return F.when(h == 0, F.lit(1.0)).when(F.abs(inv) == F.lit(float("inf")), F.lit(1.0)).otherwise(inv)
 
 
 def diagonal_apply(diag: DataFrame, v: DataFrame, invert: bool = False,

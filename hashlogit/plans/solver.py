@@ -34,6 +34,13 @@ from hashlogit.spec import TrainParams, auto_history
 ARMIJO_C1 = 1e-4
 
 
+def inverse_diagonal(h: np.ndarray) -> np.ndarray:
+    """``1 / h``; 1 where ``h`` is 0 or so small (subnormal) that ``1 / h`` overflows."""
+    with np.errstate(divide="ignore", over="ignore"):
+        inv = 1.0 / np.where(h > 0, h, 1.0)
+    return np.where((h > 0) & np.isfinite(inv), inv, 1.0)
+
+
 def two_loop_direction(g: np.ndarray, pairs: list, h_inv: np.ndarray, update: str) -> np.ndarray:
     """``H g`` for the stored pairs (oldest first) over a diagonal ``H0``."""
     q = g.copy()
@@ -187,8 +194,7 @@ class ModelState:
             self.loss = float(loss[0]) + self.penalty(self.w)
             self.g = grad + self.l2 * self.w
             if self.h_inv is None:
-                h = hess + self.l2
-                self.h_inv = np.where(h > 0, 1.0 / np.where(h > 0, h, 1.0), 1.0)
+                self.h_inv = inverse_diagonal(hess + self.l2)
             self.trace.append(TraceRow(self.iteration, self.loss, *map(int, counts), None))
             if self.params.max_iter <= 0:
                 self._finish("max_iter")
@@ -221,8 +227,7 @@ class ModelState:
     def _accept(self, w_new, data_loss, grad, hess, counts, step) -> None:
         g_new = grad + self.l2 * w_new
         if self.params.refresh_diagonal:
-            h = hess + self.l2
-            self.h_inv = np.where(h > 0, 1.0 / np.where(h > 0, h, 1.0), 1.0)
+            self.h_inv = inverse_diagonal(hess + self.l2)
         loss_new = data_loss + self.penalty(w_new)
         s = w_new - self.w
         u = g_new - self.g

@@ -167,3 +167,16 @@ def test_models_in_budget_sized_chunks_equal_one_lockstep(spark):
     np.testing.assert_allclose(loss_a, loss_t, rtol=1e-9)
     for a, t in zip(alone, together):
         np.testing.assert_allclose(a.w, t.w, atol=1e-9)
+
+
+def test_subnormal_curvature_inverts_to_one(spark):
+    from pyspark.sql import functions as F
+
+    from hashlogit.operators.vectors import inverse_or_one
+    from hashlogit.plans.solver import inverse_diagonal
+
+    h = np.array([0.0, 1e-310, 4.0])
+    np.testing.assert_array_equal(inverse_diagonal(h), [1.0, 1.0, 0.25])
+    df = spark.createDataFrame([(float(x),) for x in h], "h double")
+    got = [r[0] for r in df.select(inverse_or_one(F.col("h"))).collect()]
+    assert got == [1.0, 1.0, 0.25]
