@@ -180,3 +180,15 @@ def test_subnormal_curvature_inverts_to_one(spark):
     df = spark.createDataFrame([(float(x),) for x in h], "h double")
     got = [r[0] for r in df.select(inverse_or_one(F.col("h"))).collect()]
     assert got == [1.0, 1.0, 0.25]
+
+
+def test_table_form_resumes_a_saved_state(spark, scratch):
+    params = TrainParams(l2=1.0, max_iter=3, gap_tol=1e-15)
+    fit(examples(spark), SPEC.dimension, params, state_path=f"{scratch}/state")
+    saved = spark.read.parquet(f"{scratch}/state").where("iteration = 3")
+    resumed = fit(examples(spark), SPEC.dimension, TrainParams(l2=1.0, max_iter=200, gap_tol=1e-15),
+                  state=saved, max_broadcast=1)
+    first = resumed.trace.orderBy("iteration").first()
+    assert first["iteration"] == 3
+    w = {r["feature_id"]: r["weight"] for r in resumed.weights.collect()}
+    np.testing.assert_allclose([w[i] for i in IDS], OPTIMUM, atol=2e-6)
