@@ -291,6 +291,47 @@ def approx_distinct_values_per_column(spark: SparkSession, root: str) -> DataFra
     )
 
 
+# Bucket counts per categorical column a sizing report compares: the launcher's
+# 100, an intermediate 1,000 and the default 131,072.
+BUCKET_OPTIONS = (100, 1000, 131072)
+
+
+def bucket_sizing(distinct: DataFrame, buckets: tuple[int, ...] = BUCKET_OPTIONS) -> DataFrame:
+    """Expected hashing outcome of ``n`` distinct values in ``B`` uniform buckets.
+
+    Input ``column, distinct_estimate``; output one row per column and bucket
+    count: ``column, distinct_estimate, buckets, expected_occupied,
+    expected_collision_share`` where occupied is ``B (1 - (1 - 1/B)^n)`` and
+    the collision share, the chance that a value shares its bucket with
+    another, is ``1 - (1 - 1/B)^(n - 1)``.
+    """
+    if not buckets or min(buckets) < 1:
+        raise ValueError("bucket counts must be positive")
+    options = F.explode(F.array(*[F.lit(int(b)).cast("long") for b in buckets])).alias("buckets")
+    rows = distinct.select("column", "distinct_estimate", options)
+    n, b = F.col("distinct_estimate"), F.col("buckets").cast("double")
+    keep = F.log1p(-F.lit(1.0) / b)
+    occupied = b * (F.lit(1.0) - F.exp(n * keep))
+    share = F.when(n >= 1, F.lit(1.0) - F.exp((n - F.lit(1.0)) * keep)).otherwise(F.lit(0.0))
+    return rows.select(
+        "column", "distinct_estimate", "buckets",
+        F.when(b == 1, F.least(n, F.lit(1.0))).otherwise(occupied).alias("expected_occupied"),
+        F.when(b == 1, F.when(n >= 2, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(share)
+        .alias("expected_collision_share"),
+    )
+
+
+def feature_space_sizing(spark: SparkSession, root: str,
+                         buckets: tuple[int, ...] = BUCKET_OPTIONS) -> DataFrame:
+    """Estimated distinct raw values per categorical column against candidate
+    bucket counts, with the expected occupied buckets and collision share.
+
+    The distinct counts are HyperLogLog++ sketches merged per column, so the
+    job is one scan and a 37-group partial aggregate whatever the vocabulary.
+    """
+    return bucket_sizing(approx_distinct_values_per_column(spark, root), buckets)
+
+
 def approx_numeric_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of each numeric column."""
     cells = _num_cells(E.filter_valid_rows(_train(spark, root), SPEC)).where(F.col("value").isNotNull())

@@ -81,6 +81,58 @@ def test_loss_and_auc(spark: SparkSession, root: str) -> DataFrame:
         matched.unpersist()
 
 
+CALIBRATION_BINS = 10
+
+
+def click_probability(margin) -> "F.Column":
+    """Logistic of a margin, ``1 / (1 + e^-z)``, without overflow for any z."""
+    a = F.exp(-F.abs(margin))
+    return F.when(margin >= 0, F.lit(1.0) / (F.lit(1.0) + a)).otherwise(a / (F.lit(1.0) + a))
+
+
+def calibration_bins(scored: DataFrame, bins: int = CALIBRATION_BINS,
+                     margin: str = "margin", label: str = "label") -> DataFrame:
+    """Equal-width probability bins of scored rows.
+
+    ``bin, p_low, p_high, n, clicks, mean_predicted, observed_rate``; only
+    bins holding rows appear. Each row falls in ``floor(p * bins)``, with
+    ``p = 1`` in the top bin, so the grouping is a partial aggregate into at
+    most ``bins`` groups and needs no global ordering of the rows.
+    """
+    if bins < 1:
+        raise ValueError("bins must be at least 1")
+    p = click_probability(F.col(margin))
+    binned = scored.select(
+        F.least(F.floor(p * F.lit(bins)).cast("int"), F.lit(bins - 1)).alias("bin"),
+        p.alias("p"),
+        F.col(label).alias("label"),
+    )
+    agg = binned.groupBy("bin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("label") == 1).alias("clicks"),
+        F.avg("p").alias("mean_predicted"),
+        F.avg((F.col("label") == 1).cast("double")).alias("observed_rate"),
+    )
+    return agg.select(
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("p_low"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("p_high"),
+        "n", "clicks", "mean_predicted", "observed_rate",
+    )
+
+
+def calibration_by_probability_bin(spark: SparkSession, root: str,
+                                   bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Clicklog-snapshot click probability against the observed click rate of
+    matched test ids, per equal-width probability bin.
+
+    A calibrated model has ``mean_predicted`` close to ``observed_rate`` in
+    every populated bin; the logistic loss alone does not show which range of
+    probabilities is over- or under-confident.
+    """
+    return calibration_bins(matched_outcomes(spark, root), bins)
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Gather a one-row result so it outlives the cached inputs it was built from."""
     rows = df.collect()

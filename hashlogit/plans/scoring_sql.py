@@ -41,6 +41,17 @@ SELECT (SELECT count(*) FROM mo) AS n,
 FROM a
 """
 
+CALIBRATION_BY_PROBABILITY_BIN_SQL = f"""
+WITH {_TEST_MARGINS}, {_OUTCOMES},
+pr AS (SELECT label, exp(-abs(margin)) AS a, margin FROM mo),
+pp AS (SELECT label, CASE WHEN margin >= 0 THEN 1.0 / (1.0 + a) ELSE a / (1.0 + a) END AS p FROM pr),
+b AS (SELECT least(floor(p * 10)::INTEGER, 9) AS bin, p, label FROM pp)
+SELECT bin, bin / 10.0 AS p_low, (bin + 1) / 10.0 AS p_high, count(*) AS n,
+       count(*) FILTER (WHERE label = 1) AS clicks, avg(p) AS mean_predicted,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM b GROUP BY bin
+"""
+
 _DEDUPED = (
     "d AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
     "(PARTITION BY imp_id ORDER BY arrival_ts) AS rn FROM impressions) WHERE rn = 1)"
