@@ -24,7 +24,7 @@ from hashlogit.plans.training import (
     FitResult,
     cache_examples,
     fit,
-    fit_many,
+    held_out_losses,
     state_frame,
     weights_frame,
 )
@@ -285,7 +285,9 @@ def cross_validate_l2(spark: SparkSession, root: str) -> DataFrame:
     """Held-out loss of each L2 strength over five folds (``line_id mod 5``).
 
     All 20 (strength, fold) models train in lockstep on one cached table; one
-    more pass scores every model on its held-out fold.
+    more pass scores every model on its held-out fold. When the active ids
+    exceed the broadcast budget, each model is fitted and scored with
+    table-valued vectors instead.
     """
     train = _train_lines(spark, root)
     ex = log_examples(train).withColumn("group", F.pmod(F.col("row_id"), F.lit(CV_FOLDS)).cast("int"))
@@ -296,7 +298,7 @@ def cross_validate_l2(spark: SparkSession, root: str) -> DataFrame:
     n_rows = sum(counts.values())
     if n_rows == 0:
         raise ValueError("no valid training row: check the delimiter, field counts and labels")
-    _, losses, _ = fit_many(ex, lambdas, train_mask, FIT_PARAMS, held_out=~train_mask)
+    losses, _ = held_out_losses(ex, lambdas, train_mask, ~train_mask, FIT_PARAMS)
     rows = []
     for i, lam in enumerate(CV_LAMBDAS):
         total = float(sum(losses[i * CV_FOLDS + f] for f in range(CV_FOLDS)))
@@ -318,9 +320,9 @@ def compare_bucket_sizes(spark: SparkSession, root: str) -> DataFrame:
             "group", (F.pmod(F.col("row_id"), F.lit(5)) == 0).cast("int")
         )
         n_held = ex.where(F.col("group") == 1).count()
-        models, losses, _ = fit_many(ex, [1.0], np.array([[True, False]]), FIT_PARAMS,
-                                     held_out=np.array([[False, True]]))
-        features = int(np.count_nonzero(models[0].seen))
+        losses, seen = held_out_losses(ex, [1.0], np.array([[True, False]]), np.array([[False, True]]),
+                                       FIT_PARAMS)
+        features = seen[0]
         out.append((buckets, features, float(losses[0]) / n_held if n_held else None))
     return spark.createDataFrame(out, "buckets int, features long, heldout_loss double")
 

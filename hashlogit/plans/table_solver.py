@@ -21,6 +21,7 @@ hot join keys. Each accepted state is written to the checkpoint folder (or to
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -305,3 +306,19 @@ def _run(spark, store: _Store, entries: DataFrame, params: TrainParams, l2: floa
         iteration=iteration,
         stop_reason=reason,
     )
+
+
+def held_out_loss(examples: DataFrame, weights: DataFrame) -> float:
+    """Data loss of ``examples`` at table-valued ``weights`` (``feature_id, weight``).
+
+    Rows join the weights through their entries and are summed per row into
+    margins, as in a solver pass; a row without entries has margin 0 and adds
+    ``rw * ln 2``. Features missing from ``weights`` count as weight 0.
+    """
+    rows = _margins(feature_entries(examples), weights, with_direction=False)
+    data_loss = _row_totals(rows, [F.col("mw")])[0][0]
+    rw = F.col("weight").cast("double") if "weight" in examples.columns else F.lit(1.0)
+    empty = examples.where(F.coalesce(F.size("indices"), F.lit(0)) <= 0).agg(
+        F.coalesce(F.sum(rw), F.lit(0.0)).alias("rw")
+    ).first()["rw"]
+    return data_loss + float(empty) * math.log(2.0)

@@ -9,7 +9,7 @@ layout a stopped run is resumed from.
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from hashlogit.plans.passes import (
     run_pass,
 )
 from hashlogit.plans.solver import ModelState, fit_lockstep
-from hashlogit.plans.table_solver import TableFitResult, fit_on_tables
+from hashlogit.plans.table_solver import TableFitResult, fit_on_tables, held_out_loss
 from hashlogit.plans.warm_start import sgd_warm_start
 from hashlogit.spec import TrainParams
 
@@ -382,3 +382,35 @@ def fit_many(examples: DataFrame, l2s: list[float], membership: np.ndarray, para
     finally:
         compact.release()
     return models, losses, compact.ids
+
+
+def held_out_losses(examples: DataFrame, l2s: list[float], membership: np.ndarray, held_out: np.ndarray,
+                    params: TrainParams,
+                    max_broadcast: int = MAX_BROADCAST_DOUBLES) -> tuple[np.ndarray, list[int]]:
+    """Held-out data loss of ``len(l2s)`` models and how many ids each one's rows use.
+
+    ``examples`` carries an integer ``group`` column; model ``k`` trains on the
+    groups of ``membership[k]`` and is scored on those of ``held_out[k]``. The
+    active ids are counted first: within ``max_broadcast`` the models train in
+    lockstep over broadcast weights (:func:`fit_many`); past it each model is
+    fitted and scored with table-valued vectors, so no vector of the feature
+    space reaches the driver or a task.
+    """
+    base = cache_examples(examples)
+    try:
+        n_active = count_active(base)
+        if n_active <= max_broadcast:
+            models, losses, _ = fit_many(base, l2s, membership, params, held_out=held_out,
+                                         max_broadcast=max_broadcast)
+            return losses, [int(np.count_nonzero(m.seen)) for m in models]
+        losses, seen = np.zeros(len(l2s)), []
+        for k, l2 in enumerate(l2s):
+            train_groups = [int(g) for g in np.flatnonzero(membership[k])]
+            test_groups = [int(g) for g in np.flatnonzero(held_out[k])]
+            res = fit_on_tables(base.where(F.col("group").isin(train_groups)), replace(params, l2=l2),
+                                n_features=n_active)
+            losses[k] = held_out_loss(base.where(F.col("group").isin(test_groups)), res.weights)
+            seen.append(int(res.weights.count()))
+        return losses, seen
+    finally:
+        base.unpersist()

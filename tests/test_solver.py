@@ -169,6 +169,22 @@ def test_models_in_budget_sized_chunks_equal_one_lockstep(spark):
         np.testing.assert_allclose(a.w, t.w, atol=1e-9)
 
 
+def test_held_out_losses_past_the_budget_equal_the_broadcast_pass(spark):
+    from pyspark.sql import functions as F
+
+    from hashlogit.plans.training import held_out_losses
+
+    ex = examples(spark).withColumn("group", (F.col("row_id") % 2).cast("int"))
+    mask = np.array([[True, False], [False, True]])
+    params = TrainParams(l2=1.0, max_iter=3, gap_tol=0.0)
+    broadcast, seen_b = held_out_losses(ex, [1.0, 0.5], mask, ~mask, params)
+    # A budget of one double puts every model on table-valued vectors.
+    table, seen_t = held_out_losses(ex, [1.0, 0.5], mask, ~mask, params, max_broadcast=1)
+    np.testing.assert_allclose(table, broadcast, rtol=1e-9)
+    assert seen_t == seen_b
+    assert all(loss > 0 for loss in table)
+
+
 def test_subnormal_curvature_inverts_to_one(spark):
     from pyspark.sql import functions as F
 
