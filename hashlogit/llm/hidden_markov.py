@@ -30,7 +30,7 @@ ALPHA = 0.1
 #: The mark that ends each text. It holds white space, so no word equals it.
 END = b"\n"
 #: Training cuts longer texts into pieces of this length; scoring doesn't. Tokens handled together.
-PIECE, TOGETHER = 1024, 400_000
+PIECE, TOGETHER = 1024, 150_000
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -158,12 +158,12 @@ class Model:
         order = np.argsort([-len(s) for s in sequences], kind="stable")
         sizes = np.array([len(sequences[i]) for i in order])
         flat, starts = np.concatenate([sequences[i] for i in order]).astype(np.int64), np.cumsum(sizes) - sizes
-        total = np.zeros(len(sizes))
+        total, ones = np.zeros(len(sizes)), np.ones(STATES)
         ahead = np.broadcast_to(self.start, (len(sizes), STATES))
         running = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
         for step, n in enumerate(running.tolist()):
-            alpha = ahead[:n] * self.emit[flat[starts[:n] + step]]
-            scale = alpha.sum(1)
+            alpha = ahead[:n] * self.emit.take(flat[starts[:n] + step], 0)
+            scale = alpha @ ones
             total[:n] += np.log10(scale)
             ahead = (alpha / scale[:, None]) @ self.move
         out = np.zeros(len(sizes))
@@ -179,24 +179,25 @@ class Model:
         live = np.arange(sizes[0])[:, None] < sizes
         symbols.T[live.T] = np.concatenate(pieces)
         running = live.sum(1).tolist()
-        emitted = self.emit[symbols]
-        forward, backward = np.zeros_like(emitted), np.zeros_like(emitted)
-        scales = np.ones((sizes[0], width, 1))
-        ahead = np.broadcast_to(self.start, (width, STATES))
+        emitted = self.emit.take(symbols, 0)
+        forward, inverse = np.zeros_like(emitted), np.ones((sizes[0], width, 1))
+        ahead, ones = np.broadcast_to(self.start, (width, STATES)), np.ones((STATES, 1))
         for step, n in enumerate(running):
-            alpha = ahead[:n] * emitted[step, :n]
-            scales[step, :n] = alpha.sum(1, keepdims=True)
-            forward[step, :n] = alpha / scales[step, :n]
-            ahead = forward[step, :n] @ self.move
-        # backward[t] holds the emission and what follows it, so it pairs with forward[t - 1]
-        after = np.ones((width, STATES))
-        posterior = np.zeros_like(emitted)
+            alpha = np.multiply(ahead[:n], emitted[step, :n], out=forward[step, :n])
+            alpha *= np.divide(1, alpha @ ones, out=inverse[step, :n])
+            ahead = alpha @ self.move
+        # going back, ``emitted`` becomes the emission and all that follows it, and ``forward`` the posterior
+        after, moves, back = np.ones((width, STATES)), np.zeros((STATES, STATES)), np.ascontiguousarray(self.move.T)
         for step in range(sizes[0] - 1, -1, -1):
             n = running[step]
-            posterior[step, :n] = forward[step, :n] * after[:n]
-            backward[step, :n] = emitted[step, :n] * after[:n] / scales[step, :n]
-            after[:n] = backward[step, :n] @ self.move.T
-        moves = self.move * (forward[:-1].reshape(-1, STATES).T @ backward[1:].reshape(-1, STATES))
+            following = emitted[step, :n]
+            following *= after[:n]
+            following *= inverse[step, :n]
+            if step:
+                moves += forward[step - 1, :n].T @ following
+            forward[step, :n] *= after[:n]
+            np.matmul(following, back, out=after[:n])
+        posterior, moves = forward, moves * self.move
         seen, weight = symbols[live], posterior[live]
         emissions = np.stack([np.bincount(seen, weight[:, k], len(self.emit)) for k in range(STATES)], axis=1)
         return np.concatenate([posterior[0].sum(0), moves.ravel(), emissions.ravel()])
