@@ -92,8 +92,8 @@ def label_value(head: Column) -> Column:
 
 
 def signed_label(head: Column) -> Column:
-    """``2 * value - 1``: 0 and 00 give -1, 1 and 01 give +1, 2 gives 3."""
-    return (F.lit(2) * label_value(head) - F.lit(1)).try_cast("int")
+    """``2 * value - 1``: 0 and 00 give -1, 1 and 01 give +1, 2 gives 3; null when that overflows."""
+    return F.try_subtract(F.try_multiply(F.lit(2), label_value(head)), F.lit(1)).try_cast("int")
 
 
 def is_trainable(head: Column) -> Column:
@@ -206,14 +206,18 @@ def build_examples(records: DataFrame, spec: LogSpec, id_col: str = "line_id",
 
     ``row_id, y, indices, values`` (+ keep) with ids ascending, bias first.
     """
-    entries = feature_entries(spec)
-    return records.select(
-        F.col(id_col).alias("row_id"),
-        signed_label(F.col("head")).alias("y"),
-        F.transform(entries, lambda e: e["feature_id"]).alias("indices"),
-        F.transform(entries, lambda e: e["value"]).alias("values"),
-        *keep,
+    packed = records.select(
+        F.col(id_col).alias("row_id"), signed_label(F.col("head")).alias("y"), feature_entries(spec).alias("_entries"), *keep
     )
+    return packed.select("row_id", "y", *unpacked_entries(), *keep)
+
+
+def unpacked_entries(entries: str = "_entries") -> list[Column]:
+    """``indices`` and ``values`` of a column of entries.
+
+    Reading both from one column keeps Spark from hashing every row twice.
+    """
+    return [F.col(f"{entries}.feature_id").alias("indices"), F.col(f"{entries}.value").alias("values")]
 
 
 def explode_examples(examples: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -226,8 +230,8 @@ def explode_examples(examples: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 
 def encode_training_log(lines: DataFrame, spec: LogSpec) -> tuple[DataFrame, DataFrame]:
-    """Feature table and label table of the trainable lines, keyed by line_id."""
-    records = training_records(lines, spec)
+    """Feature table and label table of every valid line, keyed by line_id; training picks labels 0 and 1."""
+    records = filter_valid_rows(lines, spec)
     return encode_features(records, spec), extract_labels(records).withColumnRenamed("line_id", "row_id")
 
 
@@ -298,11 +302,10 @@ def encode_table(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) ->
 def table_examples(df: DataFrame, spec: TableSpec, label_col: str = "label",
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Packed examples of a typed table with a 0/1 label column."""
-    entries = typed_entries(spec)
-    return df.select(
+    packed = df.select(
         F.col(spec.id_col).alias("row_id"),
         (F.lit(2) * F.col(label_col) - F.lit(1)).cast("int").alias("y"),
-        F.transform(entries, lambda e: e["feature_id"]).alias("indices"),
-        F.transform(entries, lambda e: e["value"]).alias("values"),
+        typed_entries(spec).alias("_entries"),
         *keep,
     )
+    return packed.select("row_id", "y", *unpacked_entries(), *keep)

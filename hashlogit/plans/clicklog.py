@@ -78,7 +78,7 @@ def parse_label_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_training_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Long-form feature table of the trainable lines: ``row_id, feature_id, value``.
+    """Long-form feature table of every valid line: ``row_id, feature_id, value``.
 
     Writes the feature table and the label table ``row_id, y`` under ``out``
     (a fresh output folder when not given) and returns the written features.
@@ -104,7 +104,7 @@ def build_examples(spark: SparkSession, root: str) -> DataFrame:
 
 def zero_weight_init(spark: SparkSession, root: str) -> DataFrame:
     """Weight 0 for every feature id seen in the training entries."""
-    features, _ = E.encode_training_log(_train(spark, root), SPEC)
+    features = E.encode_features(E.training_records(_train(spark, root), SPEC), SPEC)
     return features.groupBy("feature_id").agg(F.lit(0.0).alias("value"))
 
 
@@ -285,9 +285,10 @@ def max_abs_value_per_feature(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_values_per_column(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct non-empty raw values per categorical column (HyperLogLog++)."""
-    cells = _cat_cells(E.filter_valid_rows(_train(spark, root), SPEC))
+    records = E.filter_valid_rows(_train(spark, root), SPEC)
+    cells = records.select(F.posexplode("cats").alias("pos", "value")).withColumn("column", F.col("pos") + 1)
     return cells.groupBy("column").agg(
-        F.approx_count_distinct("value", rsd=0.01).cast("double").alias("distinct_estimate")
+        F.approx_count_distinct(F.nullif("value", F.lit("")), rsd=0.01).cast("double").alias("distinct_estimate")
     )
 
 

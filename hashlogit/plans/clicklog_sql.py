@@ -52,7 +52,7 @@ FROM p WHERE len(f) >= 2 AND regexp_full_match(f[2], '[0-9]+')
 """
 
 ENCODE_TRAINING_LOG_SQL = f"""
-WITH {_TRAINABLE}, {entries_cte('tr', 'e')}
+WITH {_VALID}, {entries_cte('v', 'e')}
 SELECT rid AS row_id, feature_id, value FROM e
 """
 

@@ -40,7 +40,8 @@ from hashlogit.spec import (
 )
 
 SPEC = LogSpec()
-FIT_PARAMS = TrainParams(l2=1.0, max_iter=500)
+# The optimum is wanted, so the solver stops by its own tests; the limit only ends a run that cannot converge.
+FIT_PARAMS = TrainParams(l2=1.0, max_iter=100_000)
 CV_LAMBDAS = (0.1, 1.0, 10.0, 100.0)
 CV_FOLDS = 5
 BUCKET_CHOICES = (100, 1000, DEFAULT_BUCKETS)

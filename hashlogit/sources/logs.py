@@ -9,27 +9,30 @@ inputs share one path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashlogit.functions import is_digits, split_literal, strip_line_ending
+from hashlogit.operators.encoding import signed_label
 
 
 def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     """Lines of delimited text files as ``line_id, file, line``.
 
-    ``line_id`` increases with file and with position in the file, and is
-    written into the table so later joins see stable ids.
+    ``line_id`` counts the lines in order of the file's path and of their position in
+    it. It follows from the files alone: lines are counted for each block that a task
+    reads, and each block starts where those before it end.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
     )
-    return raw.withColumn("line_id", F.monotonically_increasing_id()).select("line_id", "file", "line")
-
-
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of physical lines ``line_id, file?, line``."""
-    return spark.read.parquet(path)
+    blocks = raw.groupBy("file", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return raw.join(starts, ["file", "block"]).select((F.col("before") + F.col("at") - F.col("first")).alias("line_id"), "file", "line")
 
 
 def parse_label_pairs(lines: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def parse_label_pairs(lines: DataFrame) -> DataFrame:
     return kept.select(
         "line_id",
         F.get(F.col("f"), 0).alias("id"),
-        (F.lit(2) * F.get(F.col("f"), 1).try_cast("long") - F.lit(1)).try_cast("int").alias("y"),
+        signed_label(F.get(F.col("f"), 1)).alias("y"),
     )
 
 

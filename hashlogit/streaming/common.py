@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hashlogit.plans.scoring import dedupe
+
+#: Days after which a redelivered event is no longer looked for.
+REDELIVERY_DAYS = 30
+
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """New Parquet files under ``source`` as a stream, oldest first."""
@@ -42,3 +47,18 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
         F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")
     )
     return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def first_copies(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """First-arriving copy of each event of a micro-batch that no earlier batch held.
+
+    The ids are kept in the table ``seen``. A replayed batch ignores what it wrote there
+    itself, so it gives the same rows again.
+    """
+    first = dedupe(batch)
+    if batch_id:
+        since = F.lit(batch.agg(F.min("arrival_ts")).first()[0]) - F.expr(f"interval {REDELIVERY_DAYS} days")
+        known = batch.sparkSession.read.parquet(seen).where((F.col("batch_id") < batch_id) & (F.col("arrival_ts") >= since))
+        first = first.join(known.select("imp_id"), "imp_id", "left_anti")
+    write_batch(first.select("imp_id", "arrival_ts"), seen, batch_id)
+    return first

@@ -1,8 +1,8 @@
 """Encode training-log lines as they arrive.
 
 Each micro-batch is validated and encoded exactly like the batch encoder:
-feature rows and label rows of the trainable lines are appended to their
-tables, and every other line goes to the quarantine with its reason.
+feature rows and label rows of the valid lines are appended to their tables,
+and every line that is not trained on goes to the quarantine with its reason.
 """
 
 from __future__ import annotations

@@ -1,12 +1,8 @@
 """Hourly impression and click counts maintained from the impression stream.
 
-One event-time watermark, trailing the newest event by more than the longest
-allowed delay, drives both steps: copies of an event (same id and event time)
-are dropped while their event time is above it, so each event counts once
-with its first-arriving values, and hourly counts stay open in Spark's state
-store until it passes, so rows arriving up to 48 hours late still update
-their hour. Each micro-batch appends the hours it changed; the current table
-takes, per hour, the row of the newest batch.
+Each event counts once, with the values of its first-arriving copy. A micro-batch
+appends what it adds to each hour, however late its rows are; the current table
+sums these increments.
 """
 
 from __future__ import annotations
@@ -16,12 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import _parse_datatype_string
 
-from hashlogit.streaming.common import file_stream, latest_per_key, write_batch
+from hashlogit.streaming.common import file_stream, first_copies, write_batch
 from hashlogit.streaming.scoring import IMPRESSIONS_SCHEMA
 
-# How far event time may trail the newest event and still be counted.
-LATENESS = "49 hours"
-
 # Reference SQL (DuckDB) of the final hourly table over the whole stream.
 HOURLY_CLICK_COUNTS_SQL = """
 WITH d AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER
@@ -36,28 +29,21 @@ FROM d GROUP BY 1
 def start_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                         files_per_batch: int = 1) -> StreamingQuery:
     rows = file_stream(spark, source, _parse_datatype_string(IMPRESSIONS_SCHEMA), files_per_batch)
-    unique = rows.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["imp_id"])
     late = (F.unix_micros("arrival_ts") - F.unix_micros("ts")) > F.lit(3600 * 10**6)
-    counts = (
-        unique.groupBy(F.window("ts", "1 hour").alias("w"))
-        .agg(
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = first_copies(batch, f"{out}/seen", batch_id).groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
             F.count(F.lit(1)).alias("impressions"),
             F.count(F.col("label")).alias("labelled"),
             F.count_if(F.col("label") == 1).alias("clicks"),
             F.count_if(late).alias("late"),
         )
-        .select(F.col("w.start").alias("hour"), "impressions", "labelled", "clicks", "late")
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
+        write_batch(counts, f"{out}/updates", batch_id)
 
-    return (
-        counts.writeStream.outputMode("update").foreachBatch(handle)
-        .option("checkpointLocation", checkpoint).start()
-    )
+    return rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()
 
 
 def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The current table: each hour's increments added up."""
     updates = spark.read.parquet(f"{out}/updates")
-    return latest_per_key(updates, ["hour"]).select("hour", "impressions", "labelled", "clicks", "late")
+    return updates.groupBy("hour").agg(*[F.sum(c).alias(c) for c in ("impressions", "labelled", "clicks", "late")])

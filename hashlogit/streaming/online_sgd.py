@@ -23,11 +23,15 @@ from hashlogit.operators.vectors import unit_normalize
 from hashlogit.plans.passes import check_broadcast_size
 from hashlogit.spec import IMPRESSIONS_SPEC, TableSpec
 from hashlogit.streaming.common import batch_folder, file_stream
-from hashlogit.streaming.scoring import IMPRESSIONS_SCHEMA, REDELIVERY_WINDOW
+from hashlogit.streaming.scoring import IMPRESSIONS_SCHEMA
 
 STATE_SCHEMA = "feature_id long, weight double"
 
 
+#: How long a redelivered event is looked for.
+REDELIVERY_WINDOW = "48 hours"
+
+
 def _fold(bc_w, rate: float):
     def run(batches):
         import pyarrow as pa

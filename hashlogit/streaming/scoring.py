@@ -2,8 +2,8 @@
 
 Per-row margins come from a stateless Arrow map with the snapshot broadcast
 (bounded by its feature space). Test ids that span several lines keep a
-running sum in Spark's state store; impressions are deduplicated by id within
-a 48-hour watermark on arrival time.
+running sum in Spark's state store; of each impression the first-arriving copy
+counts, told apart by the ids that earlier batches held.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.types import _parse_datatype_string
 from hashlogit.operators import encoding as E
 from hashlogit.plans.passes import score_packed
 from hashlogit.spec import IMPRESSIONS_SPEC, LogSpec
-from hashlogit.streaming.common import file_stream, latest_per_key, write_batch
+from hashlogit.streaming.common import file_stream, first_copies, latest_per_key, write_batch
 
 LINES_SCHEMA = "line_id long, file string, line string"
 IMPRESSIONS_SCHEMA = (
@@ -25,7 +25,6 @@ IMPRESSIONS_SCHEMA = (
     "device_type string, os string, country string, ad_id long, campaign string, slot string, "
     "position int, bid double, floor_price double, dwell_ms long, label int"
 )
-REDELIVERY_WINDOW = "48 hours"
 
 
 def start_test_log_scorer(spark: SparkSession, source: str, w: np.ndarray, out: str, checkpoint: str,
@@ -33,11 +32,7 @@ def start_test_log_scorer(spark: SparkSession, source: str, w: np.ndarray, out:
     """Running ``ID, margin, CLICK`` per test id; each batch's changed ids land in ``out/updates``."""
     lines = file_stream(spark, source, _parse_datatype_string(LINES_SCHEMA), files_per_batch)
     records = E.filter_valid_rows(lines, spec)
-    packed = records.select(
-        F.col("head").alias("ID"),
-        F.transform(E.feature_entries(spec), lambda e: e["feature_id"]).alias("indices"),
-        F.transform(E.feature_entries(spec), lambda e: e["value"]).alias("values"),
-    )
+    packed = records.select(F.col("head").alias("ID"), E.feature_entries(spec).alias("_entries")).select("ID", *E.unpacked_entries())
     scored = score_packed(packed, w, ["ID"])
     running = scored.groupBy("ID").agg(F.sum("margin").alias("margin"))
 
@@ -61,21 +56,15 @@ def start_impression_scorer(spark: SparkSession, source: str, w: np.ndarray, out
                             files_per_batch: int = 1) -> StreamingQuery:
     """Append ``imp_id, margin, CLICK, label`` per first-arriving impression to ``out/predictions``."""
     rows = file_stream(spark, source, _parse_datatype_string(IMPRESSIONS_SCHEMA), files_per_batch)
-    unique = rows.withWatermark("arrival_ts", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["imp_id"])
-    entries = E.typed_entries(IMPRESSIONS_SPEC)
-    packed = unique.select(
-        "imp_id", "label",
-        F.transform(entries, lambda e: e["feature_id"]).alias("indices"),
-        F.transform(entries, lambda e: e["value"]).alias("values"),
-    )
-    scored = score_packed(packed, w, ["imp_id", "label"]).select(
-        "imp_id", "margin", F.when(F.col("margin") > 0, 1).otherwise(0).alias("CLICK"), "label"
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/predictions", batch_id)
+        unique = first_copies(batch, f"{out}/seen", batch_id)
+        packed = unique.select("imp_id", "label", E.typed_entries(IMPRESSIONS_SPEC).alias("_entries"))
+        scored = score_packed(packed.select("imp_id", "label", *E.unpacked_entries()), w, ["imp_id", "label"])
+        click = F.when(F.col("margin") > 0, 1).otherwise(0).alias("CLICK")
+        write_batch(scored.select("imp_id", "margin", click, "label"), f"{out}/predictions", batch_id)
 
-    return scored.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()
+    return rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()
 
 
 def impression_predictions(spark: SparkSession, out: str) -> DataFrame:
