@@ -31,6 +31,8 @@ ALPHA = 0.1
 END = b"\n"
 #: Training cuts longer texts into pieces of this length; scoring doesn't. Tokens handled together.
 PIECE, TOGETHER = 1024, 150_000
+#: Distinct words that a task counts before it passes them on, and texts it encodes at once.
+COUNTED, TEXTS = 250_000, 500
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -46,7 +48,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 counts.update(tokens_of(text.as_py()))
-                if len(counts) > 1_000_000:
+                if len(counts) > COUNTED:
                     yield rows(counts)
                     counts.clear()
         yield rows(counts)
@@ -106,7 +108,7 @@ def encode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     made = {"symbols": pa.list_(pa.int16()), "known": pa.int64(), "count_log": pa.float64(), "share_log": pa.float64(), "rare": pa.list_(pa.binary())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, len(b), TEXTS)):
             out = []
             for text in batch["text"]:
                 words = tokens_of(text.as_py())
@@ -157,7 +159,7 @@ class Model:
         """
         order = np.argsort([-len(s) for s in sequences], kind="stable")
         sizes = np.array([len(sequences[i]) for i in order])
-        flat, starts = np.concatenate([sequences[i] for i in order]).astype(np.int64), np.cumsum(sizes) - sizes
+        flat, starts = np.concatenate([sequences[i] for i in order]), np.cumsum(sizes) - sizes
         total, ones = np.zeros(len(sizes)), np.ones(STATES)
         ahead = np.broadcast_to(self.start, (len(sizes), STATES))
         running = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
