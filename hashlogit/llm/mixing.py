@@ -78,7 +78,9 @@ def mix_documents(docs: DataFrame, weights=None, share: float = SHARE, max_epoch
         .select("of", F.col("bin").alias("cut"), "before")
     )
     placed = targets.join(cuts.withColumnRenamed("of", "at"), F.col("of").eqNullSafe(F.col("at")), "left").drop("at")
-    rows = sized.join(placed, same).drop("of")
+    # joined by range as well as source, so that the rows of a large source spread over many tasks
+    ranges = staged(bins.select("source", F.col("bin").alias("range")).join(placed, same).drop("source"), "ranges")
+    rows = sized.join(ranges, same & (F.col("bin") == F.col("range"))).drop("of", "range")
     cut = F.col("bin") == F.col("cut")
     ordered = Window.partitionBy("source", "bin").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     inside = rows.where(cut).withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(ordered), F.lit(0)))
