@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,11 @@ PIECE, TOGETHER = 1024, 150_000
 COUNTED, TEXTS = 250_000, 500
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """Words of a text in UTF-8 with A-Z in lower case, then the end mark. Only ASCII white space separates."""
-    return [*(text or "").encode().lower().split(), END]
+def tokens_of(text: bytes | None) -> list[bytes]:
+    """Words of a UTF-8 text with A-Z in lower case, then the end mark. Only ASCII white space separates."""
+    words = (text or b"").lower().split()
+    words.append(END)
+    return words
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch["text"]:
+            for text in batch["text"].cast(pa.binary()):
                 counts.update(tokens_of(text.as_py()))
                 if len(counts) > COUNTED:
                     yield rows(counts)
@@ -110,9 +113,9 @@ def encode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, len(b), TEXTS)):
             out = []
-            for text in batch["text"]:
+            for text in batch["text"].cast(pa.binary()):
                 words = tokens_of(text.as_py())
-                codes = np.array([place.get(w, -1) for w in words])
+                codes = np.fromiter(map(place.get, words, repeat(-1)), int, len(words))
                 strange = np.flatnonzero(codes < 0)
                 rare = [words[i] for i in strange.tolist()]
                 endings = np.array([_ending(w) for w in rare], int)
@@ -173,36 +176,44 @@ class Model:
         return out
 
     def expected_counts(self, pieces: list[np.ndarray]) -> np.ndarray:
-        """Expected starts, moves and emissions over the pieces, by the forward-backward recursion."""
+        """Expected starts, moves and emissions over the pieces, by the forward-backward recursion.
+
+        All pieces advance together, the longest first. Rows of the same step lie together,
+        without padding. The recursion runs in single precision, as every step is
+        rescaled; counts are added up in double.
+        """
+        start, move, emit = (p.astype(np.float32) for p in (self.start, self.move, self.emit))
         pieces = sorted(pieces, key=len, reverse=True)
         sizes = np.array([len(p) for p in pieces])
         width = len(pieces)
-        symbols = np.zeros((sizes[0], width), np.int64)
+        padded = np.zeros((sizes[0], width), np.int16)
         live = np.arange(sizes[0])[:, None] < sizes
-        symbols.T[live.T] = np.concatenate(pieces)
-        running = live.sum(1).tolist()
-        emitted = self.emit.take(symbols, 0)
-        forward, inverse = np.zeros_like(emitted), np.ones((sizes[0], width, 1))
-        ahead, ones = np.broadcast_to(self.start, (width, STATES)), np.ones((STATES, 1))
-        for step, n in enumerate(running):
-            alpha = np.multiply(ahead[:n], emitted[step, :n], out=forward[step, :n])
-            alpha *= np.divide(1, alpha @ ones, out=inverse[step, :n])
-            ahead = alpha @ self.move
+        padded.T[live.T] = np.concatenate(pieces)
+        symbols = padded[live].astype(np.int64)
+        ends = np.cumsum(live.sum(1)).tolist()
+        steps = [slice(*step) for step in zip([0, *ends], ends)]
+        emitted = emit.take(symbols, 0)
+        forward, inverse = np.empty_like(emitted), np.empty((len(symbols), 1), np.float32)
+        ahead, ones = np.broadcast_to(start, (width, STATES)), np.ones((STATES, 1), np.float32)
+        for step in steps:
+            alpha = np.multiply(ahead[: step.stop - step.start], emitted[step], out=forward[step])
+            alpha *= np.divide(1, alpha @ ones, out=inverse[step])
+            ahead = alpha @ move
+        emitted *= inverse
         # going back, ``emitted`` becomes the emission and all that follows it, and ``forward`` the posterior
-        after, moves, back = np.ones((width, STATES)), np.zeros((STATES, STATES)), np.ascontiguousarray(self.move.T)
-        for step in range(sizes[0] - 1, -1, -1):
-            n = running[step]
-            following = emitted[step, :n]
+        after, moves, back = np.ones((width, STATES), np.float32), np.zeros((STATES, STATES)), np.ascontiguousarray(move.T)
+        for at in range(len(steps) - 1, -1, -1):
+            step = steps[at]
+            n = step.stop - step.start
+            following = emitted[step]
             following *= after[:n]
-            following *= inverse[step, :n]
-            if step:
-                moves += forward[step - 1, :n].T @ following
-            forward[step, :n] *= after[:n]
+            if at:
+                before = steps[at - 1].start
+                moves += forward[before : before + n].T @ following
+            forward[step] *= after[:n]
             np.matmul(following, back, out=after[:n])
-        posterior, moves = forward, moves * self.move
-        seen, weight = symbols[live], posterior[live]
-        emissions = np.stack([np.bincount(seen, weight[:, k], len(self.emit)) for k in range(STATES)], axis=1)
-        return np.concatenate([posterior[0].sum(0), moves.ravel(), emissions.ravel()])
+        emissions = np.stack([np.bincount(symbols, forward[:, k], len(self.emit)) for k in range(STATES)], axis=1)
+        return np.concatenate([forward[:width].sum(0, dtype=float), (moves * self.move).ravel(), emissions.ravel()])
 
 
 def train(encoded: DataFrame, rounds: int = ROUNDS) -> Model:
