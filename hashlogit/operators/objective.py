@@ -24,12 +24,12 @@ MAX_BROADCAST_FEATURES = 1 << 22
 
 
 def weights_side(w: DataFrame, dimension: int | None, col: str = "value") -> DataFrame:
-    """Weights as ``feature_id, w``; broadcast when bounded by ``dimension``."""
+    """Weights as ``feature_id, w`` of the ids below ``dimension``; broadcast when it is small enough."""
     side = w.select("feature_id", F.coalesce(F.col(col), F.lit(0.0)).alias("w"))
-    if dimension is not None and dimension <= MAX_BROADCAST_FEATURES:
-        side = side.where((F.col("feature_id") >= 0) & (F.col("feature_id") < dimension))
-        return F.broadcast(side)
-    return side
+    if dimension is None:
+        return side
+    side = side.where((F.col("feature_id") >= 0) & (F.col("feature_id") < dimension))
+    return F.broadcast(side) if dimension <= MAX_BROADCAST_FEATURES else side
 
 
 def score_margins(features: DataFrame, w: DataFrame, dimension: int | None = None,

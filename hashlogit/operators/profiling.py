@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashlogit.session import checkpoint_dir
+
 
 def max_abs_by_feature(features: DataFrame, id_col: str = "row_id") -> DataFrame:
     """Per feature, the entry of largest magnitude with its sign and row.
@@ -53,6 +55,7 @@ def _first_rows_in_order(df: DataFrame, order: list[str], n: int) -> DataFrame:
     the partition is below ``n``.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     staged = (
         df.repartitionByRange(parts, *order)

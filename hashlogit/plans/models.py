@@ -18,15 +18,12 @@ from hashlogit.operators import encoding as E
 from hashlogit.operators import objective as O
 from hashlogit.operators.metrics import split_evaluation
 from hashlogit.plans.scoring import dedupe, dropped_test_lines, test_margins
-from hashlogit.plans.solver import ModelState
 from hashlogit.plans import warm_start as W
 from hashlogit.plans.training import (
     FitResult,
     cache_examples,
     fit,
     held_out_losses,
-    state_frame,
-    weights_frame,
 )
 from hashlogit.session import output_dir, read_table
 from hashlogit.sources.logs import first_outcomes, parse_label_pairs, write_predictions, write_table
@@ -135,7 +132,7 @@ def sgd_warm_start(spark: SparkSession, root: str, shards: int = 256) -> DataFra
 
 def fit_without_l2(spark: SparkSession, root: str) -> DataFrame:
     """Unregularised fit, stopped when the loss no longer falls by 1e-10 relative."""
-    params = replace(FIT_PARAMS, l2=0.0, tol=1e-10, max_iter=200)
+    params = replace(FIT_PARAMS, l2=0.0, tol=1e-10)
     return fit_click_log(spark, root, params).weights
 
 
@@ -200,9 +197,7 @@ def run_job(spark: SparkSession, root: str, params: TrainParams, spec: LogSpec =
     if content_ids:
         ex = merged_examples(train, spec)
         if params.warm_start == "sgd":
-            from hashlogit.plans.training import initial_weights
-
-            w0 = initial_weights(log_examples(train, spec), spec.dimension, params)
+            w0 = W.sgd_warm_start(log_examples(train, spec), spec.dimension, "row_id", params.shards, params.sgd_rate)
     else:
         ex = log_examples(train, spec)
     result = fit(ex, spec.dimension, params, w0=w0)
@@ -363,12 +358,3 @@ def train_evaluate_impressions(spark: SparkSession, root: str) -> DataFrame:
         split_evaluation(scored(test_rows), "test", p)
     )
     return evaluation.sparkSession.createDataFrame(evaluation.collect(), evaluation.schema)
-
-
-def state_table(model: ModelState, spark: SparkSession, ids: np.ndarray | None = None) -> DataFrame:
-    """Solver state of a fitted model in checkpoint layout."""
-    return state_frame(spark, model, ids)
-
-
-def weights_table(model: ModelState, spark: SparkSession, ids: np.ndarray | None = None) -> DataFrame:
-    return weights_frame(spark, model.w, model.seen, ids)

@@ -27,9 +27,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest broadcast weight matrix, in doubles (K * D). 2^25 doubles = 256 MB
-# per matrix; a larger space must use the join-form operators instead.
-MAX_BROADCAST_DOUBLES = 1 << 25
+# Largest broadcast weight matrix, in doubles (K * D). 2^23 doubles = 64 MB
+# per matrix, and a pass returns at most 600 MB of partial sums, below Spark's default
+# limit of 1 GB for results; a larger space must use the join-form operators instead.
+MAX_BROADCAST_DOUBLES = 1 << 23
 
 PASS_SCHEMA = (
     "model int, cand int, feature_id long, grad double, hess double, seen long, "

@@ -29,7 +29,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hashlogit.plans.passes import PassRequest, run_pass
-from hashlogit.spec import TrainParams, auto_history
+from hashlogit.spec import TrainParams
 
 ARMIJO_C1 = 1e-4
 
@@ -135,8 +135,7 @@ class ModelState:
 
     def __post_init__(self) -> None:
         self.start_iteration = self.iteration
-        hs = self.params.history_size
-        self.history = auto_history(self.w.shape[0]) if hs is None else hs
+        self.history = self.params.history_size
 
     def penalty(self, w: np.ndarray) -> float:
         return 0.5 * self.l2 * float(np.dot(w, w)) if self.l2 else 0.0

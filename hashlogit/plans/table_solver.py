@@ -32,8 +32,8 @@ from hashlogit.functions import hessian_weight, logistic_loss_term, negative_res
 from hashlogit.operators.vectors import inverse_or_one
 from hashlogit.plans.direction import search_direction
 from hashlogit.plans.solver import ARMIJO_C1
-from hashlogit.session import checkpoint_dir
-from hashlogit.spec import TrainParams, auto_history
+from hashlogit.session import checkpoint_dir, discard
+from hashlogit.spec import TrainParams
 
 TRACE_SCHEMA = "iteration int, loss double, wrong long, undecided long, correct long, step double"
 
@@ -115,11 +115,15 @@ def _row_totals(rows: DataFrame, margins: list[Column]) -> list[tuple[float, int
 
 
 class _Store:
-    """Writes each state table and reads it back, cutting the lineage."""
+    """Writes each state table and reads it back, cutting the lineage.
+
+    Only the newest state is kept: it is complete before the one it follows goes.
+    """
 
     def __init__(self, spark, state_path: str | None) -> None:
         self.spark = spark
         self.path = state_path.rstrip("/") if state_path else None
+        self.newest: str | None = None
 
     def save(self, frame: DataFrame, iteration: int) -> DataFrame:
         if self.path is None:
@@ -127,28 +131,28 @@ class _Store:
             return frame.checkpoint(eager=True)
         target = f"{self.path}/iteration={iteration}"
         frame.write.mode("overwrite").parquet(target)
+        if self.newest not in (None, target):
+            discard(self.spark, self.newest)
+        self.newest = target
         return self.spark.read.parquet(target)
 
 
 def fit_on_tables(examples: DataFrame, params: TrainParams, state: DataFrame | None = None,
-                  w0: DataFrame | None = None, state_path: str | None = None,
-                  n_features: int | None = None) -> TableFitResult:
+                  w0: DataFrame | None = None, state_path: str | None = None) -> TableFitResult:
     """Fit one model with table-valued vectors.
 
     ``examples``: ``row_id, y, indices, values`` (and optionally ``weight``).
     ``state`` resumes from a saved solver state (``feature_id, weight, h_inv,
     s, u`` and optionally ``iteration``); ``w0`` (``feature_id, weight``) sets
-    the start; otherwise the start is zero. ``n_features`` sizes the default
-    history. Returns the weights of every feature seen in training, the trace
-    and the final state table.
+    the start; otherwise the start is zero. Returns the weights of
+    every feature seen in training, the trace and the final state table.
     """
     spark = examples.sparkSession
     store = _Store(spark, state_path)
     l2 = float(params.l2)
-    history = params.history_size if params.history_size is not None else auto_history(n_features or 1)
     entries = feature_entries(examples).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _run(spark, store, entries, params, l2, history, state, w0)
+        return _run(spark, store, entries, params, l2, params.history_size, state, w0)
     finally:
         entries.unpersist()
 

@@ -21,12 +21,12 @@ from hashlogit.plans.passes import (
     MAX_BROADCAST_DOUBLES,
     PassRequest,
     check_broadcast_size,
-    dense_from_frame,
     run_pass,
 )
 from hashlogit.plans.solver import ModelState, fit_lockstep
 from hashlogit.plans.table_solver import TableFitResult, fit_on_tables, held_out_loss
 from hashlogit.plans.warm_start import sgd_warm_start
+from hashlogit.session import discard
 from hashlogit.spec import TrainParams
 
 TRACE_SCHEMA = "iteration int, loss double, wrong long, undecided long, correct long, step double"
@@ -114,9 +114,18 @@ class CompactExamples:
     def size(self) -> int:
         return int(self.ids.size)
 
-    def take(self, dense: np.ndarray) -> np.ndarray:
-        """Restrict a vector of the full space to the active ids."""
-        return dense[self.ids]
+    def rows_of(self, frame: DataFrame) -> tuple[np.ndarray, pa.Table]:
+        """Rows of a table keyed by ``feature_id`` whose id is active, and their compact positions."""
+        active = frame.sparkSession.createDataFrame(pa.table({"feature_id": self.ids}))
+        table = frame.join(active, "feature_id", "left_semi").toArrow()
+        return np.searchsorted(self.ids, table["feature_id"].to_numpy()), table
+
+    def vector(self, weights: DataFrame) -> np.ndarray:
+        """``weights(feature_id, weight)`` at the active ids; 0 where they have none."""
+        at, table = self.rows_of(weights.select("feature_id", F.coalesce("weight", F.lit(0.0)).alias("weight")))
+        out = np.zeros(self.size)
+        out[at] = table["weight"].to_numpy()
+        return out
 
     def release(self) -> None:
         self.frame.unpersist()
@@ -202,7 +211,7 @@ def state_frame(spark: SparkSession, m: ModelState, id_map: np.ndarray | None =
 
 
 class StateWriter:
-    """Writes each accepted iteration's state to ``path/iteration=N``.
+    """Writes each accepted iteration's state to ``path/iteration=N`` and keeps the newest only.
 
     The table is taken synchronously, the Spark write runs on a background
     thread while the solver's next pass proceeds; at most one write is in
@@ -215,10 +224,15 @@ class StateWriter:
         self.path = path.rstrip("/")
         self.pool = ThreadPoolExecutor(max_workers=1)
         self.pending: Future | None = None
+        self.newest: str | None = None
 
     def _write(self, table: pa.Table, iteration: int) -> None:
         frame = self.spark.createDataFrame(table).drop("iteration")
-        frame.write.mode("overwrite").parquet(f"{self.path}/iteration={iteration}")
+        target = f"{self.path}/iteration={iteration}"
+        frame.write.mode("overwrite").parquet(target)
+        if self.newest not in (None, target):
+            discard(self.spark, self.newest)
+        self.newest = target
 
     def __call__(self, _k: int, m: ModelState) -> None:
         table = state_table(m, self.id_map)
@@ -238,43 +252,27 @@ def state_writer(spark: SparkSession, state_path: str, id_map: np.ndarray | None
     return StateWriter(spark, state_path, id_map)
 
 
-def load_state(state: DataFrame, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list, int]:
-    """Dense ``w, g, h_inv``, stored pairs (``s.u > 0`` only) and the iteration.
+def resume_model(state: DataFrame, compact: CompactExamples, params: TrainParams) -> ModelState:
+    """The solver as a saved ``state`` left it, restricted to the active ids.
 
-    The state table is bounded by the feature space; ids past it are ignored.
+    Ids without a saved row start from weight 0 and an inverse diagonal of 1. Pairs
+    that no longer satisfy ``s.u > 0`` are left out.
     """
-    check_broadcast_size(1, dimension)
-    rows = state.where((F.col("feature_id") >= 0) & (F.col("feature_id") < dimension)).toPandas()
-    if rows.empty:
+    if state.isEmpty():
         raise ValueError("empty solver state")
-    fid = rows["feature_id"].to_numpy(np.int64)
-    w = np.zeros(dimension)
-    g = np.zeros(dimension)
-    h_inv = np.ones(dimension)
-    w[fid] = rows["weight"].to_numpy(float)
-    g[fid] = rows["grad"].to_numpy(float)
-    h_inv[fid] = rows["h_inv"].to_numpy(float)
-    s_mat = np.array([np.asarray(x, float) for x in rows["s"]])
-    u_mat = np.array([np.asarray(x, float) for x in rows["u"]])
+    iteration = int(state.agg(F.max("iteration")).first()[0] or 0) if "iteration" in state.columns else 0
+    at, table = compact.rows_of(state.select("feature_id", "weight", "h_inv", "s", "u"))
+    w, h_inv = np.zeros(compact.size), np.ones(compact.size)
+    w[at], h_inv[at] = table["weight"].to_numpy(), table["h_inv"].to_numpy()
+    saved = [np.array(table[c].to_pylist(), float).reshape(len(at), -1).T for c in ("s", "u")] if len(at) else [[], []]
     pairs = []
-    for k in range(s_mat.shape[1] if s_mat.ndim == 2 else 0):
-        s = np.zeros(dimension)
-        u = np.zeros(dimension)
-        s[fid] = s_mat[:, k]
-        u[fid] = u_mat[:, k]
+    for s_saved, u_saved in zip(*saved):
+        s, u = np.zeros(compact.size), np.zeros(compact.size)
+        s[at], u[at] = s_saved, u_saved
         su = float(np.dot(s, u))
         if su > 0:
             pairs.append((s, u, 1.0 / su))
-    iteration = int(rows["iteration"].max()) if "iteration" in rows else 0
-    return w, g, h_inv, pairs, iteration
-
-
-def initial_weights(examples: DataFrame, dimension: int, params: TrainParams,
-                    order_col: str = "row_id") -> np.ndarray:
-    if params.warm_start == "zero":
-        return np.zeros(dimension)
-    warm = sgd_warm_start(examples, dimension, order_col, params.shards, params.sgd_rate)
-    return dense_from_frame(warm, dimension, "weight")
+    return ModelState(w=w, l2=params.l2, params=params, h_inv=h_inv, pairs=pairs, iteration=iteration)
 
 
 def count_active(examples: DataFrame) -> int:
@@ -284,15 +282,15 @@ def count_active(examples: DataFrame) -> int:
 
 def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFrame | None = None,
         state_path: str | None = None, order_col: str = "row_id", cached: bool = False,
-        w0: np.ndarray | None = None,
+        w0: DataFrame | None = None,
         max_broadcast: int = MAX_BROADCAST_DOUBLES) -> FitResult | TableFitResult:
     """Fit one model; returns weights of the features seen in training.
 
     ``examples``: ``row_id, y, indices, values`` and optionally ``weight``
     (loss multiplier of merged rows). ``state`` resumes a stopped run; the
     iteration count continues from the saved one. ``state_path`` receives the
-    solver state after each accepted iteration. ``w0`` overrides the starting
-    point chosen by ``params.warm_start``. The solver runs in the space of the
+    solver state after each accepted iteration. ``w0``
+    (``feature_id, weight``) overrides the starting point chosen by ``params.warm_start``. The solver runs in the space of the
     ids that occur; ids that never occur have a zero gradient apart from the
     penalty, so their optimal weight is 0 and they are not returned. Only the
     active ids are broadcast: when the space is larger than ``max_broadcast``
@@ -302,35 +300,17 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
     spark = examples.sparkSession
     base = examples if cached else cache_examples(examples)
     try:
-        if dimension > max_broadcast:
-            n_active = count_active(base)
-            if n_active > max_broadcast:
-                start = None
-                if w0 is not None:
-                    raise ValueError("a dense start vector does not fit the broadcast budget")
-                if state is None and params.warm_start == "sgd":
-                    start = sgd_warm_start(base, dimension, order_col, params.shards, params.sgd_rate)
-                return fit_on_tables(base, params, state=state, w0=start, state_path=state_path,
-                                     n_features=n_active)
+        if state is None and w0 is None and params.warm_start == "sgd":
+            w0 = sgd_warm_start(base, dimension, order_col, params.shards, params.sgd_rate)
+        if dimension > max_broadcast and count_active(base) > max_broadcast:
+            return fit_on_tables(base, params, state=state, w0=w0, state_path=state_path)
         compact = CompactExamples(base, cached=True)
         try:
             if state is not None:
-                w, _g, h_inv, pairs, iteration = load_state(state, dimension)
-                pairs_c = []
-                for s_vec, u_vec, _ in pairs:
-                    s_c, u_c = compact.take(s_vec), compact.take(u_vec)
-                    su = float(np.dot(s_c, u_c))
-                    if su > 0:
-                        pairs_c.append((s_c, u_c, 1.0 / su))
-                model = ModelState(w=compact.take(w), l2=params.l2, params=params,
-                                   h_inv=compact.take(h_inv), pairs=pairs_c, iteration=iteration)
-            elif w0 is not None:
-                model = ModelState(w=compact.take(w0), l2=params.l2, params=params)
-            elif params.warm_start == "zero":
-                model = ModelState(w=np.zeros(compact.size), l2=params.l2, params=params)
+                model = resume_model(state, compact, params)
             else:
-                start = initial_weights(base, dimension, params, order_col)
-                model = ModelState(w=compact.take(start), l2=params.l2, params=params)
+                start = np.zeros(compact.size) if w0 is None else compact.vector(w0)
+                model = ModelState(w=start, l2=params.l2, params=params)
             callback = state_writer(spark, state_path, compact.ids) if state_path else None
             try:
                 fit_lockstep(compact.frame, [model], on_iteration=callback)
@@ -407,8 +387,7 @@ def held_out_losses(examples: DataFrame, l2s: list[float], membership: np.ndarra
         for k, l2 in enumerate(l2s):
             train_groups = [int(g) for g in np.flatnonzero(membership[k])]
             test_groups = [int(g) for g in np.flatnonzero(held_out[k])]
-            res = fit_on_tables(base.where(F.col("group").isin(train_groups)), replace(params, l2=l2),
-                                n_features=n_active)
+            res = fit_on_tables(base.where(F.col("group").isin(train_groups)), replace(params, l2=l2))
             losses[k] = held_out_loss(base.where(F.col("group").isin(test_groups)), res.weights)
             seen.append(int(res.weights.count()))
         return losses, seen

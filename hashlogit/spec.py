@@ -8,7 +8,7 @@ within their own column.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Settings of the published launcher run: 37 categorical and 23 numeric columns,
 # 100 buckets per categorical column.
@@ -78,14 +78,6 @@ IMPRESSIONS_SPEC = TableSpec(
 )
 
 
-# Driver memory allowed for stored pairs, in doubles (2^25 = 256 MB).
-HISTORY_BUDGET_DOUBLES = 1 << 25
-
-
-def auto_history(dimension: int) -> int:
-    return int(min(19, max(4, HISTORY_BUDGET_DOUBLES // (2 * max(dimension, 1)) - 1)))
-
-
 @dataclass(frozen=True)
 class TrainParams:
     """Solver settings.
@@ -97,14 +89,13 @@ class TrainParams:
     loss). ``tol`` stops when the relative loss change falls below it.
     ``gap_tol`` stops once the estimated distance to the optimum, half the
     quasi-Newton decrement ``g.Hg``, or the bound ``|g|^2 / (2 l2)``, falls below
-    ``gap_tol`` relative to the loss. ``history_size`` ``None`` keeps as many
-    pairs as fit in :data:`HISTORY_BUDGET_DOUBLES` (5 to 20); the solver stores
-    ``history_size + 1`` pairs.
+    ``gap_tol`` relative to the loss. The solver stores ``history_size + 1`` pairs, whatever the
+    number of features.
     """
 
     l2: float = 1.0
     max_iter: int = 100
-    history_size: int | None = None
+    history_size: int = 19
     update: str = "standard"
     line_search: str = "armijo"
     max_step: float = 1.0
@@ -117,10 +108,9 @@ class TrainParams:
     warm_start: str = "zero"
     shards: int = 256
     sgd_rate: float = 0.1
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self) -> None:
-        if self.history_size is not None and self.history_size < 0:
+        if self.history_size < 0:
             raise ValueError("history_size must be >= 0")
         if self.step_divisor <= 1.0:
             raise ValueError("step_divisor must be > 1")
@@ -146,7 +136,7 @@ LAUNCHER_PARAMS = TrainParams(
     gap_tol=0.0,
 )
 
-# Defaults of the original command-line tool: no L2, 20 iterations, history 4.
+# Defaults of the original command-line tool: no L2, 20 iterations, history 4. The warm start is sharded.
 DEFAULT_TOOL_PARAMS = TrainParams(
     l2=0.0,
     max_iter=20,
@@ -155,7 +145,6 @@ DEFAULT_TOOL_PARAMS = TrainParams(
     line_search="first_decrease",
     refresh_diagonal=False,
     warm_start="sgd",
-    shards=1,
     tol=0.0,
     gap_tol=0.0,
 )

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -208,3 +210,26 @@ def test_table_form_resumes_a_saved_state(spark, scratch):
     assert first["iteration"] == 3
     w = {r["feature_id"]: r["weight"] for r in resumed.weights.collect()}
     np.testing.assert_allclose([w[i] for i in IDS], OPTIMUM, atol=2e-6)
+
+
+@pytest.mark.parametrize("max_broadcast", [1 << 23, 1])
+def test_both_forms_start_from_given_weights(spark, max_broadcast):
+    params = TrainParams(l2=1.0, max_iter=3, gap_tol=1e-15)
+    start = spark.createDataFrame([(i, w) for i, w in zip(IDS, OPTIMUM)] + [(10**9, 5.0)], "feature_id long, weight double")
+    fitted = fit(examples(spark), SPEC.dimension, params, w0=start, max_broadcast=max_broadcast)
+    w = {r["feature_id"]: r["weight"] for r in fitted.weights.collect()}
+    assert sorted(w) == sorted(IDS)
+    np.testing.assert_allclose([w[i] for i in IDS], OPTIMUM, atol=2e-6)
+
+
+@pytest.mark.parametrize("max_broadcast", [1 << 23, 1])
+def test_only_the_newest_state_is_kept_and_resumes(spark, scratch, max_broadcast):
+    params = TrainParams(l2=1.0, max_iter=3, gap_tol=1e-15)
+    path = f"{scratch}/newest-{max_broadcast}"
+    fit(examples(spark), SPEC.dimension, params, state_path=path, max_broadcast=max_broadcast)
+    assert [p.name for p in Path(path).iterdir()] == ["iteration=3"]
+    if max_broadcast > 1:
+        resumed = fit(examples(spark), SPEC.dimension, TrainParams(gap_tol=1e-15), state=spark.read.parquet(path))
+        assert resumed.trace.agg({"iteration": "min"}).first()[0] == 3
+        w = {r["feature_id"]: r["weight"] for r in resumed.weights.collect()}
+        np.testing.assert_allclose([w[i] for i in IDS], OPTIMUM, atol=2e-6)
