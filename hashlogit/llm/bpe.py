@@ -37,8 +37,8 @@ LEXICON_WORDS = 50_000
 #: A word enters the count if it makes up this share of some task's words. A word
 #: with this share of the whole corpus has it in at least one task, so none is missed.
 MIN_SHARE = 2e-6
-#: Characters encoded together, and merged words that a worker remembers.
-CHARS_AT_ONCE, REMEMBERED = 4_000_000, 800_000
+#: Characters and rows encoded together, and merged words that a worker remembers. They bound its memory.
+CHARS_AT_ONCE, ROWS_AT_ONCE, REMEMBERED = 1_000_000, 500, 200_000
 
 _SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -252,7 +252,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon: str | None = None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(tokenizer, lexicon)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
             ids = codec.encode(batch["text"].to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
             flat = np.concatenate([np.zeros(0, np.int32), *ids])
