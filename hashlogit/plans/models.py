@@ -26,7 +26,7 @@ from hashlogit.plans.training import (
     held_out_losses,
 )
 from hashlogit.session import output_dir, read_table
-from hashlogit.sources.logs import first_outcomes, parse_label_pairs, write_predictions, write_table
+from hashlogit.sources.logs import first_outcomes, parse_label_pairs, read_text_log, write_predictions, write_table
 from hashlogit.spec import (
     DEFAULT_BUCKETS,
     DEFAULT_TOOL_PARAMS,
@@ -39,6 +39,8 @@ from hashlogit.spec import (
 SPEC = LogSpec()
 # The optimum is wanted, so the solver stops by its own tests; the limit only ends a run that cannot converge.
 FIT_PARAMS = TrainParams(l2=1.0, max_iter=100_000)
+# Predictions turn on the sign of a margin, so the fit behind them stops nearer to the optimum.
+PREDICT_PARAMS = replace(FIT_PARAMS, gap_tol=1e-12)
 CV_LAMBDAS = (0.1, 1.0, 10.0, 100.0)
 CV_FOLDS = 5
 BUCKET_CHOICES = (100, 1000, DEFAULT_BUCKETS)
@@ -175,17 +177,16 @@ def predict_test(test_lines: DataFrame, weights: DataFrame, spec: LogSpec = SPEC
     return O.predict_labels(test_margins(test_lines, _weights_as_vector(weights), spec))
 
 
-def run_job(spark: SparkSession, root: str, params: TrainParams, spec: LogSpec = SPEC,
-            content_ids: bool = False, out: str | None = None, name: str = "train_and_predict") -> DataFrame:
-    """The whole job: validate and encode both logs, fit, predict each test id.
+def fit_predict(train: DataFrame, test: DataFrame, spec: LogSpec, params: TrainParams, out: str,
+                content_ids: bool = False) -> DataFrame:
+    """The whole job on two logs of lines ``line_id, line``: validate, encode, fit, predict each test id.
 
     Writes, under ``out``: invalid-line counts per log and reason, the fitted
-    weights, the per-iteration trace and the ``ID,CLICK`` prediction folder.
-    Returns ``ID, CLICK``.
+    weights, the per-iteration trace and the ``ID, CLICK`` prediction folder in
+    the logs' own delimiter. Returns ``ID, CLICK``. With ``content_ids``
+    identical training lines merge into one heavier row.
     """
-    out = out or output_dir(spark, name)
-    train = _train_lines(spark, root)
-    test = read_table(spark, root, "test_lines")
+    spark = train.sparkSession
     quarantined = E.quarantine(train, spec).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
     write_table(
         quarantined.withColumn("log", F.lit("train")).unionByName(
@@ -204,16 +205,27 @@ def run_job(spark: SparkSession, root: str, params: TrainParams, spec: LogSpec =
     write_table(result.weights, f"{out}/weights")
     write_table(result.trace, f"{out}/trace")
     weights = spark.read.parquet(f"{out}/weights")
-    predictions = predict_test(test, weights, spec)
-    write_predictions(predictions, f"{out}/predictions")
-    return spark.read.option("header", True).csv(f"{out}/predictions").select(
-        F.col("ID").cast("string").alias("ID"), F.col("CLICK").cast("int").alias("CLICK")
-    )
+    write_predictions(predict_test(test, weights, spec), f"{out}/predictions", spec.delimiter)
+    written = spark.read.schema("ID string, CLICK int").option("header", True).option("sep", spec.delimiter)
+    return written.csv(f"{out}/predictions")
+
+
+def fit_predict_text(spark: SparkSession, train_path: str, test_path: str, out: str, spec: LogSpec,
+                     params: TrainParams = PREDICT_PARAMS) -> DataFrame:
+    """:func:`fit_predict` on delimited text files; ``spec`` gives the delimiter and column counts."""
+    return fit_predict(read_text_log(spark, train_path), read_text_log(spark, test_path), spec, params, out)
+
+
+def run_job(spark: SparkSession, root: str, params: TrainParams, spec: LogSpec = SPEC,
+            content_ids: bool = False, out: str | None = None, name: str = "train_and_predict") -> DataFrame:
+    """:func:`fit_predict` on the tables ``train_lines`` and ``test_lines`` under ``root``."""
+    out = out or output_dir(spark, name)
+    return fit_predict(_train_lines(spark, root), read_table(spark, root, "test_lines"), spec, params, out, content_ids)
 
 
 def train_and_predict_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Train on the training log with L2 = 1 and predict every valid test id."""
-    return run_job(spark, root, FIT_PARAMS, name="train_and_predict_clicks")
+    return run_job(spark, root, PREDICT_PARAMS, name="train_and_predict_clicks")
 
 
 def launcher_run_reference_settings(spark: SparkSession, root: str) -> DataFrame:

@@ -249,10 +249,36 @@ def merge_weights(target: DataFrame, source: DataFrame, model: str) -> DataFrame
     return kept.select("model", "feature_id", "weight").unionByName(src)
 
 
-def merge_weights_into_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Upsert the saved run's weights into the clicklog snapshot; write the merged table."""
-    out = out or output_dir(spark, "merge_weights_into_snapshot")
-    target = read_table(spark, root, "model_weights")
+def publish_weights(weights: DataFrame, table: str, version: int) -> None:
+    """Add ``weights`` to a weight table as its ``version``; earlier versions stay for readers that began with them."""
+    weights.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(table)
+
+
+def published_weights(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
+    """The newest version of a weight table, and its number."""
+    versions = spark.read.parquet(table)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version"), newest
+
+
+def merge_into_published(spark: SparkSession, table: str, source: DataFrame, model: str) -> DataFrame:
+    """Upsert ``source`` into the weight table at ``table`` and return its new content.
+
+    Merging the same source again leaves the content as it is.
+    """
+    target, version = published_weights(spark, table)
+    publish_weights(merge_weights(target, source, model), table, version + 1)
+    return published_weights(spark, table)[0]
+
+
+def merge_weights_into_snapshot(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Upsert the saved run's weights into the clicklog snapshot.
+
+    ``table`` is a weight table written by :func:`publish_weights`; without one,
+    ``model_weights`` is published to a new table first.
+    """
+    if table is None:
+        table = output_dir(spark, "merge_weights_into_snapshot")
+        publish_weights(read_table(spark, root, "model_weights"), table, 0)
     source = read_table(spark, root, "solver_checkpoint").select("feature_id", "weight")
-    write_table(merge_weights(target, source, CLICKLOG_MODEL), f"{out}/model_weights")
-    return spark.read.parquet(f"{out}/model_weights")
+    return merge_into_published(spark, table, source, CLICKLOG_MODEL)
