@@ -38,7 +38,7 @@ LEXICON_WORDS = 50_000
 #: with this share of the whole corpus has it in at least one task, so none is missed.
 MIN_SHARE = 2e-6
 #: Characters and rows encoded together, and merged words that a worker remembers. They bound its memory.
-CHARS_AT_ONCE, ROWS_AT_ONCE, REMEMBERED = 1_000_000, 500, 200_000
+CHARS_AT_ONCE, ROWS_AT_ONCE, REMEMBERED = 1_000_000, 500, 500_000
 
 _SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
 _CUT = re.compile(r"(?<=\S)(?= \S)")
