@@ -92,9 +92,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = max(width, queries.agg(F.max(F.size("vector"))).first()[0] or 0)
     sampled = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLED).toArrow()
-    sample = _lifted(matrix(sampled["vector"].combine_chunks(), width), longest)
+    sample = matrix(sampled["vector"].combine_chunks(), width)
     projections = min(10, max(1, round(math.log(max(count / BUCKET_ROWS, 1), 4))))
-    hashed = ProbedHash(width + 1, projections, _similarity(sample, k * len(sample) / count))
+    hashed = ProbedHash(width + 1, projections, _similarity(_lifted(sample[:200], 0.0), _lifted(sample, longest), k * len(sample) / count))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,9 +143,9 @@ def _lifted(rows: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([rows / full, rest])
 
 
-def _similarity(sample: np.ndarray, rank: float) -> float:
-    """Median cosine of a sampled row to its neighbour of the given rank (1 at least)."""
-    cosines = sample[:200] @ sample.T
+def _similarity(queries: np.ndarray, sample: np.ndarray, rank: float) -> float:
+    """Median cosine of a query to its neighbour of the given rank (1 at least); the queries are the first rows of the sample."""
+    cosines = queries @ sample.T
     cosines[np.arange(len(cosines)), np.arange(len(cosines))] = -np.inf
     at = min(max(1, math.ceil(rank)), max(1, len(sample) - 1))
     value = float(np.median(np.sort(cosines, axis=1)[:, -at])) if len(sample) > 1 else 0.0

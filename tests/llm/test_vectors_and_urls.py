@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hashlogit.llm import url_filter
 from hashlogit.llm.blocks import usable_vectors
@@ -51,6 +52,28 @@ def test_neighbours_reach_high_recall(spark, vectors):
     assert len(found) == 23 and hits >= 0.9 * 230
 
 
+def recall(spark, vectors, queries, k=10):
+    """Share of the true inner-product neighbours that are found, for each query; equal scores count alike."""
+    rows = usable_vectors(table(spark, vectors), "id", "vector")
+    least = {}
+    for q in queries:
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        least[q] = np.sort(scores)[-k]
+    found = dict.fromkeys(queries, 0)
+    for r in nearest_neighbours(rows, rows.where(F.col("id").isin(queries)), k).collect():
+        found[r.query_id] += r.score >= least[r.query_id] - 1e-9
+    return np.array(list(found.values())) / k
+
+
+def test_neighbours_among_vectors_of_varied_length(spark, monkeypatch):
+    monkeypatch.setattr("hashlogit.llm.neighbours.BUCKET_ROWS", 100)  # several projections
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(6000, 32))
+    vectors *= draw.lognormal(0, 0.3, (6000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert recall(spark, vectors, list(range(0, 6000, 100))).mean() >= 0.95
+
+
 def test_few_and_no_vectors(spark):
     rows = usable_vectors(table(spark, [[1, 0], [0, 1], [-1, 0], [0.0, 0.0]]), "id", "vector")
     found = nearest_neighbours(rows, rows.where("id = 0")).orderBy("rank").collect()
