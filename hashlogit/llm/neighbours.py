@@ -25,8 +25,8 @@ NEIGHBOURS, TABLES = 20, 2
 SUCCESS = 0.88
 #: A bucket holds about so many rows; the number of projections follows from it.
 BUCKET_ROWS = 1000
-#: Rows sampled to estimate how similar a neighbour is.
-SAMPLED = 4000
+#: Distinct vectors sampled to estimate how similar a neighbour is, and the quantile that no query is taken to exceed.
+SAMPLED, LOW = 4000, 0.1
 #: Candidates that a task holds before it reduces them to the best of each query.
 HELD = 1_000_000
 SEED = 5
@@ -34,32 +34,31 @@ _OFFSET, _CELLS = 32, 64
 
 
 class ProbedHash:
-    """Hash tables for unit vectors whose neighbours have a cosine near ``similarity``."""
+    """Hash tables for unit vectors."""
 
-    def __init__(self, width: int, projections: int, similarity: float, seed: int = SEED):
+    def __init__(self, width: int, projections: int, seed: int = SEED):
         random = np.random.default_rng(seed)
         self.axes = [np.linalg.qr(random.normal(size=(width, min(projections, width))))[0] for _ in range(TABLES)]
         self.cell = 2 / math.sqrt(width)
         self.shifts = [random.uniform(0, self.cell, axes.shape[1]) for axes in self.axes]
-        self.similarity = similarity
-        self.spread = math.sqrt(max(1 - similarity**2, 1e-12) / width)
 
     def buckets(self, table: int, rows: np.ndarray) -> np.ndarray:
         """Bucket of each row; the outermost cells are open."""
         cells = np.floor((rows @ self.axes[table] + self.shifts[table]) / self.cell).astype(np.int64) + _OFFSET
         return _packed(np.clip(cells, 0, _CELLS - 1))
 
-    def probes(self, table: int, query: np.ndarray, success: float = SUCCESS) -> np.ndarray:
-        """Buckets to visit, likeliest first.
+    def probes(self, table: int, query: np.ndarray, similarity: float, success: float = SUCCESS) -> np.ndarray:
+        """Buckets to visit for neighbours with a cosine near ``similarity``, likeliest first.
 
         Along each axis, a neighbour's projection is normal around the query's own,
         drawn in by its similarity; a bucket's chance is the product over the axes.
         """
-        middles = query @ self.axes[table] * self.similarity + self.shifts[table]
+        middles = query @ self.axes[table] * similarity + self.shifts[table]
+        spread = math.sqrt(max(1 - similarity**2, 1e-12) / len(query))
         codes, chances = np.zeros(1, np.int64), np.ones(1)
         edges = np.arange(1, _CELLS) - _OFFSET
         for middle in middles:
-            below = np.array([0.5 * math.erfc(-(e * self.cell - middle) / self.spread / math.sqrt(2)) for e in edges])
+            below = np.array([0.5 * math.erfc(-(e * self.cell - middle) / spread / math.sqrt(2)) for e in edges])
             chance = np.diff(below, prepend=0.0, append=1.0)
             likely = np.flatnonzero(chance > 1e-3)
             codes = (codes[:, None] * _CELLS + likely).ravel()
@@ -86,15 +85,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     longer vectors stay nearer. Buckets with more rows than a task should hold are cut
     up, and their queries visit every part. A query whose buckets hold fewer than ``k``
     others is compared with all rows instead.
+
+    How widely a query probes follows from its own similarity to a sample of distinct
+    vectors, so groups of copies don't narrow the search of the other queries.
     """
-    count, width, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(_length("vector"))).first()
+    count, distinct, width, longest = vectors.agg(
+        F.count("*"), F.approx_count_distinct(F.xxhash64("vector")), F.max(F.size("vector")), F.max(_length("vector"))
+    ).first()
     if not count:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = max(width, queries.agg(F.max(F.size("vector"))).first()[0] or 0)
-    sampled = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLED).toArrow()
+    sampled = vectors.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(SAMPLED).toArrow()
     sample = matrix(sampled["vector"].combine_chunks(), width)
+    typical, rank = _lifted(sample, longest), k * len(sample) / max(distinct, len(sample))
+    low = float(np.quantile(_similarities(_lifted(sample[:200], 0.0), typical, rank), LOW))
     projections = min(10, max(1, round(math.log(max(count / BUCKET_ROWS, 1), 4))))
-    hashed = ProbedHash(width + 1, projections, _similarity(_lifted(sample[:200], 0.0), _lifted(sample, longest), k * len(sample) / count))
+    hashed = ProbedHash(width + 1, projections)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,8 +111,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _lifted(matrix(batch["vector"], width), 0.0)
+            similar = np.minimum(_similarities(rows, typical, rank), low)
             for table in range(TABLES):
-                found = [hashed.probes(table, row) for row in rows]
+                found = [hashed.probes(table, row, near) for row, near in zip(rows, similar)]
                 out = batch.take(pa.array(np.repeat(np.arange(len(rows)), [len(f) for f in found])))
                 yield pa.record_batch({"tbl": np.full(len(out), table, np.int32), "bucket": np.concatenate([np.zeros(0, np.int64), *found]), "id": out["id"], "vector": out["vector"]})
 
@@ -143,13 +150,11 @@ def _lifted(rows: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([rows / full, rest])
 
 
-def _similarity(queries: np.ndarray, sample: np.ndarray, rank: float) -> float:
-    """Median cosine of a query to its neighbour of the given rank (1 at least); the queries are the first rows of the sample."""
-    cosines = queries @ sample.T
-    cosines[np.arange(len(cosines)), np.arange(len(cosines))] = -np.inf
-    at = min(max(1, math.ceil(rank)), max(1, len(sample) - 1))
-    value = float(np.median(np.sort(cosines, axis=1)[:, -at])) if len(sample) > 1 else 0.0
-    return min(max(value, 0.0), 0.99)
+def _similarities(queries: np.ndarray, sample: np.ndarray, rank: float) -> np.ndarray:
+    """Cosine of each query to its neighbour of the given rank in the sample, which may hold the query itself."""
+    at = min(math.ceil(rank) + 1, len(sample))
+    cosines = [np.partition(queries[i : i + 500] @ sample.T, -at, axis=1)[:, -at] for i in range(0, len(queries), 500)]
+    return np.clip(np.concatenate([np.zeros(0), *cosines]), 0.0, 0.99)
 
 
 def _best(rows: DataFrame, queries: DataFrame, unit: list[str], width: int, k: int) -> DataFrame:

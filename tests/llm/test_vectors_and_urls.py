@@ -74,6 +74,17 @@ def test_neighbours_among_vectors_of_varied_length(spark, monkeypatch):
     assert recall(spark, vectors, list(range(0, 6000, 100))).mean() >= 0.95
 
 
+@pytest.mark.parametrize("jitter", [0, 0.002])
+def test_neighbours_of_single_vectors_among_copies(spark, monkeypatch, jitter):
+    monkeypatch.setattr("hashlogit.llm.neighbours.BUCKET_ROWS", 100)  # several projections
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(size=(6000, 32))
+    vectors[2000:] = vectors[draw.integers(0, 20, 4000)] + jitter * draw.normal(size=(4000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = recall(spark, vectors, list(range(20, 2000, 33)))
+    assert found.mean() >= 0.95 and np.sort(found)[:6].mean() >= 0.7
+
+
 def test_few_and_no_vectors(spark):
     rows = usable_vectors(table(spark, [[1, 0], [0, 1], [-1, 0], [0.0, 0.0]]), "id", "vector")
     found = nearest_neighbours(rows, rows.where("id = 0")).orderBy("rank").collect()
