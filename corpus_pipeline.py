@@ -1,7 +1,8 @@
 """Corpus pipeline: from raw documents to encoded training text.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a table that is written before
-the next stage reads it. All but the last return the columns of ``documents``.
+the next stage reads it. All but the last return the columns of ``documents``. The first
+adds a key for each row, by which later stages tell rows with equal or null ids apart.
 """
 
 from __future__ import annotations
@@ -14,9 +15,18 @@ from hashlogit.llm.tables import staged
 from hashlogit.session import read_table
 
 
+ROW = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a written key for each row, if they have none."""
+    return docs if ROW in docs.columns else staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
+
+
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
-    return language.keep_identified(docs, language.train_text_model(docs))
+    # the rows are written as a table before any join, so the key needs no copy of its own
+    return language.keep_identified(docs.withColumn(ROW, F.monotonically_increasing_id()), language.train_text_model(docs))
 
 
 def civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,16 +35,20 @@ def civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near copies: that with the smallest id, a null id last."""
+    rows = keyed(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", ROW))
+    kept = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source comes near its share of the mix."""
-    repeats = mixing.mix_documents(docs).where("repeats > 0").select("doc_id", "repeats")
-    copies = docs.join(repeats, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "repeats")))
-    return copies.select(*docs.columns)
+    rows = keyed(docs)
+    repeats = mixing.mix_documents(rows, row_key=ROW).where("repeats > 0").select(ROW, "repeats")
+    copies = rows.join(repeats, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), "repeats")))
+    return copies.select(*docs.drop(ROW).columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,22 +42,25 @@ def source_targets(sources: DataFrame, share: float = SHARE, max_epochs: float =
     return sources.withColumn("target", F.least(cap, F.col("weight") * level) if row.open else cap)
 
 
-def mix_documents(docs: DataFrame, weights=None, share: float = SHARE, max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+def mix_documents(docs: DataFrame, weights=None, share: float = SHARE, max_epochs: float = MAX_EPOCHS, seed: int = SEED, row_key: str | None = None) -> DataFrame:
     """``(doc_id, source, size, source_size, target, repeats)`` for every document.
 
     A document is repeated ``floor(target / source_size)`` times; one more time if it
     stands early enough in its source's seeded order for the source to come within
-    half a document of its target. The order depends on ``seed`` and ``doc_id`` alone,
-    so reruns agree. Words of each source are summed in ranges of that order first, and
+    half a document of its target. The order depends on ``seed`` and ``doc_id`` alone
+    (on the text where the id is null), so reruns agree. Words of each source are summed in ranges of that order first, and
     only the range that holds the cut is sorted, so a large source never meets in one task.
 
     ``weights`` turns the column with a source's place (0, 1, ... in code point order,
     null last) into its weight; by default sources weigh 3, 1, 2, repeating. Null and empty texts
-    have size 0, and a source without words has target 0.
+    have size 0, and a source without words has target 0. ``row_key`` names a column that
+    tells rows with equal or null ids apart; it is returned first.
     """
+    ids = [row_key, "doc_id"] if row_key else ["doc_id"]
+    marked = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
     sized = staged(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-        .withColumn("place", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)))
+        docs.select(*ids, "source", marked.alias("place"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+        .withColumn("place", F.pmod("place", F.lit(1 << 40)))
         .withColumn("bin", F.floor(F.col("place") / ((1 << 40) // BINS))),
         "sizes",
     )
@@ -82,12 +85,12 @@ def mix_documents(docs: DataFrame, weights=None, share: float = SHARE, max_epoch
     ranges = staged(bins.select("source", F.col("bin").alias("range")).join(placed, same).drop("source"), "ranges")
     rows = sized.join(ranges, same & (F.col("bin") == F.col("range"))).drop("of", "range")
     cut = F.col("bin") == F.col("cut")
-    ordered = Window.partitionBy("source", "bin").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy("source", "bin").orderBy("place", *reversed(ids)).rowsBetween(Window.unboundedPreceding, -1)
     inside = rows.where(cut).withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(ordered), F.lit(0)))
     outside = rows.where(~cut | F.col("cut").isNull())
     once_more = F.when(cut, F.col("before") + F.col("size") / 2 <= F.col("part")).otherwise(F.col("bin") < F.col("cut"))
     return inside.unionByName(outside).select(
-        "doc_id", "source", "size", "source_size", "target",
+        *ids, "source", "size", "source_size", "target",
         (F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("int")).cast("int").alias("repeats"),
     )
 
