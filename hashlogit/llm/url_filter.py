@@ -21,7 +21,7 @@ RULES = {
 }
 GRAM_SIZES = (3, 4)
 BUCKETS = 4096
-#: The classifier learns from at most this many labelled URLs, the first by hash.
+#: The classifier learns from at most this many different labelled URLs, the first by hash.
 MAX_LABELLED = 4000
 STEPS, STEP_SIZE, MOMENTUM, L2 = 30, 4.0, 0.8, 1e-4
 
@@ -65,13 +65,13 @@ def block_probability(buckets: Column, weights: list[float], bias: float) -> Col
 def fit_url_classifier(labelled: DataFrame) -> tuple[list[float], float]:
     """Weights and bias learnt from ``labelled(host, path, verdict)``, a small table.
 
-    At most ``MAX_LABELLED`` rows are used, the first by a hash of host and path, so
-    runs agree. Full-batch gradient steps with momentum; each is one aggregate that
+    At most ``MAX_LABELLED`` different rows are used, the first by a hash of host and path,
+    so runs agree and a URL that repeats leaves room for others. Full-batch gradient steps with momentum; each is one aggregate that
     returns a sum for each bucket. Rows with a null column are ignored; an empty table
     gives zero weights, which allow every URL.
     """
     rows = (
-        labelled.dropna(subset=["host", "path", "verdict"])
+        labelled.select("host", "path", "verdict").dropna().distinct()
         .orderBy(F.xxhash64("host", "path"), "host", "path", "verdict").limit(MAX_LABELLED)
         .select(gram_buckets(F.col("host"), F.col("path")).alias("buckets"), (F.col("verdict") == BLOCK).cast("int").alias("y"))
         .persist()

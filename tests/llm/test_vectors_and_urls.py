@@ -115,3 +115,12 @@ def test_rules_and_classifier(spark):
         assert (row.host, row.path, row.rule) == (host, path, rule) and row.verdict == (verdict or row.verdict)
     assert found["http://q.net/casino/x"].verdict == "block" and found["http://q.net/garden/x"].verdict == "allow"
     assert url_filter.filter_urls(pages.where("false"), labelled.where("false")).count() == 0
+
+
+def test_repeated_urls_leave_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_LABELLED", 80)
+    urls = [(f"h{i}.net", f"/{'casino' if i % 2 else 'garden'}/{i}", "block" if i % 2 else "allow") for i in range(80)]
+    labelled = spark.createDataFrame(urls, "host string, path string, verdict string").crossJoin(spark.range(100))
+    pages = spark.createDataFrame([("http://q.net/casino/x",), ("http://q.net/garden/x",)], "url string")
+    found = {r.path: r.verdict for r in url_filter.filter_urls(pages, labelled).collect()}
+    assert found == {"/casino/x": "block", "/garden/x": "allow"}
