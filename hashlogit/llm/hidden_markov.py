@@ -2,7 +2,8 @@
 
 States emit symbols. Each frequent word is a symbol of its own; the others share the
 symbol of their ending, and a word's share of its symbol follows its corpus count. So
-the table of states stays small while every word of the corpus has its own probability.
+every word of the corpus has its own probability, and the larger the corpus, the more
+words have states of their own.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from hashlogit.llm.tables import extended, staged
 from hashlogit.session import read_table
 
 STATES, ROUNDS = 8, 5
-#: Words with a symbol of their own, symbols for the endings of all others.
-OWN_SYMBOLS, ENDINGS = 2000, 256
-#: Words whose counts travel with the tasks. Counts of all others are joined.
+#: Words seen so often have a symbol of their own, and at least so many of the most frequent.
+OWN_COUNT, FEWEST_OWN = 500, 2000
+#: Symbols for the endings of all other words.
+ENDINGS = 256
+#: Words whose counts travel with the tasks, besides those with a symbol. Counts of all others are joined.
 FREQUENT = 100_000
 #: Added to every count, and to one word that the corpus lacks.
 ALPHA = 0.1
@@ -72,6 +75,7 @@ class Vocabulary:
 
     tokens: int
     distinct: int
+    own: int
     frequent: dict[bytes, int]
     counts: np.ndarray
     ending_mass: np.ndarray
@@ -79,17 +83,19 @@ class Vocabulary:
     @classmethod
     def of(cls, counted: DataFrame) -> Vocabulary:
         """From ``counted(word, n)``. The end mark always has a symbol; ties go to the smaller word."""
-        tokens, distinct = counted.agg(F.sum("n"), F.count("*")).first()
-        rows = counted.orderBy((F.col("word") != END).cast("int"), F.desc("n"), "word").limit(FREQUENT).collect()
+        often = F.count_if((F.col("n") >= OWN_COUNT) & (F.col("word") != END))
+        tokens, distinct, own = counted.agg(F.sum("n"), F.count("*"), often).first()
+        own = max(FEWEST_OWN, own + 1)
+        rows = counted.orderBy((F.col("word") != END).cast("int"), F.desc("n"), "word").limit(max(FREQUENT, own)).collect()
         words = [bytes(r.word) for r in rows] or [END]
         counts = np.array([r.n for r in rows] or [0], float)
         ending = F.crc32(F.expr("substring(word, -2, 2)")) % ENDINGS
         mass = np.full(ENDINGS, ALPHA)
         for at, total in counted.groupBy(ending).agg(F.sum(F.col("n") + F.lit(ALPHA))).collect():
             mass[at] += total
-        for word, n in zip(words[:OWN_SYMBOLS], counts[:OWN_SYMBOLS]):
+        for word, n in zip(words[:own], counts[:own]):
             mass[_ending(word)] -= n + ALPHA
-        return cls(tokens or 0, distinct, {w: i for i, w in enumerate(words)}, counts, np.maximum(mass, ALPHA))
+        return cls(tokens or 0, distinct, min(own, len(words)), {w: i for i, w in enumerate(words)}, counts, np.maximum(mass, ALPHA))
 
 
 def encode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -98,17 +104,16 @@ def encode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``known`` counts tokens seen in training, ``count_log`` sums the log10 of smoothed
     counts, ``share_log`` that of each word's share of its symbol, both without rare words' counts.
     """
-    place = vocabulary.frequent
-    own = min(OWN_SYMBOLS, len(place))
+    place, own = vocabulary.frequent, vocabulary.own
     logs = np.log10(vocabulary.counts + ALPHA)
     mass_logs = np.log10(vocabulary.ending_mass)
     symbol = np.arange(len(place))
-    symbol[own:] = [OWN_SYMBOLS + _ending(w) for w in list(place)[own:]]
-    share = np.where(symbol < OWN_SYMBOLS, 0, logs - mass_logs[np.maximum(symbol - OWN_SYMBOLS, 0)])
+    symbol[own:] = [own + _ending(w) for w in list(place)[own:]]
+    share = np.where(symbol < own, 0, logs - mass_logs[np.maximum(symbol - own, 0)])
     seen = vocabulary.counts > 0
     kept = docs.drop("text")
     names = kept.columns
-    made = {"symbols": pa.list_(pa.int16()), "known": pa.int64(), "count_log": pa.float64(), "share_log": pa.float64(), "rare": pa.list_(pa.binary())}
+    made = {"symbols": pa.list_(pa.int32()), "known": pa.int64(), "count_log": pa.float64(), "share_log": pa.float64(), "rare": pa.list_(pa.binary())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, len(b), TEXTS)):
@@ -120,13 +125,13 @@ def encode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 rare = [words[i] for i in strange.tolist()]
                 endings = np.array([_ending(w) for w in rare], int)
                 symbols = symbol[codes]
-                symbols[strange] = OWN_SYMBOLS + endings
+                symbols[strange] = own + endings
                 common = codes[codes >= 0]
-                out.append((symbols.astype(np.int16), int(seen[common].sum()), logs[common].sum(), share[common].sum() - mass_logs[endings].sum(), rare))
+                out.append((symbols.astype(np.int32), int(seen[common].sum()), logs[common].sum(), share[common].sum() - mass_logs[endings].sum(), rare))
             columns = [pa.array(c, kind) for c, kind in zip(zip(*out) if out else [[]] * 5, made.values())]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), *columns], [*names, *made])
 
-    schema = extended(kept, "symbols array<smallint>, known long, count_log double, share_log double, rare array<binary>")
+    schema = extended(kept, "symbols array<int>, known long, count_log double, share_log double, rare array<binary>")
     return docs.select(*names, "text").mapInArrow(run, schema)
 
 
@@ -139,10 +144,10 @@ class Model:
     emit: np.ndarray
 
     @classmethod
-    def initial(cls, seed: int = 11) -> Model:
+    def initial(cls, symbols: int, seed: int = 11) -> Model:
         """States that tend to stay and that differ by a seeded factor for each symbol."""
         random = np.random.default_rng(seed)
-        emit = random.uniform(0.5, 1.5, (OWN_SYMBOLS + ENDINGS, STATES))
+        emit = random.uniform(0.5, 1.5, (symbols, STATES))
         move = np.full((STATES, STATES), 0.1 / (STATES - 1))
         np.fill_diagonal(move, 0.9)
         return cls(np.full(STATES, 1 / STATES), move, emit / emit.sum(0))
@@ -186,7 +191,7 @@ class Model:
         pieces = sorted(pieces, key=len, reverse=True)
         sizes = np.array([len(p) for p in pieces])
         width = len(pieces)
-        padded = np.zeros((sizes[0], width), np.int16)
+        padded = np.zeros((sizes[0], width), np.int32)
         live = np.arange(sizes[0])[:, None] < sizes
         padded.T[live.T] = np.concatenate(pieces)
         symbols = padded[live].astype(np.int64)
@@ -216,9 +221,9 @@ class Model:
         return np.concatenate([forward[:width].sum(0, dtype=float), (moves * self.move).ravel(), emissions.ravel()])
 
 
-def train(encoded: DataFrame, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over all ``encoded(symbols)``: tasks add up expected counts, Spark sums them by position."""
-    model = Model.initial()
+def train(encoded: DataFrame, symbols: int, rounds: int = ROUNDS) -> Model:
+    """Baum-Welch over all ``encoded(symbols)``, numbers below ``symbols``: tasks add up expected counts, Spark sums them by position."""
+    model = Model.initial(symbols)
     for _ in range(rounds):
 
         def run(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
@@ -255,7 +260,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counted = staged(count_tokens(docs.where("not held_out")), "counts")
     vocabulary = Vocabulary.of(counted)
     encoded = staged(encode_tokens(docs.withColumn("row", F.monotonically_increasing_id()), vocabulary), "symbols")
-    model = train(encoded.where("not held_out"))
+    model = train(encoded.where("not held_out"), vocabulary.own + ENDINGS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -160,6 +160,14 @@ def test_base_score_and_known_tokens(docs, rows):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_every_frequent_word_has_its_own_symbol(spark):
+    names = [f"w{i}" for i in range(3000)]
+    counted = spark.createDataFrame([(w.encode(), 600) for w in names] + [(b"\n", 1), (b"once", 1)], "word binary, n long")
+    text = spark.createDataFrame([(" ".join(names),)], "text string")
+    row = hidden_markov.encode_tokens(text, hidden_markov.Vocabulary.of(counted)).first()
+    assert len(set(row.symbols)) == 3001 and row.share_log == 0
+
+
 def test_forward_recursion_equals_sum_over_paths(monkeypatch):
     monkeypatch.setattr(hidden_markov, "STATES", 2)
     chance = np.random.default_rng(2)
