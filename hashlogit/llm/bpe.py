@@ -16,7 +16,7 @@ import tempfile
 import uuid
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -40,7 +40,8 @@ MIN_SHARE = 2e-6
 #: Characters and rows encoded together, and merged words that a worker remembers. They bound its memory.
 CHARS_AT_ONCE, ROWS_AT_ONCE, REMEMBERED = 1_000_000, 500, 500_000
 
-_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
+_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c != " "]
+_ASCII_SPACES = [c for c in _SPACES if c.isascii()]
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 #: How a byte-level tokenizer splits text before merging: contractions, letters, digits, other signs, white space.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,7 +53,8 @@ def words_of(text: str) -> list[str]:
     A byte-level tokenizer never joins text across such a place, so each piece (a
     word with the space before it) can be encoded on its own.
     """
-    if "\0" in text or any(c + " " in text or " " + c in text for c in _SPACES) or text[:1] == " " or text[-1:] == " ":
+    spaces = [c for c in (_ASCII_SPACES if text.isascii() else _SPACES) if c in text]
+    if "\0" in text or "  " in text or text[:1] == " " or text[-1:] == " " or any(c + " " in text or " " + c in text for c in spaces):
         return _CUT.split(text)
     return text.replace(" ", "\0 ").split("\0") if text else []
 
@@ -136,6 +138,18 @@ class Lexicon:
         return self.ids[self.ends[position] : self.ends[position + 1]]
 
 
+class _Merged(dict):
+    """Ids of words as bytes; a word that is missing is merged when it is looked up."""
+
+    def __init__(self, merge: Callable[[str], bytes]):
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.merge(word)
+        return ids
+
+
 class Codec:
     """Encodes and decodes texts in a worker, the same as the tokenizers library.
 
@@ -155,7 +169,7 @@ class Codec:
         ranks = {self.pieces[i]: i for w, i in vocabulary.items() if w not in self.added}
         self.merged = tiktoken.Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.lexicon = lexicon
-        self.remembered: dict[str, bytes] = {}
+        self.remembered = _Merged(self._merge)
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Token ids of each text, null as empty, without special tokens around it."""
@@ -166,25 +180,22 @@ class Codec:
                 docs.append(words_of(texts[at] or ""))
                 size += len(texts[at] or "")
                 at += 1
-            self._learn({*chain.from_iterable(docs)})
-            look = self.remembered.__getitem__
-            out += [np.frombuffer(b"".join(map(look, words)), np.int32) for words in docs]
+            if len(self.remembered) > REMEMBERED:
+                self.remembered.clear()
+            if self.lexicon:
+                self._look_up([w for w in {*chain.from_iterable(docs)} if w not in self.remembered])
+            out += [np.frombuffer(b"".join(map(self.remembered.__getitem__, words)), np.int32) for words in docs]
         return out
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.remembered) > REMEMBERED:
-            self.remembered.clear()
-        new = [w for w in words if w not in self.remembered]
-        if self.lexicon:
-            place = self.lexicon.find([w.encode() for w in new]).tolist()
-            self.remembered.update((w, self.lexicon.output(p).tobytes()) for w, p in zip(new, place) if p >= 0)
-            new = [w for w, p in zip(new, place) if p < 0]
-        for word in new:
-            if any(token in word for token in self.added):
-                ids = self.whole.encode(word, add_special_tokens=False).ids
-            else:
-                ids = self.merged.encode_ordinary(word)
-            self.remembered[word] = array("i", ids).tobytes()
+    def _look_up(self, words: list[str]) -> None:
+        places = self.lexicon.find([w.encode() for w in words]).tolist()
+        self.remembered.update((w, self.lexicon.output(p).tobytes()) for w, p in zip(words, places) if p >= 0)
+
+    def _merge(self, word: str) -> bytes:
+        for token in self.added:
+            if token in word:
+                return array("i", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        return array("i", self.merged.encode_ordinary(word)).tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids, special tokens included; broken UTF-8 becomes U+FFFD."""
