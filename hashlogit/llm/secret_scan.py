@@ -169,8 +169,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts by form, a digest of the spans found by form, and all spans."""
     docs = read_table(spark, root, "documents")
     found = scan_documents(docs, common_words(docs))
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
     by_form = F.filter("spans", lambda s: s["kind"] != "guess")
     return found.select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]),
+        "doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]),
         F.sha2(_listed(by_form), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
     )
