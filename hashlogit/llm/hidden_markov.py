@@ -2,8 +2,7 @@
 
 States emit symbols. Each frequent word is a symbol of its own; the others share the
 symbol of their ending, and a word's share of its symbol follows its corpus count. So
-every word of the corpus has its own probability, and the larger the corpus, the more
-words have states of their own.
+every word of the corpus has its own probability.
 """
 
 from __future__ import annotations
@@ -23,8 +22,8 @@ from hashlogit.llm.tables import extended, staged
 from hashlogit.session import read_table
 
 STATES, ROUNDS = 8, 5
-#: Words seen so often have a symbol of their own, and at least so many of the most frequent.
-OWN_COUNT, FEWEST_OWN = 500, 2000
+#: Words with this share of all tokens have a symbol of their own, so there are never more than 50,000.
+OWN_SHARE = 2e-5
 #: Symbols for the endings of all other words.
 ENDINGS = 256
 #: Words whose counts travel with the tasks, besides those with a symbol. Counts of all others are joined.
@@ -33,8 +32,10 @@ FREQUENT = 100_000
 ALPHA = 0.1
 #: The mark that ends each text. It holds white space, so no word equals it.
 END = b"\n"
-#: Training cuts longer texts into pieces of this length; scoring doesn't. Tokens handled together.
+#: Training takes longer texts in pieces of this length, which pass on what they know. Tokens handled together.
 PIECE, TOGETHER = 1024, 150_000
+#: Steps after which products of probabilities are scaled back to 1.
+RESCALED = 16
 #: Distinct words that a task counts before it passes them on, and texts it encodes at once.
 COUNTED, TEXTS = 250_000, 500
 
@@ -83,9 +84,8 @@ class Vocabulary:
     @classmethod
     def of(cls, counted: DataFrame) -> Vocabulary:
         """From ``counted(word, n)``. The end mark always has a symbol; ties go to the smaller word."""
-        often = F.count_if((F.col("n") >= OWN_COUNT) & (F.col("word") != END))
-        tokens, distinct, own = counted.agg(F.sum("n"), F.count("*"), often).first()
-        own = max(FEWEST_OWN, own + 1)
+        tokens, distinct = counted.agg(F.sum("n"), F.count("*")).first()
+        own = 1 + counted.where((F.col("n") >= OWN_SHARE * (tokens or 0)) & (F.col("word") != END)).count()
         rows = counted.orderBy((F.col("word") != END).cast("int"), F.desc("n"), "word").limit(max(FREQUENT, own)).collect()
         words = [bytes(r.word) for r in rows] or [END]
         counts = np.array([r.n for r in rows] or [0], float)
@@ -154,10 +154,9 @@ class Model:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> Model:
-        """Rates of the expected counts, each smoothed by a small constant."""
-        start, move, emit = np.split(counts + 0.01, [STATES, STATES + STATES**2])
-        move, emit = move.reshape(STATES, STATES), emit.reshape(-1, STATES)
-        return cls(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
+        """Rates of the expected counts: a row of starts, a row of moves from each state, then a row for each symbol."""
+        start, move, emit = np.split(counts + 0.01, [1, 1 + STATES])
+        return cls(start[0] / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
     def log_probabilities(self, sequences: list[np.ndarray]) -> np.ndarray:
         """log10 probability of each whole sequence, by the scaled forward recursion.
@@ -180,33 +179,80 @@ class Model:
         out[order] = total
         return out
 
-    def expected_counts(self, pieces: list[np.ndarray]) -> np.ndarray:
-        """Expected starts, moves and emissions over the pieces, by the forward-backward recursion.
+    def messages(self, chains: list[list[np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each piece of each chain: the states expected before its first symbol, and how well each last state explains the rest.
 
-        All pieces advance together, the longest first. Rows of the same step lie together,
-        without padding. The recursion runs in single precision, as every step is
-        rescaled; counts are added up in double.
+        A piece is first run from every state it may begin in, all pieces together. These
+        results then connect the pieces of a chain from both sides, so nothing is lost between them.
+        """
+        pieces = [piece for chain in chains for piece in chain]
+        order = np.argsort([-len(p) for p in pieces], kind="stable")
+        sizes = np.array([len(pieces[i]) for i in order])
+        live = np.arange(sizes[0])[:, None] < sizes
+        symbols = np.zeros(live.shape, np.int32)
+        symbols.T[live.T] = np.concatenate([pieces[i] for i in order])
+        running = live.sum(1).tolist()
+        through = np.eye(STATES) * self.emit[symbols[0]][:, None, :]
+        for step in range(1, len(symbols)):
+            n = running[step]
+            moved = (through[:n].reshape(-1, STATES) @ self.move).reshape(n, STATES, STATES)
+            np.multiply(moved, self.emit.take(symbols[step, :n], 0)[:, None, :], out=through[:n])
+            if step % RESCALED == 0:
+                through[:n] /= through[:n].max((1, 2), keepdims=True)
+        placed = np.empty_like(through)
+        placed[order] = through
+        at = 0
+        for chain in chains:
+            passes, at = placed[at : at + len(chain)], at + len(chain)
+            before, after = [self.start], [np.ones(STATES)]
+            for passed in passes[:-1]:
+                ahead = before[-1] @ passed @ self.move
+                before.append(ahead / ahead.sum())
+            for passed in passes[:0:-1]:
+                back = self.move @ (passed @ after[-1])
+                after.append(back / back.sum())
+            yield from zip(before, after[::-1])
+
+    def expected_counts(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Expected starts, moves and emissions over the texts, by the forward-backward recursion.
+
+        Long texts are taken in pieces. All pieces advance together, the longest first. Rows of the
+        same step lie together, without padding. The recursion runs in single precision, as every
+        step is rescaled; counts are added up in double.
         """
         start, move, emit = (p.astype(np.float32) for p in (self.start, self.move, self.emit))
-        pieces = sorted(pieces, key=len, reverse=True)
-        sizes = np.array([len(p) for p in pieces])
+        chains = [[text[at : at + PIECE] for at in range(0, len(text), PIECE)] for text in texts]
+        pieces = [piece for chain in chains for piece in chain]
+        first = np.cumsum([0, *map(len, chains)])[:-1]
+        entry, later = np.tile(start, (len(pieces), 1)), np.ones((len(pieces), STATES), np.float32)
+        long = [i for i, chain in enumerate(chains) if len(chain) > 1]
+        if long:
+            cut = [at for i in long for at in range(first[i], first[i] + len(chains[i]))]
+            entry[cut], later[cut] = map(np.array, zip(*self.messages([chains[i] for i in long])))
+        order = np.argsort([-len(p) for p in pieces], kind="stable")
+        place = np.argsort(order)
+        sizes = np.array([len(pieces[i]) for i in order])
         width = len(pieces)
         padded = np.zeros((sizes[0], width), np.int32)
         live = np.arange(sizes[0])[:, None] < sizes
-        padded.T[live.T] = np.concatenate(pieces)
+        padded.T[live.T] = np.concatenate([pieces[i] for i in order])
         symbols = padded[live].astype(np.int64)
-        ends = np.cumsum(live.sum(1)).tolist()
-        steps = [slice(*step) for step in zip([0, *ends], ends)]
+        ends = np.cumsum(live.sum(1))
+        begins = np.concatenate([[0], ends[:-1]])
+        last = begins[sizes - 1] + np.arange(width)
+        steps = [slice(*step) for step in zip(begins.tolist(), ends.tolist())]
         emitted = emit.take(symbols, 0)
         forward, inverse = np.empty_like(emitted), np.empty((len(symbols), 1), np.float32)
-        ahead, ones = np.broadcast_to(start, (width, STATES)), np.ones((STATES, 1), np.float32)
+        ahead, ones = entry[order], np.ones((STATES, 1), np.float32)
         for step in steps:
             alpha = np.multiply(ahead[: step.stop - step.start], emitted[step], out=forward[step])
             alpha *= np.divide(1, alpha @ ones, out=inverse[step])
             ahead = alpha @ move
         emitted *= inverse
         # going back, ``emitted`` becomes the emission and all that follows it, and ``forward`` the posterior
-        after, moves, back = np.ones((width, STATES), np.float32), np.zeros((STATES, STATES)), np.ascontiguousarray(move.T)
+        closing = forward[last]
+        after = later[order] / (closing * later[order]).sum(1, keepdims=True)
+        moves, back = np.zeros((STATES, STATES)), np.ascontiguousarray(move.T)
         for at in range(len(steps) - 1, -1, -1):
             step = steps[at]
             n = step.stop - step.start
@@ -217,33 +263,37 @@ class Model:
                 moves += forward[before : before + n].T @ following
             forward[step] *= after[:n]
             np.matmul(following, back, out=after[:n])
+        begun = np.zeros(width, bool)
+        begun[first] = True
+        joined = np.flatnonzero(~begun)  # pieces that go on from the one before
+        moves += closing[place[joined - 1]].T @ emitted[place[joined]]
         emissions = np.stack([np.bincount(symbols, forward[:, k], len(self.emit)) for k in range(STATES)], axis=1)
-        return np.concatenate([forward[:width].sum(0, dtype=float), (moves * self.move).ravel(), emissions.ravel()])
+        return np.concatenate([forward[place[first]].sum(0, dtype=float)[None], moves * self.move, emissions])
 
 
 def train(encoded: DataFrame, symbols: int, rounds: int = ROUNDS) -> Model:
     """Baum-Welch over all ``encoded(symbols)``, numbers below ``symbols``: tasks add up expected counts, Spark sums them by position."""
-    model = Model.initial(symbols)
+    model, states = Model.initial(symbols), [f"s{k}" for k in range(STATES)]
     for _ in range(rounds):
 
         def run(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            counts, held, size = np.zeros(STATES + STATES**2 + model.emit.size), [], 0
+            counts, held, size = np.zeros((1 + STATES + len(model.emit), STATES)), [], 0
             for batch in batches:
                 for symbols in batch["symbols"]:
-                    symbols = symbols.values.to_numpy()
-                    for at in range(0, len(symbols), PIECE):
-                        held.append(symbols[at : at + PIECE])
-                        size += len(held[-1])
+                    held.append(symbols.values.to_numpy())
+                    size += len(held[-1])
                     if size > TOGETHER:
                         counts += model.expected_counts(held)
                         held, size = [], 0
             if held:
                 counts += model.expected_counts(held)
-            yield pa.record_batch({"at": np.flatnonzero(counts), "n": counts[counts != 0]})
+            at = np.flatnonzero(counts.any(1))
+            yield pa.record_batch({"at": at} | dict(zip(states, counts[at].T.copy())))
 
-        summed = encoded.select("symbols").mapInArrow(run, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(STATES + STATES**2 + model.emit.size)
-        counts[summed["at"].to_numpy()] = summed["n"].to_numpy()
+        added = encoded.select("symbols").mapInArrow(run, "at long, " + ", ".join(f"{s} double" for s in states))
+        summed = added.groupBy("at").agg(*(F.sum(s).alias(s) for s in states)).toArrow()
+        counts = np.zeros((1 + STATES + symbols, STATES))
+        counts[summed["at"].to_numpy()] = np.column_stack([summed[s].to_numpy() for s in states])
         model = Model.from_counts(counts)
     return model
 

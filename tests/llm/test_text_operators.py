@@ -160,12 +160,44 @@ def test_base_score_and_known_tokens(docs, rows):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
-def test_every_frequent_word_has_its_own_symbol(spark):
+def test_words_with_a_share_of_the_tokens_have_their_own_symbols(spark):
     names = [f"w{i}" for i in range(3000)]
     counted = spark.createDataFrame([(w.encode(), 600) for w in names] + [(b"\n", 1), (b"once", 1)], "word binary, n long")
-    text = spark.createDataFrame([(" ".join(names),)], "text string")
-    row = hidden_markov.encode_tokens(text, hidden_markov.Vocabulary.of(counted)).first()
-    assert len(set(row.symbols)) == 3001 and row.share_log == 0
+    text = spark.createDataFrame([(" ".join(names),), ("once",)], "text string")
+    vocabulary = hidden_markov.Vocabulary.of(counted)
+    rows = hidden_markov.encode_tokens(text, vocabulary).collect()
+    assert vocabulary.own == 3001 and len(set(rows[0].symbols)) == 3001 and rows[0].share_log == 0
+    assert rows[1].symbols[0] >= vocabulary.own
+
+
+def test_expected_counts_equal_sums_over_paths(monkeypatch):
+    monkeypatch.setattr(hidden_markov, "STATES", 2)
+    monkeypatch.setattr(hidden_markov, "PIECE", 3)
+    chance = np.random.default_rng(4)
+    norm = lambda x, axis: x / x.sum(axis, keepdims=True)
+    model = hidden_markov.Model(norm(chance.random(2), 0), norm(chance.random((2, 2)), 1), norm(chance.random((4, 2)), 0))
+    texts = [chance.integers(0, 4, n) for n in (8, 1, 3, 10, 4)]  # three of them are longer than a piece
+    expected = np.zeros((1 + 2 + 4, 2))
+    for text in texts:
+        counts, total = np.zeros_like(expected), 0.0
+        for path in itertools.product(range(2), repeat=len(text)):
+            p = model.start[path[0]] * np.prod(model.emit[text, path]) * np.prod([model.move[a, b] for a, b in itertools.pairwise(path)])
+            total += p
+            counts[0, path[0]] += p
+            for a, b in itertools.pairwise(path):
+                counts[1 + a, b] += p
+            for symbol, state in zip(text, path):
+                counts[3 + symbol, state] += p
+        expected += counts / total
+    assert model.expected_counts(texts) == pytest.approx(expected, rel=1e-4)
+
+
+def test_training_raises_the_likelihood(docs):
+    vocabulary = hidden_markov.Vocabulary.of(hidden_markov.count_tokens(docs))
+    encoded = hidden_markov.encode_tokens(docs.select("text"), vocabulary)
+    texts = [np.array(r.symbols) for r in encoded.collect()]
+    likelihoods = [hidden_markov.train(encoded, vocabulary.own + hidden_markov.ENDINGS, n).log_probabilities(texts).sum() for n in (1, 3)]
+    assert likelihoods[0] < likelihoods[1]
 
 
 def test_forward_recursion_equals_sum_over_paths(monkeypatch):
