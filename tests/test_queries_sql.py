@@ -5,10 +5,10 @@ import os
 import pytest
 
 from oracle import compare
-from hashlogit.plans import clicklog, clicklog_sql, scoring, scoring_sql, snapshot, snapshot_sql
+from hashlogit.plans import clicklog, clicklog_sql, drift, history, scoring, scoring_sql, snapshot, snapshot_sql
 
 CASES = []
-for mod, sqlmod in ((clicklog, clicklog_sql), (snapshot, snapshot_sql), (scoring, scoring_sql)):
+for mod, sqlmod in ((clicklog, clicklog_sql), (snapshot, snapshot_sql), (scoring, scoring_sql), (history, history), (drift, drift)):
     for name in sorted(dir(sqlmod)):
         if name.endswith("_SQL") and not name.startswith("_"):
             CASES.append((mod, name[:-4].lower(), getattr(sqlmod, name)))
@@ -18,7 +18,7 @@ for mod, sqlmod in ((clicklog, clicklog_sql), (snapshot, snapshot_sql), (scoring
 # any of them may be kept, so on tables with such ties they are checked by
 # property below instead of by exact equality.
 TIE_DEPENDENT = {"dedupe_impressions", "score_impressions", "site_outcome_counts",
-                 "late_arrival_report", "approx_top_sites"}
+                 "late_arrival_report", "approx_top_sites", "click_history_features"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
