@@ -18,6 +18,7 @@ from hashlogit.operators.metrics import classification_summary, roc_auc
 from hashlogit.plans.snapshot import CLICKLOG_MODEL, IMPRESSIONS_MODEL, SPEC, clicklog_vector
 from hashlogit.session import output_dir, read_table
 from hashlogit.sources.logs import first_outcomes, parse_label_pairs, write_predictions, write_table
+from hashlogit.sources.snapshots import publish_weights, published_weights
 from hashlogit.spec import IMPRESSIONS_SPEC
 
 IMPRESSION_COLUMNS = (
@@ -249,18 +250,6 @@ def merge_weights(target: DataFrame, source: DataFrame, model: str) -> DataFrame
     return kept.select("model", "feature_id", "weight").unionByName(src)
 
 
-def publish_weights(weights: DataFrame, table: str, version: int) -> None:
-    """Add ``weights`` to a weight table as its ``version``; earlier versions stay for readers that began with them."""
-    weights.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(table)
-
-
-def published_weights(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
-    """The newest version of a weight table, and its number."""
-    versions = spark.read.parquet(table)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version"), newest
-
-
 def merge_into_published(spark: SparkSession, table: str, source: DataFrame, model: str) -> DataFrame:
     """Upsert ``source`` into the weight table at ``table`` and return its new content.
 

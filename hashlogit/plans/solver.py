@@ -111,7 +111,10 @@ class TraceRow:
 
 @dataclass
 class ModelState:
-    """State of one model in a lockstep fit."""
+    """State of one model in a lockstep fit.
+
+    The penalty pulls the weights towards ``centre``, or towards zero without one.
+    """
 
     w: np.ndarray
     l2: float
@@ -132,13 +135,19 @@ class ModelState:
     pending_w: np.ndarray | None = None
     pending_step: float | None = None
     start_iteration: int = 0
+    centre: np.ndarray | None = None
 
     def __post_init__(self) -> None:
         self.start_iteration = self.iteration
         self.history = self.params.history_size
 
+    def pull(self, w: np.ndarray) -> np.ndarray:
+        """Gradient of the penalty at ``w``."""
+        return self.l2 * (w if self.centre is None else w - self.centre)
+
     def penalty(self, w: np.ndarray) -> float:
-        return 0.5 * self.l2 * float(np.dot(w, w)) if self.l2 else 0.0
+        away = w if self.centre is None else w - self.centre
+        return 0.5 * self.l2 * float(np.dot(away, away)) if self.l2 else 0.0
 
     # ------------------------------------------------------ step sizes
     def _all_steps(self) -> list[float]:
@@ -191,7 +200,7 @@ class ModelState:
         if self.phase == "init":
             self.seen = seen > 0
             self.loss = float(loss[0]) + self.penalty(self.w)
-            self.g = grad + self.l2 * self.w
+            self.g = grad + self.pull(self.w)
             if self.h_inv is None:
                 self.h_inv = inverse_diagonal(hess + self.l2)
             self.trace.append(TraceRow(self.iteration, self.loss, *map(int, counts), None))
@@ -224,7 +233,7 @@ class ModelState:
             self._finish("no_decrease")
 
     def _accept(self, w_new, data_loss, grad, hess, counts, step) -> None:
-        g_new = grad + self.l2 * w_new
+        g_new = grad + self.pull(w_new)
         if self.params.refresh_diagonal:
             self.h_inv = inverse_diagonal(hess + self.l2)
         loss_new = data_loss + self.penalty(w_new)

@@ -282,7 +282,7 @@ def count_active(examples: DataFrame) -> int:
 
 def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFrame | None = None,
         state_path: str | None = None, order_col: str = "row_id", cached: bool = False,
-        w0: DataFrame | None = None,
+        w0: DataFrame | None = None, centre: DataFrame | None = None,
         max_broadcast: int = MAX_BROADCAST_DOUBLES) -> FitResult | TableFitResult:
     """Fit one model; returns weights of the features seen in training.
 
@@ -296,6 +296,10 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
     active ids are broadcast: when the space is larger than ``max_broadcast``
     doubles their count is measured first, and past the budget the fit runs
     with table-valued vectors (:mod:`hashlogit.plans.table_solver`) instead.
+
+    With ``centre`` (``feature_id, weight``) the fit starts there and the penalty is on
+    the distance from it, so a small log changes a model only as far as its rows ask for. Such
+    a fit needs active ids within the broadcast budget.
     """
     spark = examples.sparkSession
     base = examples if cached else cache_examples(examples)
@@ -303,14 +307,17 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
         if state is None and w0 is None and params.warm_start == "sgd":
             w0 = sgd_warm_start(base, dimension, order_col, params.shards, params.sgd_rate)
         if dimension > max_broadcast and count_active(base) > max_broadcast:
+            if centre is not None:
+                raise ValueError(f"a fit around given weights takes at most {max_broadcast} active features")
             return fit_on_tables(base, params, state=state, w0=w0, state_path=state_path)
         compact = CompactExamples(base, cached=True)
         try:
             if state is not None:
                 model = resume_model(state, compact, params)
             else:
-                start = np.zeros(compact.size) if w0 is None else compact.vector(w0)
-                model = ModelState(w=start, l2=params.l2, params=params)
+                around = None if centre is None else compact.vector(centre)
+                start = compact.vector(w0) if w0 is not None else np.zeros(compact.size) if around is None else around.copy()
+                model = ModelState(w=start, l2=params.l2, params=params, centre=around)
             callback = state_writer(spark, state_path, compact.ids) if state_path else None
             try:
                 fit_lockstep(compact.frame, [model], on_iteration=callback)
