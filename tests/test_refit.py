@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dense import newton_around
 from hashlogit.plans.models import log_examples
 from hashlogit.sources import snapshots
 from hashlogit.spec import LogSpec
@@ -17,20 +18,6 @@ from hashlogit.streaming.common import run_available
 SPEC = LogSpec(cat_cols=2, num_cols=1, buckets=6)
 
 
-def newton_around(rows, centre: np.ndarray) -> np.ndarray:
-    """Minimiser of the rows' log loss plus half the squared distance from ``centre``."""
-    x, y = np.zeros((len(rows), SPEC.dimension)), np.array([r.y for r in rows], float)
-    for i, r in enumerate(rows):
-        x[i, r.indices] = r.values
-    w = centre.copy()
-    for _ in range(50):
-        p = 1 / (1 + np.exp(y * (x @ w)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), w - centre - x.T @ (y * p))
-        w -= step
-    assert abs(step).max() < 1e-12
-    return w
-
-
 def test_waves_equal_dense_fits_across_a_stop(spark, scratch, monkeypatch):
     pick = random.Random(9)
     line = lambda: f"{pick.randrange(2)},{pick.choice('abc')},{pick.choice(['x', 'y', ''])},{pick.choice(['1', '2.5', '', 'oops'])}"
