@@ -11,6 +11,8 @@ from hashlogit.plans.scoring import dedupe
 
 #: Days after which a redelivered event is no longer looked for.
 REDELIVERY_DAYS = 30
+#: Takes all files that are there into one micro-batch.
+ALL_FILES = 2**31 - 1
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import _parse_datatype_string
 
+from hashlogit.plans.scoring import utc_hour
 from hashlogit.streaming.common import file_stream, first_copies, write_batch
 from hashlogit.streaming.scoring import IMPRESSIONS_SCHEMA
 
@@ -32,7 +33,7 @@ def start_hourly_counts(spark: SparkSession, source: str, out: str, checkpoint:
     late = (F.unix_micros("arrival_ts") - F.unix_micros("ts")) > F.lit(3600 * 10**6)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = first_copies(batch, f"{out}/seen", batch_id).groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+        counts = first_copies(batch, f"{out}/seen", batch_id).groupBy(utc_hour(F.col("ts")).alias("hour")).agg(
             F.count(F.lit(1)).alias("impressions"),
             F.count(F.col("label")).alias("labelled"),
             F.count_if(F.col("label") == 1).alias("clicks"),

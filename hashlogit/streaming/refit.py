@@ -19,13 +19,11 @@ from hashlogit.plans.models import PREDICT_PARAMS, log_examples
 from hashlogit.plans.training import fit
 from hashlogit.sources.snapshots import publish_weights, published_weights
 from hashlogit.spec import LogSpec, TrainParams
-from hashlogit.streaming.common import file_stream
+from hashlogit.streaming.common import ALL_FILES, file_stream
 from hashlogit.streaming.encode import LINES_SCHEMA
 
 #: Margins are wanted exactly even for columns with large numbers, so each refit stops very near to its optimum.
 REFIT_PARAMS = replace(PREDICT_PARAMS, gap_tol=1e-13)
-#: A wave must not be split, so one micro-batch takes all files that are there.
-ALL_FILES = 2**31 - 1
 
 
 def refit(lines: DataFrame, weights: DataFrame, spec: LogSpec, params: TrainParams = REFIT_PARAMS) -> DataFrame:
@@ -64,6 +62,7 @@ def start_refits(spark: SparkSession, source: str, table: str, checkpoint: str,
         finally:
             batch.unpersist()
 
+    # a wave must not be split between micro-batches
     lines = file_stream(spark, source, StructType.fromDDL(LINES_SCHEMA), ALL_FILES)
     return lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()
 
