@@ -3,8 +3,9 @@
 These operators work for a feature space of any size: the weight vector is a
 table joined on ``feature_id``. When the vector is bounded by a known
 dimension it is broadcast (the planner's own size check also applies);
-otherwise Spark shuffles both sides, and adaptive execution splits the hot
-keys such as the bias that sits on every row.
+otherwise Spark shuffles both sides by ``feature_id``. Features on very many rows,
+such as the bias on all of them, stay out of that shuffle: there are few, so
+their weights are broadcast.
 
 Per-row margins are summed with a partial aggregate, so each row's entries
 collapse map-side before the shuffle on ``row_id``.
@@ -22,6 +23,9 @@ from hashlogit.operators.vectors import inverse_or_one
 # 64 MB of (id, value) pairs, well inside an executor.
 MAX_BROADCAST_FEATURES = 1 << 22
 
+# A feature with this share of all entries counts as frequent, so there are at most 10,000.
+FREQUENT_SHARE = 1e-4
+
 
 def weights_side(w: DataFrame, dimension: int | None, col: str = "value") -> DataFrame:
     """Weights as ``feature_id, w`` of the ids below ``dimension``; broadcast when it is small enough."""
@@ -32,10 +36,35 @@ def weights_side(w: DataFrame, dimension: int | None, col: str = "value") -> Dat
     return F.broadcast(side) if dimension <= MAX_BROADCAST_FEATURES else side
 
 
+def frequent_features(features: DataFrame) -> DataFrame:
+    """``feature_id`` of the features that hold at least ``FREQUENT_SHARE`` of all entries."""
+    counts = features.groupBy("feature_id").agg(F.count("*").alias("n"))
+    return counts.where(F.col("n") >= F.lit(FREQUENT_SHARE) * counts.select(F.sum("n")).scalar()).select("feature_id")
+
+
+def join_features(entries: DataFrame, side: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``entries`` left-joined with ``side``, one row for each ``feature_id``.
+
+    Entries of the ``frequent`` features meet theirs by broadcast where they are. Only the
+    others are shuffled, so no task receives all rows because of the bias.
+    """
+    few = F.broadcast(frequent)
+    often = entries.join(few, "feature_id", "left_semi").join(F.broadcast(side.join(few, "feature_id", "left_semi")), "feature_id", "left")
+    return often.unionByName(entries.join(few, "feature_id", "left_anti").join(side, "feature_id", "left"))
+
+
 def score_margins(features: DataFrame, w: DataFrame, dimension: int | None = None,
                   id_col: str = "row_id", keep: tuple[str, ...] = ()) -> DataFrame:
-    """``id, margin`` with ``margin = sum(value * w)``; ids without weight add 0."""
-    joined = features.join(weights_side(w, dimension), "feature_id", "left")
+    """``id, margin`` with ``margin = sum(value * w)``; ids without weight add 0.
+
+    Weights too many to broadcast are joined after a count of the features, so ``features`` is read
+    more than once; give it as a written or cached table then.
+    """
+    side = weights_side(w, dimension)
+    if dimension is not None and dimension <= MAX_BROADCAST_FEATURES:
+        joined = features.join(side, "feature_id", "left")
+    else:
+        joined = join_features(features, side, frequent_features(features))
     return joined.groupBy(id_col, *keep).agg(
         F.sum(F.col("value") * F.coalesce(F.col("w"), F.lit(0.0))).alias("margin")
     )

@@ -38,7 +38,7 @@ from hashlogit.spec import (
 
 SPEC = LogSpec()
 # The optimum is wanted, so the solver stops by its own tests; the limit only ends a run that cannot converge.
-FIT_PARAMS = TrainParams(l2=1.0, max_iter=100_000)
+FIT_PARAMS = TrainParams(l2=1.0, max_iter=100_000, to_optimum=True)
 # Predictions turn on the sign of a margin, so the fit behind them stops nearer to the optimum.
 PREDICT_PARAMS = replace(FIT_PARAMS, gap_tol=1e-12)
 CV_LAMBDAS = (0.1, 1.0, 10.0, 100.0)

@@ -4,9 +4,10 @@ This is the fast path for training and for evaluating a model whose feature
 space is bounded: the weight matrix (``K`` models by ``D`` features) is shipped
 once per pass as a broadcast variable, every task folds its share of the
 cached examples with NumPy over Arrow batches, and only per-partition partial
-sums leave the task. Spark then combines the partial sums per
-``(model, feature)`` with a partial-then-final aggregate, so the shuffle is
-bounded by ``partitions x active features`` regardless of the row count.
+sums leave the task. Each task takes several partitions of its executor, so a
+pass has a few tasks per core however many partitions the examples have. Spark
+then combines the partial sums per ``(model, feature)``, and the shuffle is
+bounded by ``cores x active features``.
 
 In one pass, each model ``k`` can evaluate:
 
@@ -40,11 +41,14 @@ PASS_SCHEMA = (
 CAND_FEATURE = -1
 CAND_COUNTS = -2
 
-# Largest number of per-partition partial rows gathered without a shuffle
-# (partitions x models x features). Beyond it the partial sums are combined
+# Largest number of partial rows gathered without a shuffle
+# (tasks x models x features). Beyond it the partial sums are combined
 # by a partial-then-final aggregate on the executors first.
 MAX_DIRECT_PARTIALS = 1 << 22
 
+# Tasks of a pass for each core of the cluster. More partitions share a task, which adds them up.
+TASKS_PER_CORE = 3
+
 
 def check_broadcast_size(k: int, d: int, budget: int = MAX_BROADCAST_DOUBLES) -> None:
     if k * d > budget:
@@ -123,19 +127,16 @@ def _make_pass(bc_w, bc_d, alphas, grad_at, want_hess, membership, has_group, ha
                         continue
                     z = z0 if zd is None or alpha == 0.0 else z0 + alpha * zd
                     loss[k, a] += float(np.dot(rwk, _log1pexp_neg(y * z)))
-                if entry_member is None:
-                    seen[k] += np.bincount(idx, minlength=dim)
-                else:
-                    seen[k] += np.bincount(idx[entry_member], minlength=dim)
+                np.add.at(seen[k], idx if entry_member is None else idx[entry_member], 1)
                 if want_grad[k]:
                     alpha = alphas[k, grad_at[k]]
                     z = z0 if zd is None or alpha == 0.0 else z0 + alpha * zd
                     t = y * z
                     coef = -y * _neg_residual(t) * rwk
-                    grad[k] += np.bincount(idx, weights=val * coef[parent], minlength=dim)
+                    np.add.at(grad[k], idx, val * coef[parent])
                     if hess is not None:
                         hw = y * y * _curvature(t) * rwk
-                        hess[k] += np.bincount(idx, weights=val * val * hw[parent], minlength=dim)
+                        np.add.at(hess[k], idx, val * val * hw[parent])
                     m = np.ones(n, dtype=bool) if member is None else member
                     counts[k, 0] += int(np.count_nonzero(m & (t < 0)))
                     counts[k, 1] += int(np.count_nonzero(m & (z == 0)))
@@ -207,6 +208,10 @@ class PassRequest:
     membership: np.ndarray | None = None  # (K, G) rows of group g feed model k
 
 
+def _most_tasks(examples: DataFrame) -> int:
+    return TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+
+
 def _partials(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataFrame:
     k, d = req.weights.shape
     check_broadcast_size(k, d)
@@ -224,7 +229,7 @@ def _partials(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataFr
         bc_w, bc_d, np.asarray(req.alphas, dtype=np.float64), np.asarray(req.grad_at, dtype=np.int64),
         req.want_hess, req.membership, has_group, has_weight,
     )
-    return examples.select(*cols).mapInArrow(fn, PASS_SCHEMA)
+    return examples.select(*cols).coalesce(_most_tasks(examples)).mapInArrow(fn, PASS_SCHEMA)
 
 
 def pass_frame(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataFrame:
@@ -255,20 +260,19 @@ class PassResult:
     counts: np.ndarray      # (K, 3) wrong, undecided, correct
 
 
-def run_pass(examples: DataFrame, req: PassRequest, partitions: int | None = None) -> PassResult:
+def run_pass(examples: DataFrame, req: PassRequest) -> PassResult:
     """Run one pass and gather its bounded result on the driver.
 
-    When ``partitions x K x (D + A + 1)`` partial rows are within
-    :data:`MAX_DIRECT_PARTIALS`, the per-partition partial sums are gathered
+    When ``tasks x K x (D + A + 1)`` partial rows are within
+    :data:`MAX_DIRECT_PARTIALS`, the partial sums of the tasks are gathered
     directly and added on the driver (one stage, no shuffle); otherwise Spark
     combines them first and the driver receives at most ``K x (D + A + 1)``
     rows.
     """
     k, d = req.weights.shape
     a = req.alphas.shape[1]
-    if partitions is None:
-        partitions = examples.rdd.getNumPartitions()
-    direct = partitions * k * (d + a + 1) <= MAX_DIRECT_PARTIALS
+    tasks = min(examples.rdd.getNumPartitions(), _most_tasks(examples))
+    direct = tasks * k * (d + a + 1) <= MAX_DIRECT_PARTIALS
     broadcasts: list = []
     try:
         frame = _partials(examples, req, broadcasts) if direct else pass_frame(examples, req, broadcasts)

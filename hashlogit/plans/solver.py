@@ -174,7 +174,7 @@ class ModelState:
         return self.w, self.d, [0.0] + batch, 1, refresh
 
     def _start_search(self) -> None:
-        if self.params.max_iter <= self.iteration - self.start_iteration:
+        if self.params.check_stop(self.iteration - self.start_iteration):
             self._finish("max_iter")
             return
         d = two_loop_direction(self.g, self.pairs, self.h_inv, self.params.update)

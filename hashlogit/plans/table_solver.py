@@ -14,8 +14,8 @@ join the state on ``feature_id`` and are summed per row into the margins at the
 current point and along the direction; after a step is accepted, entries join
 the row residuals on ``row_id`` and are summed per feature into the gradient
 and Hessian diagonal. Per-row and per-feature sums are partial aggregates, so
-the bias id on every row is combined map-side, and adaptive execution splits
-hot join keys. Each accepted state is written to the checkpoint folder (or to
+the bias id on every row is combined map-side. The few features on very many
+rows are found once and never shuffled for the join. Each accepted state is written to the checkpoint folder (or to
 ``state_path``) and read back, which cuts the lineage every iteration.
 """
 
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashlogit.functions import hessian_weight, logistic_loss_term, negative_residual
+from hashlogit.operators.objective import frequent_features, join_features
 from hashlogit.operators.vectors import inverse_or_one
 from hashlogit.plans.direction import search_direction
 from hashlogit.plans.solver import ARMIJO_C1
@@ -73,10 +74,10 @@ def step_sizes(params: TrainParams) -> list[float]:
     return out
 
 
-def _margins(entries: DataFrame, state: DataFrame, with_direction: bool) -> DataFrame:
+def _margins(entries: DataFrame, frequent: DataFrame, state: DataFrame, with_direction: bool) -> DataFrame:
     """Per row: ``row_id, y, rw, mw`` (and ``md`` along the direction)."""
     cols = ["feature_id", "weight"] + (["direction"] if with_direction else [])
-    joined = entries.join(state.select(*cols), "feature_id", "left")
+    joined = join_features(entries, state.select(*cols), frequent)
     aggs = [F.sum(F.col("value") * F.coalesce(F.col("weight"), F.lit(0.0))).alias("mw")]
     if with_direction:
         aggs.append(F.sum(F.col("value") * F.coalesce(F.col("direction"), F.lit(0.0))).alias("md"))
@@ -151,13 +152,15 @@ def fit_on_tables(examples: DataFrame, params: TrainParams, state: DataFrame | N
     store = _Store(spark, state_path)
     l2 = float(params.l2)
     entries = feature_entries(examples).persist(StorageLevel.MEMORY_AND_DISK)
+    frequent = frequent_features(entries).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _run(spark, store, entries, params, l2, params.history_size, state, w0)
+        return _run(spark, store, entries, frequent, params, l2, params.history_size, state, w0)
     finally:
+        frequent.unpersist()
         entries.unpersist()
 
 
-def _initial_state(entries: DataFrame, l2: float, state: DataFrame | None,
+def _initial_state(entries: DataFrame, frequent: DataFrame, l2: float, state: DataFrame | None,
                    w0: DataFrame | None) -> tuple[DataFrame, DataFrame, int]:
     """State at the start (``feature_id, weight, grad, h_inv, s, u``), row margins, iteration."""
     active = entries.select("feature_id").distinct()
@@ -185,7 +188,7 @@ def _initial_state(entries: DataFrame, l2: float, state: DataFrame | None,
         F.coalesce(F.col("s"), F.array().cast("array<double>")).alias("s"),
         F.coalesce(F.col("u"), F.array().cast("array<double>")).alias("u"),
     )
-    rows = _margins(entries, start, with_direction=False)
+    rows = _margins(entries, frequent, start, with_direction=False)
     derivs = _derivatives(entries, rows, F.col("mw"))
     # A saved diagonal is kept; otherwise it starts from the Hessian diagonal.
     h_inv = F.coalesce(F.col("h_inv"), inverse_or_one(F.col("hdata") + F.lit(l2)))
@@ -197,9 +200,9 @@ def _initial_state(entries: DataFrame, l2: float, state: DataFrame | None,
     return full, rows, iteration
 
 
-def _run(spark, store: _Store, entries: DataFrame, params: TrainParams, l2: float, history: int,
-         state: DataFrame | None, w0: DataFrame | None) -> TableFitResult:
-    full, rows0, iteration = _initial_state(entries, l2, state, w0)
+def _run(spark, store: _Store, entries: DataFrame, frequent: DataFrame, params: TrainParams, l2: float,
+         history: int, state: DataFrame | None, w0: DataFrame | None) -> TableFitResult:
+    full, rows0, iteration = _initial_state(entries, frequent, l2, state, w0)
     st = store.save(full, iteration)
     sums = st.agg(
         F.coalesce(F.sum(F.col("weight") * F.col("weight")), F.lit(0.0)).alias("ww"),
@@ -213,7 +216,7 @@ def _run(spark, store: _Store, entries: DataFrame, params: TrainParams, l2: floa
     per = params.steps_per_pass * (2 if params.line_search == "first_decrease" else 1)
     reset = False
     while True:
-        if params.max_iter <= iteration - start_iteration:
+        if params.check_stop(iteration - start_iteration):
             reason = "max_iter"
             break
         dframe = search_direction(st, params.update, keep=("weight", "grad", "h_inv", "s", "u"))
@@ -242,7 +245,7 @@ def _run(spark, store: _Store, entries: DataFrame, params: TrainParams, l2: floa
             dframe.unpersist()
             reason = "optimal"
             break
-        rows = _margins(entries, dframe, with_direction=True).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = _margins(entries, frequent, dframe, with_direction=True).persist(StorageLevel.MEMORY_AND_DISK)
         accepted = None
         for b in range(0, len(steps), per):
             batch = steps[b:b + per]
@@ -319,7 +322,8 @@ def held_out_loss(examples: DataFrame, weights: DataFrame) -> float:
     margins, as in a solver pass; a row without entries has margin 0 and adds
     ``rw * ln 2``. Features missing from ``weights`` count as weight 0.
     """
-    rows = _margins(feature_entries(examples), weights, with_direction=False)
+    entries = feature_entries(examples)
+    rows = _margins(entries, frequent_features(entries), weights, with_direction=False)
     data_loss = _row_totals(rows, [F.col("mw")])[0][0]
     rw = F.col("weight").cast("double") if "weight" in examples.columns else F.lit(1.0)
     empty = examples.where(F.coalesce(F.size("indices"), F.lit(0)) <= 0).agg(

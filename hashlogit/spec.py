@@ -90,11 +90,12 @@ class TrainParams:
     ``gap_tol`` stops once the estimated distance to the optimum, half the
     quasi-Newton decrement ``g.Hg``, or the bound ``|g|^2 / (2 l2)``, falls below
     ``gap_tol`` relative to the loss. The solver stores ``history_size + 1`` pairs, whatever the
-    number of features.
+    number of features. With ``to_optimum``, a fit that ``max_iter`` would stop fails instead.
     """
 
     l2: float = 1.0
     max_iter: int = 100
+    to_optimum: bool = False
     history_size: int = 19
     update: str = "standard"
     line_search: str = "armijo"
@@ -121,6 +122,14 @@ class TrainParams:
         if self.warm_start not in ("zero", "sgd"):
             raise ValueError("warm_start must be 'zero' or 'sgd'")
 
+    def check_stop(self, iterations: int) -> bool:
+        """Whether ``max_iter`` ends the fit after so many iterations."""
+        if iterations < self.max_iter:
+            return False
+        if self.to_optimum:
+            raise RuntimeError(f"the fit has not reached its optimum after {iterations} iterations")
+        return True
+
 
 # Settings of the published launcher run, for reproducing its iterates.
 LAUNCHER_PARAMS = TrainParams(

@@ -123,3 +123,38 @@ def test_merged_rows_weigh_k_times(spark):
     assert r2.loss[0, 0] == pytest.approx(0.626523, abs=1e-6)
     assert merged.count() == 1 and merged.first()["weight"] == 2.0
     assert F is not None
+
+
+def test_frequent_features_stay_out_of_the_shuffle(spark):
+    rows = 4000  # every row has the bias, half of them feature 1, and each has features of its own
+    entries = spark.range(rows).selectExpr("id AS row_id", "explode(array(0L, id % 2, 2 + 3 * id, 3 + 3 * id, 4 + 3 * id)) AS feature_id", "1.0D AS value")
+    weights = spark.range(2, 3 * rows, 2).selectExpr("id AS feature_id", "id / 10.0D AS value").union(spark.sql("SELECT 0L, 7.0D"))
+    known = {r.feature_id: r["value"] for r in weights.collect()}
+    assert {r.feature_id for r in O.frequent_features(entries).collect()} == {0, 1}
+    found = {r.row_id: r.margin for r in O.score_margins(entries, weights).collect()}
+    assert found == {i: pytest.approx(sum(known.get(f, 0.0) for f in (0, i % 2, 2 + 3 * i, 3 + 3 * i, 4 + 3 * i))) for i in range(rows)}
+    assert O.score_margins(entries.limit(0), weights).isEmpty()
+
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = O.join_features(entries.repartition(8, "row_id"), weights.withColumnRenamed("value", "w"), O.frequent_features(entries))
+        tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(tasks) == 5 * rows and max(tasks) < 0.15 * 5 * rows  # the bias alone has a fifth of the entries
+
+
+def test_partial_sums_grow_with_cores_not_partitions(spark):
+    from hashlogit.plans.passes import TASKS_PER_CORE, _partials
+
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    examples = spark.range(8 * tasks).repartition(4 * tasks).selectExpr("1.0D AS y", "array(0, 1) AS indices", "array(1.0D, 0.5D) AS values")
+    req = PassRequest(np.zeros((1, 2)), None, np.zeros((1, 1)), np.array([0]), False)
+    partial = _partials(examples, req, []).where("feature_id >= 0")
+    assert partial.count() <= 2 * tasks
+    seen = partial.groupBy("feature_id").agg(F.sum("seen")).orderBy("feature_id").collect()
+    assert [tuple(r) for r in seen] == [(0, 8 * tasks), (1, 8 * tasks)]

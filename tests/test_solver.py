@@ -233,3 +233,9 @@ def test_only_the_newest_state_is_kept_and_resumes(spark, scratch, max_broadcast
         assert resumed.trace.agg({"iteration": "min"}).first()[0] == 3
         w = {r["feature_id"]: r["weight"] for r in resumed.weights.collect()}
         np.testing.assert_allclose([w[i] for i in IDS], OPTIMUM, atol=2e-6)
+
+
+def test_a_fit_that_must_reach_its_optimum_fails_when_cut_short(spark):
+    for budget in ({}, {"max_broadcast": 1}):
+        with pytest.raises(RuntimeError, match="optimum"):
+            fit(examples(spark), SPEC.dimension, TrainParams(max_iter=1, to_optimum=True), **budget)
