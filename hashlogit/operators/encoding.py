@@ -166,6 +166,12 @@ def feature_entries(spec: LogSpec, cats: str = "cats", nums: str = "nums") -> Co
     return F.concat(*parts).cast(f"array<{_ENTRY}>")
 
 
+def feature_column(spec: LogSpec) -> Column:
+    """Position of the log column that a ``feature_id`` comes from: categoricals, then numerics; 0 for the bias."""
+    at = F.col("feature_id")
+    return F.when(at == 0, 0).when(at <= spec.num_cols, at + spec.cat_cols).otherwise(F.floor((at - 1 - spec.num_cols) / spec.buckets) + 1).cast("int")
+
+
 def hash_categoricals(records: DataFrame, spec: LogSpec) -> DataFrame:
     """One row per non-empty categorical field: ``line_id, column, value, feature_id``."""
     exploded = records.select("line_id", F.posexplode("cats").alias("pos", "value"))

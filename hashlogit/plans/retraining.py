@@ -93,12 +93,6 @@ def retrain_and_publish(spark: SparkSession, root: str, table: str | None = None
 # ------------------------------------------------------ contribution
 
 
-def feature_column(spec: LogSpec = SPEC) -> Column:
-    """Position of the log column that a ``feature_id`` comes from: categoricals, then numerics; 0 for the bias."""
-    at = F.col("feature_id")
-    return F.when(at == 0, 0).when(at <= spec.num_cols, at + spec.cat_cols).otherwise(F.floor((at - 1 - spec.num_cols) / spec.buckets) + 1).cast("int")
-
-
 def losses_without_columns(test_lines: DataFrame, label_lines: DataFrame, weights: DataFrame, spec: LogSpec = SPEC) -> DataFrame:
     """``column, log_loss, increase``: mean loss of the judged test ids when margins leave out one column.
 
@@ -107,7 +101,7 @@ def losses_without_columns(test_lines: DataFrame, label_lines: DataFrame, weight
     """
     weights = weights.select("feature_id", F.col("weight").alias("w"))
     entries = judged_entries(test_lines, weights, ["w"], spec)
-    parts = entries.groupBy("ID", feature_column(spec).alias("column")).agg(F.sum(F.col("value") * F.col("w")).alias("part"))
+    parts = entries.groupBy("ID", E.feature_column(spec).alias("column")).agg(F.sum(F.col("value") * F.col("w")).alias("part"))
     scored = parts.groupBy("ID").agg(F.sum("part").alias("margin"), F.collect_list(F.struct("column", "part")).alias("parts")).join(outcomes(label_lines), "ID")
     # the bias stands for column 0: every id has it once, and leaving out nothing adds its whole loss
     change = F.when(F.col("p.column") == 0, _loss(F.col("margin"))).otherwise(_loss(F.col("margin") - F.col("p.part")) - _loss(F.col("margin")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashlogit.functions import logistic_loss_term
 from hashlogit.operators import encoding as E
 from hashlogit.operators import objective as O
 from hashlogit.operators import vectors as V
@@ -140,6 +141,35 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
+# --------------------------------------------------------- explanation
+
+
+def explain_margins(test_lines: DataFrame, w: DataFrame, spec=SPEC, top: int = 5) -> DataFrame:
+    """``ID, rank, column, text, contribution, margin``: the ``top`` columns that moved each test id's margin most.
+
+    A column's contribution is what its entries add to the margin over all valid lines of the id; those
+    that add nothing are left out, and ties go to the smaller column. Column 0 is the bias. ``text`` is the
+    column's field in the id's first line, null for the bias.
+
+    Contributions are summed by id and column before the shuffle, so an id brings at most one row for each column.
+    """
+    entries = E.encode_test_log(test_lines, spec).join(O.weights_side(w, spec.dimension), "feature_id", "left")
+    parts = entries.groupBy("ID", E.feature_column(spec).alias("column")).agg(
+        F.sum(F.col("value") * F.coalesce("w", F.lit(0.0))).alias("contribution")
+    )
+    moved = F.collect_list(F.when(F.col("contribution") != 0, F.struct((-F.abs("contribution")).alias("order"), "column", "contribution")))
+    ranked = parts.groupBy("ID").agg(F.sum("contribution").alias("margin"), F.slice(F.sort_array(moved), 1, top).alias("moved"))
+    fields = E.filter_valid_rows(test_lines, spec).groupBy(F.col("head").alias("ID")).agg(F.min_by(F.concat("cats", "nums"), "line_id").alias("fields"))
+    return ranked.join(fields, "ID").select("ID", "margin", "fields", F.posexplode("moved").alias("place", "m")).select(
+        "ID", (F.col("place") + 1).alias("rank"), "m.column", F.get("fields", F.col("m.column") - 1).alias("text"), "m.contribution", "margin"
+    )
+
+
+def explain_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The five columns that moved each prediction of the clicklog snapshot most."""
+    return explain_margins(read_table(spark, root, "test_lines"), clicklog_vector(spark, root))
+
+
 # --------------------------------------------------------- impressions
 
 
@@ -224,6 +254,37 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+WAIT_HOURS = (1, 6, 24, 72, 168)
+
+
+def delayed_feedback(scored: DataFrame, clicks: DataFrame, waits: tuple[int, ...] = WAIT_HOURS) -> DataFrame:
+    """``day, wait_hours, impressions, clicks, log_loss`` of ``scored(imp_id, ts, margin)`` for each UTC day and wait.
+
+    After a wait, an impression counts as clicked if one of its clicks had reached the log by then. Only the
+    first arrival of ``clicks(imp_id, arrival_ts)`` matters, so clicks are reduced to it before the join, and
+    all waits are counted in one pass over the impressions.
+    """
+    known = clicks.where("imp_id is not null").groupBy("imp_id").agg(F.min("arrival_ts").alias("known"))
+    delay = F.unix_micros("known") - F.unix_micros("ts")
+    sums = []
+    for hours in waits:
+        clicked = F.coalesce(delay <= hours * 3600 * 10**6, F.lit(False))
+        loss = logistic_loss_term(F.when(clicked, F.col("margin")).otherwise(-F.col("margin")))
+        sums += [F.count_if(clicked).alias(f"clicks_{hours}"), F.avg(loss).alias(f"loss_{hours}")]
+    days = scored.join(known, "imp_id", "left").groupBy(utc_day(F.col("ts")).alias("day")).agg(F.count("*").alias("impressions"), *sums)
+    rows = F.array(*(
+        F.struct(F.lit(hours).alias("wait_hours"), "impressions", F.col(f"clicks_{hours}").alias("clicks"), F.col(f"loss_{hours}").alias("log_loss"))
+        for hours in waits
+    ))
+    return days.select("day", F.inline(rows))
+
+
+def delayed_feedback_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """How the impressions snapshot is judged by the clicks known after 1 hour to 7 days."""
+    scored = score_impression_rows(dedupe(read_table(spark, root, "impressions")), impressions_vector(spark, root), keep=("ts",))
+    return delayed_feedback(scored, read_table(spark, root, "click_events"))
+
+
 def approx_top_sites(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Sites carrying at least ``share`` of distinct impressions, with their counts.
 

@@ -52,6 +52,17 @@ SELECT bin, bin / 10.0 AS p_low, (bin + 1) / 10.0 AS p_high, count(*) AS n,
 FROM b GROUP BY bin
 """
 
+EXPLAIN_PREDICTIONS_SQL = f"""
+WITH {_TEST_MARGINS},
+c AS (SELECT tv.fields[1] AS ID, CASE WHEN e.feature_id = 0 THEN 0 WHEN e.feature_id <= 23 THEN e.feature_id + 37
+             ELSE (e.feature_id - 24) // 100 + 1 END AS col, sum(e.value * coalesce(w.w, 0.0)) AS contribution
+      FROM e JOIN tv ON e.rid = tv.line_id LEFT JOIN w ON e.feature_id = w.feature_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY ID ORDER BY abs(contribution) DESC, col) AS rank FROM c),
+f AS (SELECT fields[1] AS ID, arg_min(fields, line_id) AS fields FROM tv GROUP BY 1)
+SELECT r.ID, rank::INTEGER AS rank, col::INTEGER AS "column", CASE WHEN col > 0 THEN f.fields[col + 1] END AS text, contribution, margin
+FROM r JOIN f ON r.ID = f.ID JOIN m ON r.ID = m.ID WHERE rank <= 5 AND contribution <> 0
+"""
+
 _DEDUPED = (
     "d AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
     "(PARTITION BY imp_id ORDER BY arrival_ts) AS rn FROM impressions) WHERE rn = 1)"
@@ -115,6 +126,17 @@ SELECT (DATE '1970-01-01' + (floor(epoch_us(ts) / 86400000000.0))::INTEGER) AS d
 FROM x GROUP BY 1
 """
 
+DELAYED_FEEDBACK_EVALUATION_SQL = f"""
+WITH {_IMP_SCORED}, h AS (SELECT unnest([1, 6, 24, 72, 168]) AS wait_hours),
+j AS (SELECT d.ts, m.margin, h.wait_hours, EXISTS (SELECT 1 FROM click_events c WHERE c.imp_id = d.imp_id
+             AND epoch_us(c.arrival_ts) <= epoch_us(d.ts) + h.wait_hours * 3600000000) AS clicked
+      FROM d JOIN m ON d.imp_id = m.imp_id CROSS JOIN h)
+SELECT (DATE '1970-01-01' + (floor(epoch_us(ts) / 86400000000.0))::INTEGER) AS day, wait_hours::INTEGER AS wait_hours,
+       count(*) AS impressions, count(*) FILTER (WHERE clicked) AS clicks,
+       avg({loss_term_sql('CASE WHEN clicked THEN margin ELSE -margin END')}) AS log_loss
+FROM j GROUP BY 1, 2
+"""
+
 APPROX_TOP_SITES_SQL = f"""
 WITH {_DEDUPED}, c AS (SELECT site, count(*) AS n FROM d GROUP BY site), t AS (SELECT sum(n) AS total FROM c)
 SELECT site, n::DOUBLE AS est_count FROM c, t WHERE n >= 0.01 * total

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "train_lines", "test_lines", "label_lines", "impressions", "model_weights", "solver_checkpoint",
+    "train_lines", "test_lines", "label_lines", "impressions", "click_events", "model_weights", "solver_checkpoint",
 )
 
 

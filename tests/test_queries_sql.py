@@ -18,7 +18,8 @@ for mod, sqlmod in ((clicklog, clicklog_sql), (snapshot, snapshot_sql), (scoring
 # any of them may be kept, so on tables with such ties they are checked by
 # property below instead of by exact equality.
 TIE_DEPENDENT = {"dedupe_impressions", "score_impressions", "site_outcome_counts",
-                 "late_arrival_report", "approx_top_sites", "click_history_features"}
+                 "late_arrival_report", "approx_top_sites", "click_history_features",
+                 "delayed_feedback_evaluation"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

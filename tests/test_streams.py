@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from hashlogit.plans.clicklog_sql import ENCODE_TRAINING_LOG_SQL
 from hashlogit.plans.passes import dense_from_frame
 from hashlogit.plans.snapshot import CLICKLOG_MODEL, IMPRESSIONS_MODEL
 from hashlogit.spec import IMPRESSIONS_SPEC, LogSpec
-from hashlogit.streaming import encode, hourly, scoring
+from hashlogit.streaming import encode, hourly, labelling, scoring
 from hashlogit.streaming.common import ALL_FILES, run_available
 from oracle import compare
 
@@ -57,3 +59,20 @@ def half_hour_zone(spark):
 def test_hourly_counts_keep_to_utc(spark, scratch, sf01, half_hour_zone):
     _run(spark, scratch, sf01, "impressions", F.unix_micros("arrival_ts"), hourly.start_hourly_counts)
     compare(hourly.hourly_counts(spark, f"{scratch}/out"), sf01, hourly.HOURLY_CLICK_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("cuts", [[0.5], [0.2, 0.3, 0.9]])
+def test_labels_do_not_depend_on_the_batches(spark, scratch, sf01, cuts):
+    folders = {name: f"{scratch}/{name}" for name in ("impressions", "click_events")}
+    tables = {name: spark.read.parquet(f"{sf01}/{name}.parquet") for name in folders}
+    times = tables["impressions"].select(F.percentile_approx(F.unix_micros("arrival_ts"), cuts)).first()[0]
+    bounds = [0, *times, 2**62]
+    run = lambda: run_available(labelling.start_labelling(spark, *folders.values(), f"{scratch}/out", f"{scratch}/checkpoint", ALL_FILES))
+    for start, end in zip(bounds, bounds[1:]):
+        for name, table in tables.items():
+            at = F.unix_micros("arrival_ts")
+            table.where((at >= start) & (at < end)).write.mode("append").parquet(folders[name])
+        run()
+    labelling.advance_clocks(spark, *folders.values(), dt.datetime(2026, 8, 1))
+    run()
+    compare(labelling.labelled_impressions(spark, f"{scratch}/out"), sf01, labelling.LABELLED_IMPRESSIONS_SQL)
