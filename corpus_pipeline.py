@@ -46,9 +46,9 @@ def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source comes near its share of the mix."""
     rows = keyed(docs)
-    repeats = mixing.mix_documents(rows, row_key=ROW).where("repeats > 0").select(ROW, "repeats")
-    copies = rows.join(repeats, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), "repeats")))
-    return copies.select(*docs.drop(ROW).columns)
+    repeats = mixing.mix_documents(rows, row_key=ROW).where("repeats > 0")
+    copies = repeats.select(ROW, F.explode(F.sequence(F.lit(1), "repeats"))).select(ROW)
+    return rows.join(copies, ROW).select(*docs.drop(ROW).columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
