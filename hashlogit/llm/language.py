@@ -28,6 +28,11 @@ MARKUP_TRUST, SUFFIX_TRUST = 0.9, 0.7
 #: Pages a level's prior is worth when it smooths the level below.
 PRIOR_PAGES = 10
 MIN_POSTERIOR = 0.5
+#: A text is in none of the known languages if its n-grams are this much less likely (natural log, on average)
+#: than those of labelled texts. Known languages stay above 2.6, unrelated ones lie beyond 4.
+FOREIGN = 3.5
+#: Columns with what a page says about its language besides its text, and columns with the result.
+EVIDENCE, FOUND = ("declared", "suffix", "host", "domain"), ("language", "posterior", "text_language")
 #: Address suffixes that point to one language.
 SUFFIX_LANGUAGES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "ar": "es", "uk": "en", "us": "en", "au": "en", "ie": "en"}
 
@@ -37,14 +42,27 @@ class TextModel:
 
     def __init__(self, languages: list[str], table: np.ndarray):
         self.languages, self.table = languages, table
+        self.typical = (np.exp(table) * table).sum(0)
 
     def score(self, text: str | None) -> np.ndarray:
-        """Log-likelihood of each language; zeros for a text without letters."""
+        """Log-likelihood of each language; zeros for a text without letters or in none of them."""
         if not text or not any(map(str.isalpha, text[:64])) and not any(map(str.isalpha, text)):
             return np.zeros(len(self.languages))
+        means, grams = self._means(text)
+        if self._foreign(means):
+            # numbers, addresses and keys are unlikely in every language, so only words decide
+            words = " ".join(w for w in text.split() if w.strip(".,;:!?()\"'«»¿¡-").isalpha())
+            if words and self._foreign(self._means(words)[0]):
+                return np.zeros(len(self.languages))
+        return means * min(grams, TEXT_GRAMS)
+
+    def _means(self, text: str) -> tuple[np.ndarray, int]:
+        """Mean log-likelihood of the text's n-grams in each language, and their number."""
         buckets = gram_buckets(text, GRAM_SIZES, BITS)
-        counts = np.bincount(buckets, minlength=1 << BITS)
-        return counts @ self.table * (min(len(buckets), TEXT_GRAMS) / len(buckets))
+        return np.bincount(buckets, minlength=1 << BITS) @ self.table / len(buckets), len(buckets)
+
+    def _foreign(self, means: np.ndarray) -> bool:
+        return bool((means < self.typical - FOREIGN).all())
 
 
 def fit_text_model(labelled: DataFrame) -> TextModel:
@@ -84,19 +102,25 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     any evidence gets the corpus' most frequent language with its share as posterior;
     with an empty model the language is null.
     """
-    names = model.languages
     pages = pages.drop("language", "posterior", "text_language")
+    return _fused(pages.select(F.struct(*pages.columns).alias("page"), *EVIDENCE), model).select("page.*", *FOUND)
+
+
+def _fused(packed: DataFrame, model: TextModel) -> DataFrame:
+    """``page, language, posterior, text_language`` of ``packed(page, *EVIDENCE)``, where ``page`` holds a ``text``.
+
+    Packed into one column, those of the table cannot clash with the columns made here.
+    """
+    names = model.languages
     if not names:
-        return pages.selectExpr("*", "cast(null as string) language", "cast(null as double) posterior", "cast(null as string) text_language")
+        return packed.selectExpr("page", "cast(null as string) language", "cast(null as double) posterior", "cast(null as string) text_language")
 
     def text_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.score(t.as_py()) for t in batch["_text"]]
-            kept = [c for c in batch.schema.names if c != "_text"]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(scores, pa.list_(pa.float64()))], [*kept, "_evidence"])
+            scores = [model.score(t.as_py()) for t in batch["page"].field("text")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.list_(pa.float64()))], [*batch.schema.names, "_evidence"])
 
-    seen = pages.withColumn("_text", F.col("text"))
-    scored = seen.mapInArrow(text_scores, extended(seen.drop("_text"), "_evidence array<double>"))
+    scored = packed.mapInArrow(text_scores, extended(packed, "_evidence array<double>"))
     likely = F.array(*[
         F.get("_evidence", F.lit(k)) + _trusted(F.col("declared"), name, names, MARKUP_TRUST) + _trusted(F.col("suffix"), name, names, SUFFIX_TRUST)
         for k, name in enumerate(names)
@@ -125,7 +149,7 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
 
     prior = joined.withColumn("_prior", smoothed("_domain_n", shares)).withColumn("_prior", smoothed("_host_n", F.col("_prior")))
     fused = prior.withColumn("_all", _normalised(F.zip_with("_evidence", "_prior", lambda e, p: e + F.log(p)), len(names)))
-    return fused.select(*pages.columns, _best(F.col("_all"), names).alias("language"), F.array_max("_all").alias("posterior"), "text_language")
+    return fused.select("page", _best(F.col("_all"), names).alias("language"), F.array_max("_all").alias("posterior"), "text_language")
 
 
 def _trusted(said: Column, name: str, names: list[str], trust: float) -> Column:
@@ -174,12 +198,11 @@ def identify_page_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: TextModel) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or a posterior below ``MIN_POSTERIOR``.
+    """Drop documents without a recognisable language: no letters, words unlike those of all known languages, or a
+    posterior below ``MIN_POSTERIOR``.
 
     ``lang`` is the language a document declares and ``source`` serves as its host.
     """
-    evidence = docs.withColumns({
-        "declared": F.col("lang"), "host": F.col("source"), "domain": F.lit(None).cast("string"), "suffix": F.lit(None).cast("string"),
-    })
-    found = identify_languages(evidence, model)
-    return found.where(F.col("text_language").isNotNull() & (F.col("posterior") >= MIN_POSTERIOR)).select(*docs.columns)
+    evidence = F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"), F.lit(None).cast("string").alias("domain")
+    found = _fused(docs.select(F.struct(*docs.columns).alias("page"), *evidence), model)
+    return found.where(F.col("text_language").isNotNull() & (F.col("posterior") >= MIN_POSTERIOR)).select("page.*")

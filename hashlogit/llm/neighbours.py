@@ -25,7 +25,7 @@ NEIGHBOURS, TABLES = 20, 2
 SUCCESS = 0.88
 #: A bucket holds about so many rows; the number of projections follows from it.
 BUCKET_ROWS = 1000
-#: Distinct vectors sampled to estimate how similar a neighbour is, and the quantile that no query is taken to exceed.
+#: Vectors sampled to estimate how similar a neighbour is, and the quantile that no query is taken to exceed.
 SAMPLED, LOW = 4000, 0.1
 #: Candidates that a task holds before it reduces them to the best of each query.
 HELD = 1_000_000
@@ -86,18 +86,38 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     up, and their queries visit every part. A query whose buckets hold fewer than ``k``
     others is compared with all rows instead.
 
-    How widely a query probes follows from its own similarity to a sample of distinct
-    vectors, so groups of copies don't narrow the search of the other queries.
+    Only distinct vectors are searched, each named by its smallest id. The nearest ``k + 1`` of them hold
+    a query's ``k`` nearest rows, as of equal vectors only those with the smallest ids can be among them. So
+    the work doesn't grow with the square of a group of copies.
     """
-    count, distinct, width, longest = vectors.agg(
-        F.count("*"), F.approx_count_distinct(F.xxhash64("vector")), F.max(F.size("vector")), F.max(_length("vector"))
-    ).first()
+    order = Window.partitionBy("vector").orderBy("id")
+    lowest = vectors.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+    distinct = staged(lowest.groupBy("vector").agg(F.min("id").alias("id"), F.array_sort(F.collect_list("id")).alias("copies")), "distinct")
+    asked = staged(queries.groupBy("vector").agg(F.min("id").alias("id")), "queries")
+    found = nearest_distinct(distinct.select("id", "vector"), asked.select("id", "vector"), k + 1)
+    rows = found.join(distinct.select(F.col("id").alias("vec_id"), "copies"), "vec_id").select("query_id", "score", F.explode("copies").alias("vec_id"))
+    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rows = rows.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k + 1)
+    lists = rows.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("found"))
+    each = queries.join(asked.withColumnRenamed("id", "query_id"), "vector").select("id", "query_id").join(lists, "query_id")
+    others = F.slice(F.filter("found", lambda r: r["vec_id"] != F.col("id")), 1, k)
+    return each.select(F.col("id").alias("query_id"), F.posexplode(others).alias("place", "r")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "r.vec_id", "r.score"
+    )
+
+
+def nearest_distinct(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: as :func:`nearest_neighbours`, for distinct vectors and with the query's own among them.
+
+    How widely a query probes follows from its own similarity to a sample of the vectors.
+    """
+    count, width, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(_length("vector"))).first()
     if not count:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = max(width, queries.agg(F.max(F.size("vector"))).first()[0] or 0)
-    sampled = vectors.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(SAMPLED).toArrow()
+    sampled = vectors.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(SAMPLED).toArrow()
     sample = matrix(sampled["vector"].combine_chunks(), width)
-    typical, rank = _lifted(sample, longest), k * len(sample) / max(distinct, len(sample))
+    typical, rank = _lifted(sample, longest), k * len(sample) / count
     low = float(np.quantile(_similarities(_lifted(sample[:200], 0.0), typical, rank), LOW))
     projections = min(10, max(1, round(math.log(max(count / BUCKET_ROWS, 1), 4))))
     hashed = ProbedHash(width + 1, projections)
@@ -128,7 +148,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         probes.join(large, ["tbl", "bucket"], "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))),
         ["tbl", "bucket", "part"], width, k,
     ), "neighbours")
-    enough = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= min(k, count - 1))
+    enough = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= min(k, count))
     short = staged(queries.join(enough.select("id"), "id", "left_anti"), "short")
     blocks = -(-count // RESIDENTS)
     rest = _best(
@@ -169,13 +189,8 @@ def _best(rows: DataFrame, queries: DataFrame, unit: list[str], width: int, k: i
                 residents, resident_ids = vectors, ids
                 continue
             scores = vectors @ residents.T
-            scores[ids[:, None] == resident_ids] = -np.inf
-            if len(resident_ids) > k:
-                least = np.partition(scores, -k, axis=1)[:, -k, None]
-                q, r = np.nonzero(scores >= least - 1e-12 * np.abs(least))
-            else:
-                q, r = np.nonzero(scores > -np.inf)
-            q, r = q[ids[q] != resident_ids[r]], r[ids[q] != resident_ids[r]]
+            least = np.partition(scores, -min(k, len(resident_ids)), axis=1)[:, -min(k, len(resident_ids)), None]
+            q, r = np.nonzero(scores >= least - 1e-12 * np.abs(least))
             exact = np.einsum("ij,ij->i", vectors[q], residents[r])  # the same sum wherever the pair stands
             held.append(_top(ids[q], resident_ids[r], exact, k))
             size += len(held[-1][0])

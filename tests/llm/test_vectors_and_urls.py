@@ -85,6 +85,19 @@ def test_neighbours_of_single_vectors_among_copies(spark, monkeypatch, jitter):
     assert found.mean() >= 0.95 and np.sort(found)[:6].mean() >= 0.7
 
 
+def test_neighbours_in_a_table_of_copies(spark):
+    draw = np.random.default_rng(9)
+    vectors = draw.integers(-2, 3, (12, 4)).astype(float)[draw.integers(0, 12, 700)] + [0.0, 0.0, 0.0, 9.0]  # whole numbers, so scores tie exactly
+    rows = table(spark, vectors)
+    found = {}
+    for r in nearest_neighbours(rows, rows.where("id % 7 = 0"), 20).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
+    for query in range(0, 700, 7):
+        scores = vectors @ vectors[query]
+        best = sorted((i for i in range(700) if i != query), key=lambda i: (-scores[i], i))[:20]
+        assert found[query] == {rank: (i, scores[i]) for rank, i in enumerate(best, 1)}
+
+
 def test_few_and_no_vectors(spark):
     rows = usable_vectors(table(spark, [[1, 0], [0, 1], [-1, 0], [0.0, 0.0]]), "id", "vector")
     found = nearest_neighbours(rows, rows.where("id = 0")).orderBy("rank").collect()
