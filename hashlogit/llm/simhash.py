@@ -19,6 +19,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 #: Node pairs that one step of the traversal expands together.
 PAIRS_AT_ONCE = 1 << 20
+#: Fingerprints that a task holds before it joins the tries it has read to the end.
+TOGETHER = 1 << 20
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -103,14 +105,33 @@ def _zeros_before(keys: np.ndarray, bit: int, a: np.ndarray, b_end: np.ndarray):
     return lambda at: counts[at - first]
 
 
+def whole_tries(batches: Iterator[pa.RecordBatch], together: int = TOGETHER) -> Iterator[pa.Table]:
+    """The rows of ``batches(block, head, ...)``, sorted by these two, as tables of about ``together`` rows that cut no trie."""
+    held, size, enough = [], 0, together
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size < enough:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        block, head = table["block"].to_numpy(), table["head"].to_numpy()
+        last = int(np.argmax((block == block[-1]) & (head == head[-1])))
+        if last:
+            yield table.slice(0, last)
+        held, size = table.slice(last).to_batches(), size - last
+        enough = max(together, 2 * size)
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def near_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``(a, b)`` that connect all ``marks(id, simhash)`` within ``max_bits`` bits.
 
     ``simhash`` is unique. The 64 bits are cut into ``max_bits + 1`` blocks: two
     fingerprints within the budget agree on one of them, so each fingerprint goes
     to one trie per block, whose first bits must match. Tries are dealt out by that
-    block and joined with themselves; each task returns a spanning forest of the
-    links it found, never the pairs of a group.
+    block and joined with themselves, a bounded number at a time; each task returns a
+    spanning forest of the links it found, never the pairs of a group.
     """
     blocks = max_bits + 1
     cuts = [64 * k // blocks for k in range(blocks + 1)]
@@ -124,29 +145,24 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     widths = [cuts[k + 1] - cuts[k] for k in range(blocks)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        ids, block = table["id"].to_numpy(), table["block"].to_numpy()
-        keys = table["key"].to_numpy().view(np.uint64)
-        order = np.lexsort([keys, block])
-        ids, block, keys = ids[order], block[order], keys[order]
-        label = np.arange(len(ids))
-        for k in range(blocks):
-            start, end = np.searchsorted(block, [k, k + 1])
-            if start == end:
-                continue
-            head = keys[start:end] >> np.uint64(64 - widths[k])
-            roots = np.concatenate([[0], np.flatnonzero(head[1:] != head[:-1]) + 1, [end - start]])
-            for a, b in trie_pairs(keys[start:end], roots, widths[k], max_bits):
-                merge_labels(label, a + start, b + start)
-        linked = label != np.arange(len(ids))
-        yield pa.record_batch({"a": ids[linked], "b": ids[label[linked]]})
-
+        for table in whole_tries(batches):
+            ids, block, head = (table[c].to_numpy() for c in ("id", "block", "head"))
+            keys = table["key"].to_numpy().view(np.uint64)
+            label = np.arange(len(ids))
+            for k in range(blocks):
+                start, end = np.searchsorted(block, [k, k + 1])
+                if start == end:
+                    continue
+                roots = np.concatenate([[0], np.flatnonzero(np.diff(head[start:end])) + 1, [end - start]])
+                for a, b in trie_pairs(keys[start:end], roots, widths[k], max_bits):
+                    merge_labels(label, a + start, b + start)
+            linked = label != np.arange(len(ids))
+            yield pa.record_batch({"a": ids[linked], "b": ids[label[linked]]})
+
+    # keys of one trie share their first bit, so their signed order is that of their bits
     dealt = (
         marks.select("id", F.explode(F.array(*turned)).alias("t")).select("id", "t.*")
-        .repartition("block", "head").select("id", "block", "key")
+        .repartition("block", "head").sortWithinPartitions("block", "head", "key")
     )
     return dealt.mapInArrow(run, "a long, b long")
 

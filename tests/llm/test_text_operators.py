@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -53,6 +54,18 @@ def test_simhash_groups_equal_all_pairs(docs, rows):
     assert found == {i: (marks[i], group[i]) for i in marks}
 
 
+@pytest.mark.parametrize("together", [1, 7, 40, 1000])
+def test_tries_are_read_whole(together):
+    pick = random.Random(8)
+    rows = sorted((pick.choice([0, 2]), pick.choice([-1, 5, 6, 6, 6, 6]), key) for key in range(100))
+    table = pa.table(dict(zip(("block", "head", "key"), zip(*rows))))
+    parts = [p.to_pylist() for p in simhash.whole_tries(table.to_batches(max_chunksize=9), together)]
+    assert [tuple(r.values()) for part in parts for r in part] == rows
+    tries = [{(r["block"], r["head"]) for r in part} for part in parts]
+    assert sum(map(len, tries)) == len(set().union(*tries)) == 6
+    assert list(simhash.whole_tries(iter([]))) == []
+
+
 def test_trie_finds_every_pair_in_budget():
     random_bits = np.random.default_rng(1)
     base = random_bits.integers(0, 2**64, 40, np.uint64)
