@@ -23,6 +23,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs if ROW in docs.columns else staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
 
 
+def hashed(keys: DataFrame) -> DataFrame:
+    """Row keys to join documents with. Each task holds its keys in a hash table, so whole texts are never sorted."""
+    return keys.hint("shuffle_hash")
+
+
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
     # the rows are written as a table before any join, so the key needs no copy of its own
@@ -40,7 +45,7 @@ def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", ROW))
     kept = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    return rows.join(hashed(kept), ROW, "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows = keyed(docs)
     repeats = mixing.mix_documents(rows, row_key=ROW).where("repeats > 0")
     copies = repeats.select(ROW, F.explode(F.sequence(F.lit(1), "repeats"))).select(ROW)
-    return rows.join(copies, ROW).select(*docs.drop(ROW).columns)
+    return rows.join(hashed(copies), ROW).select(*docs.drop(ROW).columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
