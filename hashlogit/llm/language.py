@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashlogit.llm.grams import gram_buckets
-from hashlogit.llm.tables import extended, staged
+from hashlogit.llm.tables import extended, portions, staged
 from hashlogit.session import read_table
 
 GRAM_SIZES, BITS = (2, 3), 14
@@ -116,7 +116,7 @@ def _fused(packed: DataFrame, model: TextModel) -> DataFrame:
         return packed.selectExpr("page", "cast(null as string) language", "cast(null as double) posterior", "cast(null as string) text_language")
 
     def text_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             scores = [model.score(t.as_py()) for t in batch["page"].field("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.list_(pa.float64()))], [*batch.schema.names, "_evidence"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashlogit.llm.grams import Distinct, gram_buckets
-from hashlogit.llm.tables import extended, staged
+from hashlogit.llm.tables import extended, portions, staged
 from hashlogit.session import read_table
 
 GRAM_SIZES = (4, 5, 6)
@@ -63,8 +63,8 @@ def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, float]:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct = Distinct(BITS)
-        for batch in batches:
-            found = [distinct(gram_buckets(t.as_py(), GRAM_SIZES, BITS)) for t in batch["text"]]
+        for batch in portions(batches):
+            found = (distinct(gram_buckets(t.as_py(), GRAM_SIZES, BITS)) for t in batch["text"])
             found = [f[ratios[f] != 0] for f in found]
             yield pa.record_batch({"label": batch["label"], "buckets": pa.array(found, pa.list_(pa.int32()))})
 
@@ -108,7 +108,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct = Distinct(BITS)
-        for batch in batches:
+        for batch in portions(batches):
             margin = np.array([weights[distinct(gram_buckets(t.as_py(), GRAM_SIZES, BITS))].sum(dtype=float) for t in batch["text"]])
             score = 1 / (1 + np.exp(-np.clip(margin + bias, -500, 500)))
             yield pa.RecordBatch.from_arrays(
