@@ -17,7 +17,8 @@ In one pass, each model ``k`` can evaluate:
 
 A per-row ``group`` column with a model-by-group membership mask lets several
 models (cross-validation folds, regularisation strengths) share one scan, and
-a per-row ``weight`` multiplies a row's loss (merged duplicate rows).
+a per-row ``weight`` multiplies a row's loss (merged duplicate rows). A per-row
+``offset`` is added to its margin, for weights on top of a model that stays as it is.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ def _curvature(t: np.ndarray) -> np.ndarray:
     return a / ((1.0 + a) * (1.0 + a))
 
 
-def _make_pass(bc_w, bc_d, alphas, grad_at, want_hess, membership, has_group, has_weight):
+def _make_pass(bc_w, bc_d, alphas, grad_at, want_hess, membership, has_group, has_weight, has_offset):
     def run(batches):
         import pyarrow as pa
         import pyarrow.compute as pc
@@ -108,6 +109,7 @@ def _make_pass(bc_w, bc_d, alphas, grad_at, want_hess, membership, has_group, ha
                 else np.ones(n)
             )
             grp = batch.column("group").to_numpy(zero_copy_only=False) if has_group else None
+            offset = batch.column("offset").to_numpy(zero_copy_only=False).astype(np.float64) if has_offset else 0.0
             for k in range(k_models):
                 if membership is not None:
                     member = membership[k, grp]
@@ -119,7 +121,7 @@ def _make_pass(bc_w, bc_d, alphas, grad_at, want_hess, membership, has_group, ha
                     member = None
                     rwk = rw
                     entry_member = None
-                z0 = np.bincount(parent, weights=val * w[k, idx], minlength=n)
+                z0 = offset + np.bincount(parent, weights=val * w[k, idx], minlength=n)
                 zd = np.bincount(parent, weights=val * d[k, idx], minlength=n) if d is not None else None
                 for a in range(n_cand):
                     alpha = alphas[k, a]
@@ -224,10 +226,11 @@ def _partials(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataFr
         broadcasts.append(bc_d)
     has_group = "group" in examples.columns
     has_weight = "weight" in examples.columns
-    cols = ["y", "indices", "values"] + (["group"] if has_group else []) + (["weight"] if has_weight else [])
+    has_offset = "offset" in examples.columns
+    cols = ["y", "indices", "values"] + [c for c in ("group", "weight", "offset") if c in examples.columns]
     fn = _make_pass(
         bc_w, bc_d, np.asarray(req.alphas, dtype=np.float64), np.asarray(req.grad_at, dtype=np.int64),
-        req.want_hess, req.membership, has_group, has_weight,
+        req.want_hess, req.membership, has_group, has_weight, has_offset,
     )
     return examples.select(*cols).coalesce(_most_tasks(examples)).mapInArrow(fn, PASS_SCHEMA)
 
