@@ -39,6 +39,17 @@ PASS_SCHEMA = (
     "loss double, wrong long, undecided long, correct long"
 )
 
+# The sums of one task for one model, as bytes of NumPy arrays.
+SUMS_SCHEMA = "model int, at binary, seen binary, grad binary, hess binary, loss binary, counts binary"
+
+# Types of the arrays in a block of examples.
+BLOCK_TYPES = {
+    "y": np.float64, "lengths": np.int32, "indices": np.int64, "values": np.float64,
+    "group": np.int64, "weight": np.float64, "offset": np.float64,
+}
+# Packed blocks hold positions in a vector that is broadcast, which need half the space.
+PACKED_TYPES = BLOCK_TYPES | {"indices": np.int32}
+
 CAND_FEATURE = -1
 CAND_COUNTS = -2
 
@@ -47,8 +58,11 @@ CAND_COUNTS = -2
 # by a partial-then-final aggregate on the executors first.
 MAX_DIRECT_PARTIALS = 1 << 22
 
-# Tasks of a pass for each core of the cluster. More partitions share a task, which adds them up.
-TASKS_PER_CORE = 3
+# Entries of a curvature matrix that tasks exchange in one piece (4 MB).
+CURVATURE_PART = 1 << 19
+
+# Tasks of a pass for each core of the cluster; each returns a vector of the feature space. More partitions share a task, which adds them up.
+TASKS_PER_CORE = 1
 
 
 def check_broadcast_size(k: int, d: int, budget: int = MAX_BROADCAST_DOUBLES) -> None:
@@ -75,10 +89,62 @@ def _curvature(t: np.ndarray) -> np.ndarray:
     return a / ((1.0 + a) * (1.0 + a))
 
 
-def _make_pass(bc_w, bc_d, alphas, grad_at, want_hess, membership, has_group, has_weight, has_offset):
+def _numbers(column, dtype) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(dtype, copy=False)
+
+
+def example_blocks(batches):
+    """The rows of packed examples or of :func:`pack_blocks` as blocks of NumPy arrays.
+
+    Each block has ``y``, the ``lengths`` of its rows, their ``indices`` and ``values`` one after the other, and
+    ``group``, ``weight`` and ``offset`` where the table has them.
+    """
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        names = batch.schema.names
+        if "lengths" in names:
+            for r in range(batch.num_rows):
+                yield {name: np.frombuffer(batch.column(name)[r].as_buffer(), PACKED_TYPES[name]) for name in names}
+        elif batch.num_rows:
+            block = {"lengths": pc.fill_null(pc.list_value_length(batch.column("indices")), 0).to_numpy(zero_copy_only=False)}
+            for name in names:
+                column = batch.column(name)
+                block[name] = _numbers(pc.list_flatten(column) if name in ("indices", "values") else column, BLOCK_TYPES[name])
+            yield block
+
+
+def pack_blocks(batches):
+    """One row of binary columns per block, which repeated passes read without converting every entry."""
+    import pyarrow as pa
+
+    for block in example_blocks(batches):
+        names = sorted(block)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block[c].astype(PACKED_TYPES[c]).tobytes()], pa.binary()) for c in names], names=names
+        )
+
+
+def row_sums(entries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sum of each row's entries; rows without entries sum to 0."""
+    out = np.zeros(len(lengths))
+    filled = lengths > 0
+    if entries.size:
+        out[filled] = np.add.reduceat(entries, (np.cumsum(lengths) - lengths)[filled])
+    return out
+
+
+def _add_at(total: np.ndarray, idx: np.ndarray, entries: np.ndarray | None = None) -> None:
+    """Add the entries, or 1 for each, to the totals of their ids."""
+    if total.size <= 4 * idx.size:
+        total += np.bincount(idx, entries, total.size)
+    else:
+        np.add.at(total, idx, 1 if entries is None else entries)
+
+
+def _make_pass(bc_w, bc_d, alphas, grad_at, want_hess, membership, sums_only=False):
     def run(batches):
         import pyarrow as pa
-        import pyarrow.compute as pc
 
         w = bc_w.value
         d = bc_d.value if bc_d is not None else None
@@ -88,63 +154,61 @@ def _make_pass(bc_w, bc_d, alphas, grad_at, want_hess, membership, has_group, ha
         want_grad = grad_at >= 0
         grad = np.zeros((k_models, dim)) if want_grad.any() else None
         hess = np.zeros((k_models, dim)) if want_hess and want_grad.any() else None
-        seen = np.zeros((k_models, dim), dtype=np.int64)
+        # entries are counted once for each group of rows, whatever the number of models
+        group_seen = np.zeros((1 if membership is None else membership.shape[1], dim), dtype=np.int64)
         counts = np.zeros((k_models, 3), dtype=np.int64)
         any_rows = False
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
+        for block in example_blocks(batches):
             any_rows = True
-            ind = batch.column("indices")
-            parent = pc.list_parent_indices(ind).to_numpy(zero_copy_only=False)
-            idx = pc.list_flatten(ind).to_numpy(zero_copy_only=False).astype(np.int64)
-            val = pc.list_flatten(batch.column("values")).to_numpy(zero_copy_only=False).astype(np.float64)
+            y, lengths, val = block["y"], block["lengths"], block["values"]
+            n = len(y)
+            idx = block["indices"].astype(np.int64)
             if idx.size and (idx.min() < 0 or idx.max() >= dim):
                 raise ValueError(f"feature id outside [0, {dim})")
-            y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
-            rw = (
-                batch.column("weight").to_numpy(zero_copy_only=False).astype(np.float64)
-                if has_weight
-                else np.ones(n)
-            )
-            grp = batch.column("group").to_numpy(zero_copy_only=False) if has_group else None
-            offset = batch.column("offset").to_numpy(zero_copy_only=False).astype(np.float64) if has_offset else 0.0
+            rw = block["weight"] if "weight" in block else np.ones(n)
+            offset = block.get("offset", 0.0)
+            grp = block["group"] if membership is not None and "group" in block else np.zeros(n, dtype=np.int64)
+            if membership is None:
+                _add_at(group_seen[0], idx)
+            else:
+                of_entry = np.repeat(grp, lengths)
+                for g in np.unique(grp):
+                    _add_at(group_seen[g], idx[of_entry == g])
             for k in range(k_models):
-                if membership is not None:
-                    member = membership[k, grp]
-                    if not member.any():
-                        continue
-                    rwk = rw * member
-                    entry_member = member[parent]
-                else:
-                    member = None
-                    rwk = rw
-                    entry_member = None
-                z0 = offset + np.bincount(parent, weights=val * w[k, idx], minlength=n)
-                zd = np.bincount(parent, weights=val * d[k, idx], minlength=n) if d is not None else None
+                m = np.ones(n, dtype=bool) if membership is None else membership[k, grp]
+                if not m.any():
+                    continue
+                rwk = rw * m
+                z0 = offset + row_sums(val * w[k][idx], lengths)
+                zd = row_sums(val * d[k][idx], lengths) if d is not None else None
                 for a in range(n_cand):
                     alpha = alphas[k, a]
                     if np.isnan(alpha):
                         continue
                     z = z0 if zd is None or alpha == 0.0 else z0 + alpha * zd
                     loss[k, a] += float(np.dot(rwk, _log1pexp_neg(y * z)))
-                np.add.at(seen[k], idx if entry_member is None else idx[entry_member], 1)
                 if want_grad[k]:
                     alpha = alphas[k, grad_at[k]]
                     z = z0 if zd is None or alpha == 0.0 else z0 + alpha * zd
                     t = y * z
-                    coef = -y * _neg_residual(t) * rwk
-                    np.add.at(grad[k], idx, val * coef[parent])
+                    _add_at(grad[k], idx, val * np.repeat(-y * _neg_residual(t) * rwk, lengths))
                     if hess is not None:
-                        hw = y * y * _curvature(t) * rwk
-                        np.add.at(hess[k], idx, val * val * hw[parent])
-                    m = np.ones(n, dtype=bool) if member is None else member
+                        _add_at(hess[k], idx, val * val * np.repeat(y * y * _curvature(t) * rwk, lengths))
                     counts[k, 0] += int(np.count_nonzero(m & (t < 0)))
                     counts[k, 1] += int(np.count_nonzero(m & (z == 0)))
                     counts[k, 2] += int(np.count_nonzero(m & (t > 0)))
         if not any_rows:
             return
+        seen = np.repeat(group_seen, k_models, 0) if membership is None else membership.astype(np.int64) @ group_seen
+        if sums_only:
+            for k in range(k_models):
+                at = np.flatnonzero(seen[k])
+                parts = [at, seen[k, at], *(np.zeros(0) if v is None else v[k, at] for v in (grad, hess)), loss[k], counts[k]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k], pa.int32()), *(pa.array([p.tobytes()], pa.binary()) for p in parts)],
+                    names=["model", "at", "seen", "grad", "hess", "loss", "counts"],
+                )
+            return
         cols = {c: [] for c in ("model", "cand", "feature_id", "grad", "hess", "seen",
                                 "loss", "wrong", "undecided", "correct")}
 
@@ -214,7 +278,11 @@ def _most_tasks(examples: DataFrame) -> int:
     return TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
 
 
-def _partials(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataFrame:
+def pass_columns(examples: DataFrame) -> list[str]:
+    return [c for c in examples.columns if c in BLOCK_TYPES]
+
+
+def _partials(examples: DataFrame, req: PassRequest, broadcasts: list, sums_only: bool = False) -> DataFrame:
     k, d = req.weights.shape
     check_broadcast_size(k, d)
     sc = examples.sparkSession.sparkContext
@@ -224,15 +292,12 @@ def _partials(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataFr
     if req.direction is not None:
         bc_d = sc.broadcast(np.ascontiguousarray(req.direction, dtype=np.float64))
         broadcasts.append(bc_d)
-    has_group = "group" in examples.columns
-    has_weight = "weight" in examples.columns
-    has_offset = "offset" in examples.columns
-    cols = ["y", "indices", "values"] + [c for c in ("group", "weight", "offset") if c in examples.columns]
     fn = _make_pass(
         bc_w, bc_d, np.asarray(req.alphas, dtype=np.float64), np.asarray(req.grad_at, dtype=np.int64),
-        req.want_hess, req.membership, has_group, has_weight, has_offset,
+        req.want_hess, req.membership, sums_only,
     )
-    return examples.select(*cols).coalesce(_most_tasks(examples)).mapInArrow(fn, PASS_SCHEMA)
+    rows = examples.select(*pass_columns(examples)).coalesce(_most_tasks(examples))
+    return rows.mapInArrow(fn, SUMS_SCHEMA if sums_only else PASS_SCHEMA)
 
 
 def pass_frame(examples: DataFrame, req: PassRequest, broadcasts: list) -> DataFrame:
@@ -263,6 +328,24 @@ class PassResult:
     counts: np.ndarray      # (K, 3) wrong, undecided, correct
 
 
+def _add_sums(table, k: int, d: int, a: int) -> PassResult:
+    """The result of a pass from the sums of its tasks."""
+    out = PassResult(np.full((k, a), np.nan), np.zeros((k, d)), np.zeros((k, d)), np.zeros((k, d), np.int64), np.zeros((k, 3), np.int64))
+    for batch in table.to_batches():
+        for r in range(batch.num_rows):
+            part = {c: batch.column(c)[r] for c in table.column_names}
+            m = part.pop("model").as_py()
+            types = {"grad": np.float64, "hess": np.float64, "loss": np.float64}
+            part = {c: np.frombuffer(v.as_buffer(), types.get(c, np.int64)) for c, v in part.items()}
+            out.seen[m, part["at"]] += part["seen"]
+            for total, name in ((out.grad, "grad"), (out.hess, "hess")):
+                if part[name].size:
+                    total[m, part["at"]] += part[name]
+            out.loss[m] = np.where(np.isnan(out.loss[m]), 0.0, out.loss[m]) + part["loss"]
+            out.counts[m] += part["counts"]
+    return out
+
+
 def run_pass(examples: DataFrame, req: PassRequest) -> PassResult:
     """Run one pass and gather its bounded result on the driver.
 
@@ -278,11 +361,15 @@ def run_pass(examples: DataFrame, req: PassRequest) -> PassResult:
     direct = tasks * k * (d + a + 1) <= MAX_DIRECT_PARTIALS
     broadcasts: list = []
     try:
-        frame = _partials(examples, req, broadcasts) if direct else pass_frame(examples, req, broadcasts)
+        frame = _partials(examples, req, broadcasts, sums_only=True) if direct else pass_frame(examples, req, broadcasts)
         table = frame.toArrow()
     finally:
         for b in broadcasts:
             b.destroy()
+    if direct:
+        result = _add_sums(table, k, d, a)
+        result.loss[np.isnan(req.alphas)] = np.nan
+        return result
     cols = {name: table.column(name).to_numpy(zero_copy_only=False) for name in table.column_names}
     model, cand, fid = cols["model"], cols["cand"], cols["feature_id"]
     loss = np.full((k, a), np.nan)
@@ -307,6 +394,70 @@ def run_pass(examples: DataFrame, req: PassRequest) -> PassResult:
     return PassResult(loss=loss, grad=grad, hess=hess, seen=seen, counts=counts)
 
 
+def _make_curvature(bc, dim: int):
+    """Sums over a task's rows of ``c x x^T`` for the chosen features, ``c`` being the loss curvature of the row."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        w, place, members = bc.value
+        total = np.zeros((dim + 1) ** 2)
+        for block in example_blocks(batches):
+            lengths, idx, val = block["lengths"], block["indices"].astype(np.int64), block["values"]
+            y = block["y"]
+            t = y * (block.get("offset", 0.0) + row_sums(val * w[idx], lengths))
+            c = _curvature(t) * y * y * block.get("weight", 1.0)
+            if members is not None:
+                c = c * members[block["group"]]
+            # entries side by side; the place after the last feature takes what isn't wanted
+            width = int(lengths.max(initial=0))
+            at = np.arange(width) < lengths[:, None]
+            ids, values = np.full(at.shape, dim), np.zeros(at.shape)
+            ids[at], values[at] = place[idx], val
+            for j in range(width):
+                pairs = (c * values[:, j])[:, None] * values[:, j:]
+                pairs[:, 0] *= 0.5
+                np.add.at(total, (ids[:, j, None] * (dim + 1) + ids[:, j:]).ravel(), pairs.ravel())
+        half = total.reshape(dim + 1, dim + 1)[:dim, :dim]
+        step = max(1, CURVATURE_PART // max(dim, 1))
+        for lo in range(0, dim, step):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lo], pa.int32()), pa.array([half[lo:lo + step].tobytes()], pa.binary())], names=["row", "sums"]
+            )
+
+    return run
+
+
+def _add_parts(parts):
+    import pyarrow as pa
+
+    total = sum(np.frombuffer(v.as_buffer()) for v in parts["sums"])
+    return pa.table({"row": pa.array([parts["row"][0].as_py()], pa.int32()), "sums": pa.array([total.tobytes()], pa.binary())})
+
+
+def curvature_matrix(examples: DataFrame, w: np.ndarray, features: np.ndarray, members: np.ndarray | None = None) -> np.ndarray:
+    """Second derivatives of the data loss at ``w`` between the chosen ``features``, over all rows.
+
+    ``members[g]`` weighs the rows of group ``g``. Every task sums its rows; Spark adds the tasks' matrices part by part.
+    """
+    dim = len(features)
+    place = np.full(len(w), dim)
+    place[features] = np.arange(dim)
+    sc = examples.sparkSession.sparkContext
+    bc = sc.broadcast((w, place, members))
+    try:
+        rows = examples.select(*pass_columns(examples)).coalesce(sc.defaultParallelism)
+        schema = "row int, sums binary"
+        table = rows.mapInArrow(_make_curvature(bc, dim), schema).groupBy("row").applyInArrow(_add_parts, schema).toArrow()
+    finally:
+        bc.destroy()
+    half = np.zeros((dim, dim))
+    for row, sums in zip(table["row"].to_pylist(), table["sums"]):
+        part = np.frombuffer(sums.as_buffer()).reshape(-1, dim)
+        half[row:row + len(part)] = part
+    return half + half.T
+
+
 def dense_from_frame(vec: DataFrame, dimension: int, col: str = "value") -> np.ndarray:
     """Gather a vector bounded by ``dimension`` into a dense array on the driver.
 

@@ -11,7 +11,8 @@ all folds and regularisation strengths of a cross-validation.
 
 Direction ``d = H g`` for the inverse-Hessian estimate ``H``: it starts at
 ``H0 = diag(1 / h)`` with ``h`` the Hessian diagonal at the starting point
-(1 where ``h`` is 0), and each stored pair with ``rho = 1 / (s.u)`` and
+(1 where ``h`` is 0), or, in fits that run to their optimum, at a matrix that also
+knows how the most frequent features act together (:class:`Shape`). Each stored pair with ``rho = 1 / (s.u)`` and
 ``A = I - rho u s^T`` updates
 
 * ``standard``:      ``H <- A^T H A + rho s s^T``  (textbook recursion)
@@ -28,11 +29,18 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame
 
-from hashlogit.plans.passes import PassRequest, run_pass
+from hashlogit.plans.passes import PassRequest, curvature_matrix, run_pass
 from hashlogit.spec import TrainParams
 
 ARMIJO_C1 = 1e-4
 
+# Most features whose joint curvature shapes the steps (a matrix of 72 MB).
+MAX_SHAPED = 3000
+
+# Passes that one such matrix serves: few where it covers all features, since each then brings the optimum close.
+SHAPE_PASSES = 5
+PARTIAL_SHAPE_PASSES = 25
+
 
 def inverse_diagonal(h: np.ndarray) -> np.ndarray:
     """``1 / h``; 1 where ``h`` is 0 or so small (subnormal) that ``1 / h`` overflows."""
@@ -41,8 +49,35 @@ def inverse_diagonal(h: np.ndarray) -> np.ndarray:
     return np.where((h > 0) & np.isfinite(inv), inv, 1.0)
 
 
-def two_loop_direction(g: np.ndarray, pairs: list, h_inv: np.ndarray, update: str) -> np.ndarray:
-    """``H g`` for the stored pairs (oldest first) over a diagonal ``H0``."""
+@dataclass
+class Shape:
+    """How features act together: the inverse ``C`` of their correlations in the curvature of the loss.
+
+    ``H0 = R C R`` with ``R`` the square root of the inverse diagonal is close to the inverse Hessian, so a fit
+    takes few steps even when columns are nearly collinear. Features outside ``features`` keep their diagonal.
+    """
+
+    features: np.ndarray
+    inverse: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray, features: np.ndarray, l2: float) -> Shape:
+        diagonal = np.diag(matrix) + l2
+        root = np.sqrt(inverse_diagonal(diagonal))
+        correlation = matrix * root * root[:, None]
+        # the ridge keeps exactly collinear columns apart where there is no penalty
+        np.fill_diagonal(correlation, 1.0 + 1e-12)
+        return cls(features, np.linalg.inv(correlation))
+
+    def apply(self, h_inv: np.ndarray, q: np.ndarray) -> np.ndarray:
+        root = np.sqrt(h_inv)
+        r = root * q
+        r[self.features] = self.inverse @ r[self.features]
+        return root * r
+
+
+def two_loop_direction(g: np.ndarray, pairs: list, h_inv: np.ndarray, update: str, shape: Shape | None = None) -> np.ndarray:
+    """``H g`` for the stored pairs (oldest first) over ``H0``, which is diagonal without a ``shape``."""
     q = g.copy()
     alphas = []
     for s, u, rho in reversed(pairs):
@@ -50,7 +85,7 @@ def two_loop_direction(g: np.ndarray, pairs: list, h_inv: np.ndarray, update: st
         alphas.append(a)
         q -= a * u
     alphas.reverse()
-    r = h_inv * q
+    r = h_inv * q if shape is None else shape.apply(h_inv, q)
     for (s, u, rho), a in zip(pairs, alphas):
         if update == "standard":
             r += (a - rho * float(np.dot(u, r))) * s
@@ -125,6 +160,7 @@ class ModelState:
     g: np.ndarray | None = None
     loss: float | None = None
     seen: np.ndarray | None = None
+    entries: np.ndarray | None = None
     trace: list = field(default_factory=list)
     done: bool = False
     stop_reason: str | None = None
@@ -136,6 +172,7 @@ class ModelState:
     pending_step: float | None = None
     start_iteration: int = 0
     centre: np.ndarray | None = None
+    shape: Shape | None = None
 
     def __post_init__(self) -> None:
         self.start_iteration = self.iteration
@@ -177,10 +214,10 @@ class ModelState:
         if self.params.check_stop(self.iteration - self.start_iteration):
             self._finish("max_iter")
             return
-        d = two_loop_direction(self.g, self.pairs, self.h_inv, self.params.update)
+        d = two_loop_direction(self.g, self.pairs, self.h_inv, self.params.update, self.shape)
         gd = float(np.dot(self.g, d))
         if self.params.line_search == "armijo" and not gd > 0:
-            self.pairs = []
+            self.pairs, self.shape = [], None
             d = self.h_inv * self.g
             gd = float(np.dot(self.g, d))
         if not np.any(d) or not np.isfinite(gd):
@@ -191,6 +228,20 @@ class ModelState:
         self.batch_start = 0
         self.phase = "search"
 
+    def take_shape(self, shape: Shape) -> None:
+        """Follow ``shape`` from the next search on, or at once if the present one has not begun."""
+        self.shape, self.pairs = shape, []
+        if self.phase == "search" and not self.batch_start:
+            self._start_search()
+            self._stop_at_optimum()
+
+    def _stop_at_optimum(self) -> None:
+        if self.done or not self.params.gap_tol > 0:
+            return
+        decrement = 0.5 * float(np.dot(self.g, self.d))
+        if 0 <= decrement <= self.params.gap_tol * max(abs(self.loss), 1e-300):
+            self._finish("optimal")
+
     def _finish(self, reason: str) -> None:
         self.done = True
         self.stop_reason = reason
@@ -198,7 +249,7 @@ class ModelState:
     def receive(self, loss: np.ndarray, grad: np.ndarray, hess: np.ndarray, seen: np.ndarray,
                 counts: np.ndarray) -> None:
         if self.phase == "init":
-            self.seen = seen > 0
+            self.seen, self.entries = seen > 0, seen
             self.loss = float(loss[0]) + self.penalty(self.w)
             self.g = grad + self.pull(self.w)
             if self.h_inv is None:
@@ -259,10 +310,24 @@ class ModelState:
                 self._finish("optimal")
                 return
         self._start_search()
-        if not self.done and p.gap_tol > 0:
-            decrement = 0.5 * float(np.dot(self.g, self.d))
-            if 0 <= decrement <= p.gap_tol * max(abs(loss_new), 1e-300):
-                self._finish("optimal")
+        self._stop_at_optimum()
+
+
+def share_shapes(examples: DataFrame, models: list[ModelState], membership: np.ndarray | None) -> None:
+    """Give the models that run to their optimum a new shape, from the curvature at their mean weights over their rows.
+
+    One matrix serves all of them: a model's own diagonal scales it, and models of one penalty share an inverse.
+    """
+    due = [k for k, m in enumerate(models) if not m.done and m.params.to_optimum]
+    if not due:
+        return
+    members = None if membership is None else membership[due].mean(0)
+    frequent = np.argsort(-sum(models[k].entries for k in due), kind="stable")[:MAX_SHAPED]
+    features = np.sort(frequent)
+    matrix = curvature_matrix(examples, np.mean([models[k].w for k in due], axis=0), features, members)
+    shapes = {l2: Shape.of(matrix, features, l2) for l2 in {models[k].l2 for k in due}}
+    for k in due:
+        models[k].take_shape(shapes[models[k].l2])
 
 
 def fit_lockstep(examples: DataFrame, models: list[ModelState],
@@ -276,6 +341,7 @@ def fit_lockstep(examples: DataFrame, models: list[ModelState],
         return models
     dim = models[0].w.shape[0]
     k_models = len(models)
+    passes = 0
     while not all(m.done for m in models):
         reqs = [None if m.done else m.request() for m in models]
         n_cand = max(len(r[2]) for r in reqs if r is not None)
@@ -301,12 +367,7 @@ def fit_lockstep(examples: DataFrame, models: list[ModelState],
             alphas[k, :len(al)] = al
             grad_at[k] = ga
             want_hess = want_hess or wh
-        ex = examples
-        if membership is None and mem is not None:
-            from pyspark.sql import functions as F
-
-            ex = examples.withColumn("group", F.lit(0))
-        res = run_pass(ex, PassRequest(weights, direction, alphas, grad_at, want_hess, mem))
+        res = run_pass(examples, PassRequest(weights, direction, alphas, grad_at, want_hess, mem))
         before = [m.iteration for m in models]
         for k, m in enumerate(models):
             if reqs[k] is None:
@@ -314,4 +375,7 @@ def fit_lockstep(examples: DataFrame, models: list[ModelState],
             m.receive(res.loss[k], res.grad[k], res.hess[k], res.seen[k], res.counts[k])
             if on_iteration is not None and m.iteration != before[k]:
                 on_iteration(k, m)
+        if passes % (SHAPE_PASSES if dim <= MAX_SHAPED else PARTIAL_SHAPE_PASSES) == 0:
+            share_shapes(examples, models, membership)
+        passes += 1
     return models

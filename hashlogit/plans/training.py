@@ -21,6 +21,8 @@ from hashlogit.plans.passes import (
     MAX_BROADCAST_DOUBLES,
     PassRequest,
     check_broadcast_size,
+    pack_blocks,
+    pass_columns,
     run_pass,
 )
 from hashlogit.plans.solver import ModelState, fit_lockstep
@@ -67,22 +69,23 @@ def _make_remap(bc_ids):
         import pyarrow.compute as pc
 
         ids = bc_ids.value
-        for batch in batches:
-            ind = batch.column("indices")
-            flat = pc.list_flatten(ind).to_numpy(zero_copy_only=False).astype(np.int64)
-            local = np.searchsorted(ids, flat).astype(np.int64)
-            offsets = ind.offsets
-            if len(ind) and offsets[0].as_py() != 0:
-                offsets = pc.subtract(offsets, offsets[0])
-            remapped = pa.ListArray.from_arrays(offsets, pa.array(local))
-            cols = [remapped if name == "indices" else batch.column(name) for name in batch.schema.names]
-            yield pa.RecordBatch.from_arrays(cols, names=batch.schema.names)
+
+        def remapped():
+            for batch in batches:
+                ind = batch.column("indices")
+                local = np.searchsorted(ids, pc.list_flatten(ind).to_numpy(zero_copy_only=False))
+                offsets = pc.subtract(ind.offsets, ind.offsets[0]) if len(ind) else ind.offsets
+                columns = [pa.ListArray.from_arrays(offsets, pa.array(local)) if name == "indices" else batch.column(name)
+                           for name in batch.schema.names]
+                yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+        yield from pack_blocks(remapped())
 
     return run
 
 
 def compact_examples(examples: DataFrame, ids: np.ndarray) -> DataFrame:
-    """Examples with ``indices`` renumbered to positions in the sorted ``ids``.
+    """Examples in packed blocks, with ``indices`` renumbered to positions in the sorted ``ids``.
 
     The solver then works in a space of the active ids only, so every vector,
     broadcast and per-task accumulator is sized by the features that occur,
@@ -90,7 +93,9 @@ def compact_examples(examples: DataFrame, ids: np.ndarray) -> DataFrame:
     """
     check_broadcast_size(1, ids.size)
     bc = examples.sparkSession.sparkContext.broadcast(ids)
-    return examples.mapInArrow(_make_remap(bc), examples.schema)
+    columns = pass_columns(examples)
+    schema = ", ".join(f"{c} binary" for c in sorted([*columns, "lengths"]))
+    return examples.select(*columns).mapInArrow(_make_remap(bc), schema)
 
 
 class CompactExamples:

@@ -239,3 +239,22 @@ def test_a_fit_that_must_reach_its_optimum_fails_when_cut_short(spark):
     for budget in ({}, {"max_broadcast": 1}):
         with pytest.raises(RuntimeError, match="optimum"):
             fit(examples(spark), SPEC.dimension, TrainParams(max_iter=1, to_optimum=True), **budget)
+
+
+def test_nearly_collinear_columns_take_few_iterations(spark):
+    # Made-up log: ten numeric columns of very different size that almost follow the first.
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=400)
+    columns = np.stack([(base + 0.01 * rng.normal(size=400)) * 10.0 ** (j % 5) for j in range(10)], axis=1)
+    labels = (base + rng.normal(size=400) > 0).astype(int)
+    lines = [(i, f"{y}," + ",".join(f"{v:.9f}" for v in row)) for i, (y, row) in enumerate(zip(labels, columns))]
+    spec = LogSpec(cat_cols=0, num_cols=10)
+    ex = E.build_examples(E.training_records(spark.createDataFrame(lines, "line_id long, line string"), spec), spec)
+    model = fit(ex, spec.dimension, TrainParams(l2=0.01, gap_tol=1e-12, max_iter=12, to_optimum=True)).model
+    assert model.stop_reason == "optimal"
+    x = np.column_stack([np.ones(400), np.round(columns, 9)])
+    y = 2 * labels - 1
+    gradient = x.T @ (-y / (1 + np.exp(y * (x @ model.w)))) + 0.01 * model.w
+    curve = 1 / (2 + 2 * np.cosh(x @ model.w))
+    newton = np.linalg.solve((x * curve[:, None]).T @ x + 0.01 * np.eye(11), gradient)
+    assert gradient @ newton / 2 < 1e-9 * model.loss
