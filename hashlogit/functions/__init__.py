@@ -1,7 +1,7 @@
 """Column expressions shared by the operators: byte hashing, log parsing and the
 numerically stable logistic terms."""
 
-from hashlogit.functions.hashing import poly_hash
+from hashlogit.functions.hashing import poly_hash, poly_hashes
 from hashlogit.functions.logistic import (
     hessian_weight,
     logistic_loss_term,
@@ -16,6 +16,7 @@ from hashlogit.functions.parsing import (
 
 __all__ = [
     "poly_hash",
+    "poly_hashes",
     "hessian_weight",
     "logistic_loss_term",
     "negative_residual",

@@ -4,13 +4,15 @@
 ``(acc * 179 + b) mod M``; the empty string hashes to 0. It places categorical
 values into their column's buckets and gives training lines a content id.
 
-The fold runs inside the JVM as a higher-order ``aggregate`` over the hex pairs
-of the encoded bytes, so it needs no Python worker. With ``M <= 10**15 + 7`` every
+The fold takes one byte of all texts of a batch at a time. With ``M <= 10**15 + 7`` every
 intermediate stays below ``1.8e17``, inside a signed 64-bit integer.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,16 +21,37 @@ from hashlogit.spec import HASH_BASE
 _MAX_SAFE_MODULUS = (2**63 - 1 - 255) // HASH_BASE
 
 
-def poly_hash(text: Column, modulus: int, base: int = HASH_BASE) -> Column:
-    """Hash a string column into ``[0, modulus)``; null stays null."""
+def _fold(texts: pa.Array, modulus: int, base: int) -> pa.Array:
+    """The hash of each text; null for null."""
+    texts = texts.cast(pa.large_binary())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    lengths = np.diff(ends)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    # longest first, so the texts that still have a byte are always the first ones
+    order = np.argsort(-lengths, kind="stable")
+    starts, left = ends[:-1][order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
+    folded = np.zeros(len(texts), np.int64)
+    for at, n in enumerate(left):
+        folded[:n] = (folded[:n] * base + data[starts[:n] + at]) % modulus
+    out = np.empty_like(folded)
+    out[order] = folded
+    return pa.array(out, mask=texts.is_null().to_numpy(zero_copy_only=False))
+
+
+def poly_hashes(texts: Column, modulus: int, base: int = HASH_BASE) -> Column:
+    """Hash every text of an array column into ``[0, modulus)``; null stays null."""
     if not 0 < modulus <= _MAX_SAFE_MODULUS:
         raise ValueError(f"modulus must lie in (0, {_MAX_SAFE_MODULUS}]")
-    hex_pairs = F.regexp_extract_all(F.hex(F.encode(text, "UTF-8")), F.lit("(..)"), 1)
-    m = F.lit(modulus).cast("long")
-    b = F.lit(base).cast("long")
-    folded = F.aggregate(
-        hex_pairs,
-        F.lit(0).cast("long"),
-        lambda acc, pair: F.pmod(acc * b + F.conv(pair, 16, 10).cast("long"), m),
-    )
-    return F.when(text.isNotNull(), folded)
+
+    def hashes(lists: pa.Array) -> pa.Array:
+        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        found = pa.ListArray.from_arrays(pa.array(ends), _fold(lists.flatten(), modulus, base))
+        return pa.compute.if_else(lists.is_valid(), found, pa.scalar(None, found.type)) if lists.null_count else found
+
+    return F.arrow_udf(hashes, "array<bigint>")(texts)
+
+
+def poly_hash(text: Column, modulus: int, base: int = HASH_BASE) -> Column:
+    """Hash a string column into ``[0, modulus)``; null stays null."""
+    return F.get(poly_hashes(F.array(text), modulus, base), 0)

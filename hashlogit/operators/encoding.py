@@ -22,6 +22,7 @@ from hashlogit.functions import (
     is_digits,
     parse_decimal,
     poly_hash,
+    poly_hashes,
     split_literal,
     strip_line_ending,
 )
@@ -128,11 +129,11 @@ def categorical_entries(cats: Column, spec: LogSpec) -> Column:
     """Array of (feature_id, 1.0) for the non-empty categorical fields."""
     n, v = spec.num_cols, spec.buckets
     hashed = F.transform(
-        cats,
-        lambda value, i: F.when(
-            value != "",
+        F.arrays_zip(cats.alias("value"), poly_hashes(cats, v).alias("hash")),
+        lambda cell, i: F.when(
+            cell["value"] != "",
             F.struct(
-                (F.lit(1 + n) + F.lit(v) * i.cast("long") + poly_hash(value, v)).alias("feature_id"),
+                (F.lit(1 + n) + F.lit(v) * i.cast("long") + cell["hash"]).alias("feature_id"),
                 F.lit(1.0).alias("value"),
             ),
         ),

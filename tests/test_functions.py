@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from hashlogit.functions import is_digits, parse_decimal, poly_hash, split_literal, strip_line_ending
+from hashlogit.functions import is_digits, parse_decimal, poly_hash, poly_hashes, split_literal, strip_line_ending
 
 
 def test_poly_hash_matches_known_values(spark):
@@ -59,3 +59,17 @@ def test_strip_line_ending_and_digits(spark):
     rows = df.select(strip_line_ending(F.col("s")).alias("t"), is_digits(F.col("s")).alias("d")).collect()
     assert [r["t"] for r in rows[:3]] == ["1,a", "1,a", "a\r"]
     assert [r["d"] for r in rows[3:]] == [True, False, False, False, False]
+
+
+def test_poly_hashes_of_lists_match_the_fold(spark):
+    lists = [["a", "", None, "çà", "b" * 300], [], None, ["ab"]]
+
+    def fold(text):
+        acc = 0
+        for byte in text.encode():
+            acc = (acc * 179 + byte) % (10**15 + 7)
+        return acc
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lists)], "i int, v array<string>").coalesce(1)
+    got = [r.h for r in df.select("i", poly_hashes("v", 10**15 + 7).alias("h")).orderBy("i").collect()]
+    assert got == [None if v is None else [None if t is None else fold(t) for t in v] for v in lists]
