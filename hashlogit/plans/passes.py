@@ -89,6 +89,12 @@ def _curvature(t: np.ndarray) -> np.ndarray:
     return a / ((1.0 + a) * (1.0 + a))
 
 
+def _curvature_bound(t: np.ndarray) -> np.ndarray:
+    """Curvature of the parabola that touches the loss at ``t`` and ``-t`` and lies above it everywhere: ``tanh(|t| / 2) / (2 |t|)``."""
+    a = np.maximum(np.abs(t), 1e-6)
+    return np.tanh(a / 2) / (2 * a)
+
+
 def _numbers(column, dtype) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).astype(dtype, copy=False)
 
@@ -400,13 +406,13 @@ def _make_curvature(bc, dim: int):
     def run(batches):
         import pyarrow as pa
 
-        w, place, members = bc.value
+        w, place, members, bound = bc.value
         total = np.zeros((dim + 1) ** 2)
         for block in example_blocks(batches):
             lengths, idx, val = block["lengths"], block["indices"].astype(np.int64), block["values"]
             y = block["y"]
             t = y * (block.get("offset", 0.0) + row_sums(val * w[idx], lengths))
-            c = _curvature(t) * y * y * block.get("weight", 1.0)
+            c = (_curvature_bound if bound else _curvature)(t) * y * y * block.get("weight", 1.0)
             if members is not None:
                 c = c * members[block["group"]]
             # entries side by side; the place after the last feature takes what isn't wanted
@@ -414,10 +420,12 @@ def _make_curvature(bc, dim: int):
             at = np.arange(width) < lengths[:, None]
             ids, values = np.full(at.shape, dim), np.zeros(at.shape)
             ids[at], values[at] = place[idx], val
+            # one pair of columns after the other, so that the sums being added to lie close together
+            ids, values = np.ascontiguousarray(ids.T), np.ascontiguousarray(values.T)
             for j in range(width):
-                pairs = (c * values[:, j])[:, None] * values[:, j:]
-                pairs[:, 0] *= 0.5
-                np.add.at(total, (ids[:, j, None] * (dim + 1) + ids[:, j:]).ravel(), pairs.ravel())
+                pairs = c * values[j] * values[j:]
+                pairs[0] *= 0.5
+                np.add.at(total, (ids[j] * (dim + 1) + ids[j:]).ravel(), pairs.ravel())
         half = total.reshape(dim + 1, dim + 1)[:dim, :dim]
         step = max(1, CURVATURE_PART // max(dim, 1))
         for lo in range(0, dim, step):
@@ -435,16 +443,18 @@ def _add_parts(parts):
     return pa.table({"row": pa.array([parts["row"][0].as_py()], pa.int32()), "sums": pa.array([total.tobytes()], pa.binary())})
 
 
-def curvature_matrix(examples: DataFrame, w: np.ndarray, features: np.ndarray, members: np.ndarray | None = None) -> np.ndarray:
+def curvature_matrix(examples: DataFrame, w: np.ndarray, features: np.ndarray, members: np.ndarray | None = None,
+                     bound: bool = False) -> np.ndarray:
     """Second derivatives of the data loss at ``w`` between the chosen ``features``, over all rows.
 
+    With ``bound``, those of the quadratic function that touches the loss at ``w`` and is nowhere below it.
     ``members[g]`` weighs the rows of group ``g``. Every task sums its rows; Spark adds the tasks' matrices part by part.
     """
     dim = len(features)
     place = np.full(len(w), dim)
     place[features] = np.arange(dim)
     sc = examples.sparkSession.sparkContext
-    bc = sc.broadcast((w, place, members))
+    bc = sc.broadcast((w, place, members, bound))
     try:
         rows = examples.select(*pass_columns(examples)).coalesce(sc.defaultParallelism)
         schema = "row int, sums binary"

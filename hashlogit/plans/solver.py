@@ -41,6 +41,9 @@ MAX_SHAPED = 3000
 SHAPE_PASSES = 5
 PARTIAL_SHAPE_PASSES = 25
 
+# A fit that starts from given weights counts as far from its optimum while each step brings the loss below this share of what it was.
+FAR_DROP = 0.9
+
 
 def inverse_diagonal(h: np.ndarray) -> np.ndarray:
     """``1 / h``; 1 where ``h`` is 0 or so small (subnormal) that ``1 / h`` overflows."""
@@ -55,22 +58,26 @@ class Shape:
 
     ``H0 = R C R`` with ``R`` the square root of the inverse diagonal is close to the inverse Hessian, so a fit
     takes few steps even when columns are nearly collinear. Features outside ``features`` keep their diagonal.
+    With ``root``, ``features`` are scaled by it instead of the present diagonal.
     """
 
     features: np.ndarray
     inverse: np.ndarray
+    root: np.ndarray | None = None
 
     @classmethod
-    def of(cls, matrix: np.ndarray, features: np.ndarray, l2: float) -> Shape:
+    def of(cls, matrix: np.ndarray, features: np.ndarray, l2: float, own_scale: bool = False) -> Shape:
         diagonal = np.diag(matrix) + l2
         root = np.sqrt(inverse_diagonal(diagonal))
         correlation = matrix * root * root[:, None]
         # the ridge keeps exactly collinear columns apart where there is no penalty
         np.fill_diagonal(correlation, 1.0 + 1e-12)
-        return cls(features, np.linalg.inv(correlation))
+        return cls(features, np.linalg.inv(correlation), root if own_scale else None)
 
     def apply(self, h_inv: np.ndarray, q: np.ndarray) -> np.ndarray:
         root = np.sqrt(h_inv)
+        if self.root is not None:
+            root[self.features] = self.root
         r = root * q
         r[self.features] = self.inverse @ r[self.features]
         return root * r
@@ -173,9 +180,12 @@ class ModelState:
     start_iteration: int = 0
     centre: np.ndarray | None = None
     shape: Shape | None = None
+    far: bool = False
 
     def __post_init__(self) -> None:
         self.start_iteration = self.iteration
+        # at zero weights the curvature is at its bound anyway
+        self.far = bool(np.any(self.w))
         self.history = self.params.history_size
 
     def pull(self, w: np.ndarray) -> np.ndarray:
@@ -296,6 +306,7 @@ class ModelState:
             while len(self.pairs) > self.history + 1:
                 self.pairs.pop(0)
         prev = self.loss
+        self.far = self.far and loss_new < FAR_DROP * prev
         self.w, self.g, self.loss = w_new, g_new, loss_new
         self.iteration += 1
         self.trace.append(TraceRow(self.iteration, loss_new, *map(int, counts), step))
@@ -317,6 +328,8 @@ def share_shapes(examples: DataFrame, models: list[ModelState], membership: np.n
     """Give the models that run to their optimum a new shape, from the curvature at their mean weights over their rows.
 
     One matrix serves all of them: a model's own diagonal scales it, and models of one penalty share an inverse.
+    As long as one of them is far from its optimum, the matrix bounds the curvature instead: rows with large margins
+    have almost none where they are, and steps that trust it go much too far.
     """
     due = [k for k, m in enumerate(models) if not m.done and m.params.to_optimum]
     if not due:
@@ -324,8 +337,9 @@ def share_shapes(examples: DataFrame, models: list[ModelState], membership: np.n
     members = None if membership is None else membership[due].mean(0)
     frequent = np.argsort(-sum(models[k].entries for k in due), kind="stable")[:MAX_SHAPED]
     features = np.sort(frequent)
-    matrix = curvature_matrix(examples, np.mean([models[k].w for k in due], axis=0), features, members)
-    shapes = {l2: Shape.of(matrix, features, l2) for l2 in {models[k].l2 for k in due}}
+    far = any(models[k].far for k in due)
+    matrix = curvature_matrix(examples, np.mean([models[k].w for k in due], axis=0), features, members, far)
+    shapes = {l2: Shape.of(matrix, features, l2, far) for l2 in {models[k].l2 for k in due}}
     for k in due:
         models[k].take_shape(shapes[models[k].l2])
 
@@ -375,7 +389,8 @@ def fit_lockstep(examples: DataFrame, models: list[ModelState],
             m.receive(res.loss[k], res.grad[k], res.hess[k], res.seen[k], res.counts[k])
             if on_iteration is not None and m.iteration != before[k]:
                 on_iteration(k, m)
-        if passes % (SHAPE_PASSES if dim <= MAX_SHAPED else PARTIAL_SHAPE_PASSES) == 0:
+        moved = any(m.far and m.iteration != before[k] for k, m in enumerate(models))
+        if moved or passes % (SHAPE_PASSES if dim <= MAX_SHAPED else PARTIAL_SHAPE_PASSES) == 0:
             share_shapes(examples, models, membership)
         passes += 1
     return models

@@ -258,3 +258,19 @@ def test_nearly_collinear_columns_take_few_iterations(spark):
     curve = 1 / (2 + 2 * np.cosh(x @ model.w))
     newton = np.linalg.solve((x * curve[:, None]).T @ x + 0.01 * np.eye(11), gradient)
     assert gradient @ newton / 2 < 1e-9 * model.loss
+
+
+def test_a_start_far_from_the_optimum_takes_few_iterations(spark):
+    rng = np.random.default_rng(3)
+    # Made-up log: six columns of numbers up to 100,000, for which the given weights are far off.
+    large = np.round(10 ** rng.uniform(0, 5, (300, 6)))
+    lines = [f"{rng.integers(2)},{','.join(map(str, row))}" for row in large]
+    spec = LogSpec(cat_cols=0, num_cols=6)
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    ex = E.build_examples(E.training_records(df, spec), spec)
+    params = TrainParams(max_iter=1000, gap_tol=1e-12)
+    near = fit(ex, spec.dimension, params).model
+    w0 = spark.createDataFrame([(i, (-1.0) ** i * 3) for i in range(7)], "feature_id long, weight double")
+    far = fit(ex, spec.dimension, TrainParams(max_iter=1000, to_optimum=True, gap_tol=1e-12), w0=w0).model
+    assert far.loss == pytest.approx(near.loss, rel=1e-9)
+    assert far.iteration <= 15
