@@ -8,7 +8,9 @@ from hashlogit.functions.logistic import (
     negative_residual,
 )
 from hashlogit.functions.parsing import (
+    decimal_value,
     is_digits,
+    is_finite,
     parse_decimal,
     split_literal,
     strip_line_ending,
@@ -20,7 +22,9 @@ __all__ = [
     "hessian_weight",
     "logistic_loss_term",
     "negative_residual",
+    "decimal_value",
     "is_digits",
+    "is_finite",
     "parse_decimal",
     "split_literal",
     "strip_line_ending",

@@ -20,7 +20,7 @@ DIGITS_PATTERN = r"\A[0-9]+\z"
 
 def strip_line_ending(line: Column) -> Column:
     """Remove one trailing carriage return, if present."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.char_length(line) - 1)).otherwise(line)
 
 
 def java_quote(literal: str) -> str:
@@ -42,6 +42,15 @@ def is_digits(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Parse a finite decimal after trimming spaces; anything else gives null."""
+    value = decimal_value(text)
+    return F.when(is_finite(value), value)
+
+
+def decimal_value(text: Column) -> Column:
+    """Like :func:`parse_decimal`, but infinite where the number is too large for a double."""
     trimmed = F.trim(text)
-    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+
+
+def is_finite(value: Column) -> Column:
+    return F.abs(value) < F.lit(float("inf"))

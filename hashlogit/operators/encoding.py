@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashlogit.functions import (
+    decimal_value,
     is_digits,
+    is_finite,
     parse_decimal,
     poly_hash,
     poly_hashes,
@@ -69,14 +71,15 @@ def filter_valid_rows(lines: DataFrame, spec: LogSpec, keep: tuple[str, ...] = (
     Returns ``line_id, head, cats, nums`` plus any ``keep`` columns of the input.
     Invalid lines are dropped silently; :func:`quarantine` keeps them instead.
     """
-    fields = split_literal(strip_line_ending(F.col("line")), spec.delimiter)
-    staged = lines.select("line_id", *keep, fields.alias("fields"))
-    valid = staged.where(
-        (F.size("fields") == spec.n_fields) & is_digits(F.get(F.col("fields"), 0))
+    clean = strip_line_ending(F.col("line"))
+    # filters move before the projection, where each use of a column computes it anew: the head alone needs no split
+    staged = lines.select(
+        "line_id", *keep, F.substring_index(clean, spec.delimiter, 1).alias("head"), split_literal(clean, spec.delimiter).alias("fields")
     )
+    valid = staged.where(is_digits(F.col("head")) & (F.size("fields") == spec.n_fields))
     return valid.select(
         "line_id",
-        F.get(F.col("fields"), 0).alias("head"),
+        "head",
         F.slice("fields", 2, spec.cat_cols).alias("cats")
         if spec.cat_cols
         else F.array().cast("array<string>").alias("cats"),
@@ -147,10 +150,11 @@ def numeric_entries(nums: Column) -> Column:
         nums,
         lambda cell, i: F.struct(
             (i.cast("long") + F.lit(1)).alias("feature_id"),
-            parse_decimal(cell).alias("value"),
+            decimal_value(cell).alias("value"),
         ),
     )
-    return F.filter(parsed, lambda e: e["value"].isNotNull())
+    # checked here, so that each cell is parsed once
+    return F.filter(parsed, lambda e: is_finite(e["value"]))
 
 
 def bias_entry() -> Column:

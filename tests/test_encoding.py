@@ -95,3 +95,12 @@ def test_typed_table_entries(spark):
     df = spark.createDataFrame([(1, 2.5, "a", None), (2, None, "", "ab")], "id long, n double, c string, d string")
     got = sorted(map(tuple, E.encode_table(df, spec).collect()))
     assert got == [(1, 0, 1.0), (1, 1, 2.5), (1, 2 + 97, 1.0), (2, 0, 1.0), (2, 102 + 61, 1.0)]
+
+
+def test_checking_a_line_splits_it_once(spark, capsys):
+    records = E.training_records(lines(spark, LOG).union(lines(spark, ["1,a,x,1e999,2\r", "1\r"])), SPEC)
+    assert [r.nums for r in records.where("line_id = 0").orderBy("nums").collect()] == [["0.5", "2"], ["1e999", "2"]]
+    records = E.training_records(spark.range(3).selectExpr("id as line_id", "cast(id as string) as line"), SPEC)
+    records.explain()
+    checks = [row for row in capsys.readouterr().out.splitlines() if "Filter" in row]
+    assert checks and all(row.count("split(") <= 1 for row in checks)
