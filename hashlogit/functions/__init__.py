@@ -8,6 +8,7 @@ from hashlogit.functions.logistic import (
     negative_residual,
 )
 from hashlogit.functions.parsing import (
+    count_fields,
     decimal_value,
     is_digits,
     is_finite,
@@ -22,6 +23,7 @@ __all__ = [
     "hessian_weight",
     "logistic_loss_term",
     "negative_residual",
+    "count_fields",
     "decimal_value",
     "is_digits",
     "is_finite",

@@ -35,6 +35,12 @@ def split_literal(text: Column, delimiter: str) -> Column:
     return F.split(text, java_quote(delimiter), -1)
 
 
+def count_fields(text: Column, delimiter: str) -> Column:
+    """Size of :func:`split_literal`, without the split."""
+    rest = F.replace(text, F.lit(delimiter), F.lit(""))
+    return F.lit(1) + ((F.octet_length(text) - F.octet_length(rest)) / len(delimiter.encode())).cast("int")
+
+
 def is_digits(text: Column) -> Column:
     """True when the text is one or more ASCII digits."""
     return F.coalesce(text.rlike(DIGITS_PATTERN), F.lit(False))

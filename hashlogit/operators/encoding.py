@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashlogit.functions import (
+    count_fields,
     decimal_value,
     is_digits,
     is_finite,
@@ -72,11 +73,12 @@ def filter_valid_rows(lines: DataFrame, spec: LogSpec, keep: tuple[str, ...] = (
     Invalid lines are dropped silently; :func:`quarantine` keeps them instead.
     """
     clean = strip_line_ending(F.col("line"))
-    # filters move before the projection, where each use of a column computes it anew: the head alone needs no split
+    # filters move before the projection and before shuffles, where each use of a column computes it anew: they need no split
     staged = lines.select(
-        "line_id", *keep, F.substring_index(clean, spec.delimiter, 1).alias("head"), split_literal(clean, spec.delimiter).alias("fields")
+        "line_id", *keep, F.substring_index(clean, spec.delimiter, 1).alias("head"), split_literal(clean, spec.delimiter).alias("fields"),
+        count_fields(clean, spec.delimiter).alias("n_fields"),
     )
-    valid = staged.where(is_digits(F.col("head")) & (F.size("fields") == spec.n_fields))
+    valid = staged.where(is_digits(F.col("head")) & (F.col("n_fields") == spec.n_fields))
     return valid.select(
         "line_id",
         "head",

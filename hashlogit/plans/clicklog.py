@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hashlogit.functions import parse_decimal, poly_hash
 from hashlogit.operators import encoding as E
 from hashlogit.operators.profiling import max_abs_by_feature, sample_rows
-from hashlogit.session import output_dir, read_table
+from hashlogit.session import output_dir, read_log, read_table
 from hashlogit.sources import logs as L
 from hashlogit.sources.logs import write_table
 from hashlogit.spec import LogSpec
@@ -29,11 +29,11 @@ SAMPLE_SEED = 57179
 
 
 def _train(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "train_lines")
+    return read_log(spark, root, "train_lines")
 
 
 def _test(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "test_lines")
+    return read_log(spark, root, "test_lines")
 
 
 # ----------------------------------------------------------- parsing

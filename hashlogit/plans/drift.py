@@ -9,7 +9,7 @@ from hashlogit.functions import parse_decimal
 from hashlogit.operators import encoding as E
 from hashlogit.operators.running import running_totals
 from hashlogit.plans.sqlparts import decimal_sql, lines_cte
-from hashlogit.session import output_dir, read_table
+from hashlogit.session import output_dir, read_log
 from hashlogit.sources.logs import write_table
 from hashlogit.spec import LogSpec
 
@@ -68,7 +68,7 @@ def column_drift(train: DataFrame, test: DataFrame, spec: LogSpec = LogSpec()) -
 
 def train_test_drift(spark: SparkSession, root: str) -> DataFrame:
     """Drift of every column between the training and the test log."""
-    return column_drift(read_table(spark, root, "train_lines"), read_table(spark, root, "test_lines"))
+    return column_drift(read_log(spark, root, "train_lines"), read_log(spark, root, "test_lines"))
 
 
 TRAIN_TEST_DRIFT_SQL = f"""

@@ -25,7 +25,7 @@ from hashlogit.plans.training import (
     fit,
     held_out_losses,
 )
-from hashlogit.session import output_dir, read_table
+from hashlogit.session import output_dir, read_log, read_table
 from hashlogit.sources.logs import first_outcomes, parse_label_pairs, read_text_log, write_predictions, write_table
 from hashlogit.spec import (
     DEFAULT_BUCKETS,
@@ -49,7 +49,7 @@ IMPRESSIONS_SPLIT_EPOCH_S = 1781136000
 
 
 def _train_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "train_lines")
+    return read_log(spark, root, "train_lines")
 
 
 def log_examples(lines: DataFrame, spec: LogSpec = SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -220,7 +220,7 @@ def run_job(spark: SparkSession, root: str, params: TrainParams, spec: LogSpec =
             content_ids: bool = False, out: str | None = None, name: str = "train_and_predict") -> DataFrame:
     """:func:`fit_predict` on the tables ``train_lines`` and ``test_lines`` under ``root``."""
     out = out or output_dir(spark, name)
-    return fit_predict(_train_lines(spark, root), read_table(spark, root, "test_lines"), spec, params, out, content_ids)
+    return fit_predict(_train_lines(spark, root), read_log(spark, root, "test_lines"), spec, params, out, content_ids)
 
 
 def train_and_predict_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +247,7 @@ def one_step_click_predictor(spark: SparkSession, root: str) -> DataFrame:
         LAUNCHER_PARAMS, max_iter=1, warm_start="zero", history_size=0, refresh_diagonal=False
     )
     result = fit(log_examples(_train_lines(spark, root)), SPEC.dimension, params)
-    test = read_table(spark, root, "test_lines")
+    test = read_log(spark, root, "test_lines")
     return predict_test(test, result.weights).select("ID", "margin", "CLICK")
 
 
@@ -275,7 +275,7 @@ def train_evaluate_click_log(spark: SparkSession, root: str, out: str | None = N
         )
         stats = train_scored.agg(F.avg("label").alias("p")).first()
         p = float(stats["p"])
-        test = read_table(spark, root, "test_lines")
+        test = read_log(spark, root, "test_lines")
         predictions = predict_test(test, weights)
         write_predictions(predictions, f"{out}/predictions")
         truth = first_outcomes(parse_label_pairs(read_table(spark, root, "label_lines")))

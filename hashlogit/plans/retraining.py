@@ -15,7 +15,7 @@ from hashlogit.plans.models import FIT_PARAMS, PREDICT_PARAMS, SPEC, fit_click_l
 from hashlogit.plans.scoring import dedupe, utc_day
 from hashlogit.plans.snapshot import CLICKLOG_MODEL
 from hashlogit.plans.training import fit_many
-from hashlogit.session import output_dir, read_table
+from hashlogit.session import output_dir, read_log, read_table
 from hashlogit.sources.logs import first_outcomes, parse_label_pairs, write_table
 from hashlogit.sources.snapshots import publish_weights, published_weights
 from hashlogit.spec import IMPRESSIONS_SPEC, LogSpec
@@ -84,7 +84,7 @@ def retrain_and_publish(spark: SparkSession, root: str, table: str | None = None
     write_table(fit_click_log(spark, root, PREDICT_PARAMS).weights, f"{out}/retrained")
     retrained = spark.read.parquet(f"{out}/retrained")
     served = published_weights(spark, table)[0].where(F.col("model") == CLICKLOG_MODEL)
-    ids, losses = compare_models(read_table(spark, root, "test_lines"), read_table(spark, root, "label_lines"), served, retrained)
+    ids, losses = compare_models(read_log(spark, root, "test_lines"), read_table(spark, root, "label_lines"), served, retrained)
     better = publish_if_better(table, retrained, CLICKLOG_MODEL, ids, losses)
     rows = [(name, ids, losses[name], better == (name == "retrained")) for name in ("served", "retrained")]
     return spark.createDataFrame(rows, "candidate string, ids long, log_loss double, published boolean")
@@ -118,7 +118,7 @@ def losses_without_columns(test_lines: DataFrame, label_lines: DataFrame, weight
 def column_contribution(spark: SparkSession, root: str) -> DataFrame:
     """What each column of the log adds to the predictions of the fitted click model."""
     weights = fit_click_log(spark, root, PREDICT_PARAMS).weights
-    return losses_without_columns(read_table(spark, root, "test_lines"), read_table(spark, root, "label_lines"), weights)
+    return losses_without_columns(read_log(spark, root, "test_lines"), read_table(spark, root, "label_lines"), weights)
 
 
 # ---------------------------------------------------------- backtest

@@ -17,7 +17,7 @@ from hashlogit.operators import objective as O
 from hashlogit.operators import vectors as V
 from hashlogit.operators.metrics import classification_summary, roc_auc
 from hashlogit.plans.snapshot import CLICKLOG_MODEL, IMPRESSIONS_MODEL, SPEC, clicklog_vector
-from hashlogit.session import output_dir, read_table
+from hashlogit.session import output_dir, read_log, read_table
 from hashlogit.sources.logs import first_outcomes, parse_label_pairs, write_predictions, write_table
 from hashlogit.sources.snapshots import publish_weights, published_weights
 from hashlogit.spec import IMPRESSIONS_SPEC
@@ -52,7 +52,7 @@ def score_test_log(spark: SparkSession, root: str, out: str | None = None) -> Da
     count of dropped invalid test lines per reason under ``out``.
     """
     out = out or output_dir(spark, "score_test_log")
-    test = read_table(spark, root, "test_lines")
+    test = read_log(spark, root, "test_lines")
     scored = O.predict_labels(test_margins(test, clicklog_vector(spark, root)))
     write_predictions(scored, f"{out}/predictions")
     write_table(dropped_test_lines(test), f"{out}/dropped_lines")
@@ -61,7 +61,7 @@ def score_test_log(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def matched_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot margins joined with observed outcomes: ``ID, margin, CLICK, label``."""
-    test = read_table(spark, root, "test_lines")
+    test = read_log(spark, root, "test_lines")
     scored = O.predict_labels(test_margins(test, clicklog_vector(spark, root)))
     truth = first_outcomes(parse_label_pairs(read_table(spark, root, "label_lines")))
     return scored.join(truth.withColumnRenamed("id", "ID"), "ID", "inner")
@@ -167,7 +167,7 @@ def explain_margins(test_lines: DataFrame, w: DataFrame, spec=SPEC, top: int = 5
 
 def explain_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The five columns that moved each prediction of the clicklog snapshot most."""
-    return explain_margins(read_table(spark, root, "test_lines"), clicklog_vector(spark, root))
+    return explain_margins(read_log(spark, root, "test_lines"), clicklog_vector(spark, root))
 
 
 # --------------------------------------------------------- impressions

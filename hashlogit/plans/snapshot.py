@@ -18,7 +18,7 @@ from hashlogit.operators import vectors as V
 from hashlogit.plans.direction import search_direction as table_direction
 from hashlogit.plans.direction import update_history
 from hashlogit.plans.passes import PassRequest, dense_from_frame, pass_frame, run_pass
-from hashlogit.session import read_table
+from hashlogit.session import read_log, read_table
 from hashlogit.spec import IMPRESSIONS_SPEC, LogSpec
 
 SPEC = LogSpec()
@@ -42,12 +42,12 @@ def clicklog_vector(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_examples(spark: SparkSession, root: str, spec: LogSpec = SPEC) -> DataFrame:
-    return E.build_examples(E.training_records(read_table(spark, root, "train_lines"), spec), spec)
+    return E.build_examples(E.training_records(read_log(spark, root, "train_lines"), spec), spec)
 
 
 def training_entries(spark: SparkSession, root: str, spec: LogSpec = SPEC) -> DataFrame:
     """Long-form training entries with their label: ``row_id, y, feature_id, value``."""
-    records = E.training_records(read_table(spark, root, "train_lines"), spec)
+    records = E.training_records(read_log(spark, root, "train_lines"), spec)
     return E.encode_features(records.withColumn("y", E.signed_label(F.col("head"))), spec, keep=("y",))
 
 

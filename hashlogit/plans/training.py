@@ -46,10 +46,12 @@ def cache_examples(examples: DataFrame) -> DataFrame:
     """
     spark = examples.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
-    if examples.rdd.getNumPartitions() < parallelism:
-        examples = examples.repartition(parallelism)
     cached = examples.persist(StorageLevel.MEMORY_AND_DISK)
-    return cached
+    # asked of the cached table, whose shuffles then run once
+    if cached.rdd.getNumPartitions() >= parallelism:
+        return cached
+    cached.unpersist()
+    return examples.repartition(parallelism).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def active_features(examples: DataFrame) -> np.ndarray:

@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Partitions of a raw log for each core of the cluster.
+PARTS_PER_CORE = 3
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.hashlogit.outputDir"
 
@@ -65,3 +68,12 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table of raw log lines and deal its rows evenly over all cores.
+
+    One task reads a whole row group of a Parquet file, up to a million lines. Parsing and hashing
+    a line costs far more than moving it, so lines are moved before that work.
+    """
+    return read_table(spark, root, name).repartition(PARTS_PER_CORE * spark.sparkContext.defaultParallelism, "line_id")

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from hashlogit.functions import is_digits, parse_decimal, poly_hash, poly_hashes, split_literal, strip_line_ending
+from hashlogit.functions import count_fields, is_digits, parse_decimal, poly_hash, poly_hashes, split_literal, strip_line_ending
 
 
 def test_poly_hash_matches_known_values(spark):
@@ -73,3 +73,11 @@ def test_poly_hashes_of_lists_match_the_fold(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lists)], "i int, v array<string>").coalesce(1)
     got = [r.h for r in df.select("i", poly_hashes("v", 10**15 + 7).alias("h")).orderBy("i").collect()]
     assert got == [None if v is None else [None if t is None else fold(t) for t in v] for v in lists]
+
+
+def test_fields_are_counted_as_they_are_split(spark):
+    texts = ["", "a", "a,b", ",,", "é,ü,", "a||b|||c", "||", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for delimiter in (",", "||", "ü"):
+        row = df.select(count_fields(F.col("s"), delimiter).alias("n"), F.size(split_literal(F.col("s"), delimiter)).alias("size"), "s")
+        assert all(r.n == (None if r.s is None else r["size"]) for r in row.collect())

@@ -1,5 +1,8 @@
 import os
 
+from pyspark.sql import functions as F
+
+from hashlogit.session import read_log
 from hashlogit.sources.logs import parse_label_pairs, read_text_log, write_predictions
 
 
@@ -28,3 +31,11 @@ def test_label_pairs(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "line_id long, line string")
     got = [(r["line_id"], r["id"], r["y"]) for r in parse_label_pairs(df).orderBy("line_id").collect()]
     assert got == [(1, "322", 1), (2, "285", -1), (3, "12", 1)]
+
+
+def test_a_log_in_one_row_group_is_dealt_over_all_cores(spark, scratch):
+    lines = spark.range(2000).select(F.col("id").alias("line_id"), F.lit("1,a").alias("line"))
+    lines.coalesce(1).write.parquet(os.path.join(scratch, "train_lines.parquet"))
+    sizes = read_log(spark, scratch, "train_lines").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= spark.sparkContext.defaultParallelism
+    assert sum(r["count"] for r in sizes) == 2000 and max(r["count"] for r in sizes) < 500
