@@ -304,9 +304,10 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
     doubles their count is measured first, and past the budget the fit runs
     with table-valued vectors (:mod:`hashlogit.plans.table_solver`) instead.
 
-    With ``centre`` (``feature_id, weight``) the fit starts there and the penalty is on
-    the distance from it, so a small log changes a model only as far as its rows ask for. Such
-    a fit needs active ids within the broadcast budget.
+    With ``centre`` (``feature_id, weight``) the penalty is on the distance from it, so a small
+    log changes a model only as far as its rows ask for. The fit still starts from zero: there every row has
+    its full curvature, while rows with large margins at the given weights have almost none and lead steps
+    astray. The optimum is the same. Such a fit needs active ids within the broadcast budget.
     """
     spark = examples.sparkSession
     base = examples if cached else cache_examples(examples)
@@ -323,7 +324,7 @@ def fit(examples: DataFrame, dimension: int, params: TrainParams, state: DataFra
                 model = resume_model(state, compact, params)
             else:
                 around = None if centre is None else compact.vector(centre)
-                start = compact.vector(w0) if w0 is not None else np.zeros(compact.size) if around is None else around.copy()
+                start = compact.vector(w0) if w0 is not None else np.zeros(compact.size)
                 model = ModelState(w=start, l2=params.l2, params=params, centre=around)
             callback = state_writer(spark, state_path, compact.ids) if state_path else None
             try:

@@ -274,3 +274,16 @@ def test_a_start_far_from_the_optimum_takes_few_iterations(spark):
     far = fit(ex, spec.dimension, TrainParams(max_iter=1000, to_optimum=True, gap_tol=1e-12), w0=w0).model
     assert far.loss == pytest.approx(near.loss, rel=1e-9)
     assert far.iteration <= 15
+
+
+def test_a_fit_around_given_weights_takes_few_iterations(spark):
+    # Made-up log: four text columns, three of numbers up to 10,000, and given weights that fit none of it.
+    rng = np.random.default_rng(3)
+    texts, numbers = rng.integers(0, 5, (400, 4)), np.round(10 ** rng.uniform(0, 4, (400, 3)))
+    lines = [f"{int(rng.random() < 0.3)},{','.join(f'v{t}' for t in a)},{','.join(map(str, b))}" for a, b in zip(texts, numbers)]
+    spec = LogSpec(cat_cols=4, num_cols=3)
+    ex = E.build_examples(E.training_records(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"), spec), spec)
+    given = spark.createDataFrame([(i, float(w)) for i, w in enumerate(rng.normal(size=spec.dimension))], "feature_id long, weight double")
+    model = fit(ex, spec.dimension, TrainParams(max_iter=1000, to_optimum=True, gap_tol=1e-13), centre=given).model
+    assert model.stop_reason == "optimal"
+    assert model.iteration <= 10
