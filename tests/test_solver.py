@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hashlogit.operators import encoding as E
+from hashlogit.plans import solver
 from hashlogit.plans.solver import ModelState, fit_lockstep, gram_direction_coefficients, two_loop_direction
 from hashlogit.plans.training import fit
 from hashlogit.plans.warm_start import sgd_warm_start
@@ -287,3 +288,12 @@ def test_a_fit_around_given_weights_takes_few_iterations(spark):
     model = fit(ex, spec.dimension, TrainParams(max_iter=1000, to_optimum=True, gap_tol=1e-13), centre=given).model
     assert model.stop_reason == "optimal"
     assert model.iteration <= 10
+
+
+def test_one_model_follows_the_curvature_as_it_was_measured(monkeypatch):
+    matrix = np.array([[4.0, 1.0], [1.0, 2.0]])
+    monkeypatch.setattr(solver, "curvature_matrix", lambda *_: matrix)
+    model = ModelState(w=np.zeros(2), l2=1.0, params=TrainParams(to_optimum=True), entries=np.ones(2))
+    solver.share_shapes(None, [model], None)
+    later, g = np.array([7.0, 0.1]), np.array([1.0, -2.0])
+    np.testing.assert_allclose(model.shape.apply(later, g), np.linalg.solve(matrix + np.eye(2), g), atol=1e-9)
