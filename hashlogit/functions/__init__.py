@@ -2,6 +2,7 @@
 numerically stable logistic terms."""
 
 from hashlogit.functions.hashing import poly_hash, poly_hashes
+from hashlogit.functions.lines import line_entries, packed_line_entries
 from hashlogit.functions.logistic import (
     hessian_weight,
     logistic_loss_term,
@@ -20,6 +21,8 @@ from hashlogit.functions.parsing import (
 __all__ = [
     "poly_hash",
     "poly_hashes",
+    "line_entries",
+    "packed_line_entries",
     "hessian_weight",
     "logistic_loss_term",
     "negative_residual",

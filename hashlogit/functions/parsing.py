@@ -24,7 +24,9 @@ def strip_line_ending(line: Column) -> Column:
 
 
 def java_quote(literal: str) -> str:
-    """Quote a literal for a Java regular expression."""
+    """Quote a literal for a Java regular expression; a lone character in the form that Java splits on without one."""
+    if len(literal) == 1 and literal.isascii():
+        return literal if literal.isalnum() else "\\" + literal
     return "\\Q" + literal.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 

@@ -6,7 +6,7 @@ described in :mod:`hashlogit.spec`.
 
 Tables produced:
 
-* Records  ``line_id, head, cats array<string>, nums array<string>``
+* Records  ``line_id, head, cats array<string>, nums array<string>, text``
 * Features ``row_id, feature_id, value`` (long form, one row per entry)
 * Labels   ``row_id, y``
 * Examples ``row_id, y, indices array<bigint>, values array<double>``
@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from hashlogit.functions import (
     count_fields,
-    decimal_value,
     is_digits,
-    is_finite,
+    line_entries,
+    packed_line_entries,
     parse_decimal,
     poly_hash,
-    poly_hashes,
     split_literal,
     strip_line_ending,
 )
@@ -69,14 +68,15 @@ def with_validation(lines: DataFrame, spec: LogSpec, line_col: str = "line") ->
 def filter_valid_rows(lines: DataFrame, spec: LogSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep lines with ``1 + C + N`` fields and an all-digit head.
 
-    Returns ``line_id, head, cats, nums`` plus any ``keep`` columns of the input.
+    Returns ``line_id, head, cats, nums, text`` plus any ``keep`` columns of the input; ``text`` is the
+    line without its ending, from which entries are made.
     Invalid lines are dropped silently; :func:`quarantine` keeps them instead.
     """
     clean = strip_line_ending(F.col("line"))
     # filters move before the projection and before shuffles, where each use of a column computes it anew: they need no split
     staged = lines.select(
         "line_id", *keep, F.substring_index(clean, spec.delimiter, 1).alias("head"), split_literal(clean, spec.delimiter).alias("fields"),
-        count_fields(clean, spec.delimiter).alias("n_fields"),
+        count_fields(clean, spec.delimiter).alias("n_fields"), clean.alias("text"),
     )
     valid = staged.where(is_digits(F.col("head")) & (F.col("n_fields") == spec.n_fields))
     return valid.select(
@@ -88,6 +88,7 @@ def filter_valid_rows(lines: DataFrame, spec: LogSpec, keep: tuple[str, ...] = (
         F.slice("fields", 2 + spec.cat_cols, spec.num_cols).alias("nums")
         if spec.num_cols
         else F.array().cast("array<string>").alias("nums"),
+        "text",
         *keep,
     )
 
@@ -130,47 +131,13 @@ def assign_content_hash_ids(lines: DataFrame, spec: LogSpec) -> DataFrame:
 # ---------------------------------------------------------------- entries
 
 
-def categorical_entries(cats: Column, spec: LogSpec) -> Column:
-    """Array of (feature_id, 1.0) for the non-empty categorical fields."""
-    n, v = spec.num_cols, spec.buckets
-    hashed = F.transform(
-        F.arrays_zip(cats.alias("value"), poly_hashes(cats, v).alias("hash")),
-        lambda cell, i: F.when(
-            cell["value"] != "",
-            F.struct(
-                (F.lit(1 + n) + F.lit(v) * i.cast("long") + cell["hash"]).alias("feature_id"),
-                F.lit(1.0).alias("value"),
-            ),
-        ),
-    )
-    return F.filter(hashed, lambda e: e.isNotNull())
-
-
-def numeric_entries(nums: Column) -> Column:
-    """Array of (j, value) for numeric cells that parse as finite decimals."""
-    parsed = F.transform(
-        nums,
-        lambda cell, i: F.struct(
-            (i.cast("long") + F.lit(1)).alias("feature_id"),
-            decimal_value(cell).alias("value"),
-        ),
-    )
-    # checked here, so that each cell is parsed once
-    return F.filter(parsed, lambda e: is_finite(e["value"]))
-
-
 def bias_entry() -> Column:
     return F.array(F.struct(F.lit(0).cast("long").alias("feature_id"), F.lit(1.0).alias("value")))
 
 
-def feature_entries(spec: LogSpec, cats: str = "cats", nums: str = "nums") -> Column:
+def feature_entries(spec: LogSpec, text: str = "text") -> Column:
     """All entries of a record in ascending id order: bias, numerics, categoricals."""
-    parts = [bias_entry()]
-    if spec.num_cols:
-        parts.append(numeric_entries(F.col(nums)))
-    if spec.cat_cols:
-        parts.append(categorical_entries(F.col(cats), spec))
-    return F.concat(*parts).cast(f"array<{_ENTRY}>")
+    return line_entries(F.col(text), spec)
 
 
 def feature_column(spec: LogSpec) -> Column:
@@ -220,13 +187,13 @@ def build_examples(records: DataFrame, spec: LogSpec, id_col: str = "line_id",
     ``row_id, y, indices, values`` (+ keep) with ids ascending, bias first.
     """
     packed = records.select(
-        F.col(id_col).alias("row_id"), signed_label(F.col("head")).alias("y"), feature_entries(spec).alias("_entries"), *keep
+        F.col(id_col).alias("row_id"), signed_label(F.col("head")).alias("y"), packed_line_entries(F.col("text"), spec).alias("_entries"), *keep
     )
     return packed.select("row_id", "y", *unpacked_entries(), *keep)
 
 
 def unpacked_entries(entries: str = "_entries") -> list[Column]:
-    """``indices`` and ``values`` of a column of entries.
+    """``indices`` and ``values`` of a column of entries, packed or not.
 
     Reading both from one column keeps Spark from hashing every row twice.
     """

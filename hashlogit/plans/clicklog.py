@@ -46,7 +46,7 @@ def split_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_valid_rows(spark: SparkSession, root: str) -> DataFrame:
     """Valid training lines as ``line_id, head, cats, nums``."""
-    return E.filter_valid_rows(_train(spark, root), SPEC)
+    return E.filter_valid_rows(_train(spark, root), SPEC).select("line_id", "head", "cats", "nums")
 
 
 def assign_content_hash_ids(spark: SparkSession, root: str) -> DataFrame:

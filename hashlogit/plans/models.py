@@ -67,15 +67,15 @@ def merged_examples(lines: DataFrame, spec: LogSpec = SPEC) -> DataFrame:
     """
     records = E.training_records(lines, spec, keep=("line",))
     hashed = records.select(
-        E.content_hash(F.col("line")).alias("row_hash"), "line_id", "head", "cats", "nums"
+        E.content_hash(F.col("line")).alias("row_hash"), "line_id", "head", "text"
     )
     grouped = hashed.groupBy("row_hash").agg(
         F.count(F.lit(1)).alias("k"),
         F.min("line_id").alias("first_line_id"),
-        F.first(F.struct("head", "cats", "nums")).alias("r"),
+        F.first(F.struct("head", "text")).alias("r"),
     )
     flat = grouped.select(
-        F.col("row_hash").alias("line_id"), "k", "r.head", "r.cats", "r.nums"
+        F.col("row_hash").alias("line_id"), "k", "r.head", "r.text"
     )
     ex = E.build_examples(flat, spec, keep=("k",))
     return ex.select(

@@ -104,3 +104,14 @@ def test_checking_a_line_splits_it_once(spark, capsys):
     records.explain()
     checks = [row for row in capsys.readouterr().out.splitlines() if "Filter" in row]
     assert checks and all(row.count("split(") <= 1 for row in checks)
+
+
+def test_entries_come_from_whole_lines(spark, capsys):
+    cells = [" +5. ", "1e999", "-.5e1", "1e-999", "+-1", "0x1", "", " "]
+    df = lines(spark, [f"1,{text},é ü{text * 40},{cell},7" for text in ("", "ab") for cell in cells])
+    records = E.training_records(df, SPEC)
+    got = sorted(map(tuple, E.encode_features(records, SPEC).where("feature_id > 0").collect()))
+    cats = E.hash_categoricals(records, SPEC).selectExpr("line_id", "feature_id", "1D")
+    assert got == sorted(map(tuple, cats.union(E.parse_numerics(records)).collect()))
+    E.build_examples(E.training_records(df.repartition(2), SPEC), SPEC).explain()
+    assert "split(" not in capsys.readouterr().out
