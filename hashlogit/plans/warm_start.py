@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashlogit.operators.vectors import unit_normalize
+from hashlogit.session import output_dir
 
 
 def _make_sgd(dimension: int, rate: float):
@@ -91,8 +92,13 @@ def shard_vectors(examples: DataFrame, dimension: int, order_col: str = "row_id"
 
 def sgd_warm_start(examples: DataFrame, dimension: int, order_col: str = "row_id",
                    shards: int = 256, rate: float = 0.1) -> DataFrame:
-    """Warm-start weights ``feature_id, weight``: shard vectors summed, unit length."""
+    """Warm-start weights ``feature_id, weight``: shard vectors summed, unit length.
+
+    The sums are written first: scaling reads them twice, and a shard's pass over its rows has to run once only.
+    """
     summed = shard_vectors(examples, dimension, order_col, shards, rate).groupBy("feature_id").agg(
         F.sum("weight").alias("value")
     )
-    return unit_normalize(summed).withColumnRenamed("value", "weight")
+    path = output_dir(examples.sparkSession, "warm_start")
+    summed.write.parquet(path)
+    return unit_normalize(examples.sparkSession.read.parquet(path)).withColumnRenamed("value", "weight")

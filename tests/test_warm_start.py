@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from hashlogit.plans import models
+from hashlogit.plans import models, warm_start
 
 
 def brute_warm_start(rows, dimension: int, shards: int, rate: float = 0.1) -> dict[int, float]:
@@ -40,3 +40,11 @@ def test_sharded_warm_start_equals_the_loop(spark, data_dir, folder, shards):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_scaling_does_not_repeat_the_pass_over_the_rows(spark, capsys):
+    examples = spark.createDataFrame([(i, 2 * (i % 2) - 1, [0, 1 + i % 3], [1.0, 0.5]) for i in range(9)], "row_id long, y int, indices array<long>, values array<double>")
+    weights = warm_start.sgd_warm_start(examples, 4, shards=1)
+    assert weights.count() == 4
+    weights.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
