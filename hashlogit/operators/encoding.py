@@ -45,12 +45,12 @@ def split_log_lines(lines: DataFrame, delimiter: str = ",", line_col: str = "lin
     return lines.select("line_id", F.size(fields).alias("n_fields"), fields.alias("fields"))
 
 
-def validation_reason(clean: Column, fields: Column, n_fields: int) -> Column:
-    """First failing check of a cleaned line, or ``valid``."""
+def validation_reason(clean: Column, spec: LogSpec) -> Column:
+    """First failing check of a cleaned line, or ``valid``; none of them needs the line split."""
     return (
         F.when(clean == "", F.lit(REASON_BLANK))
-        .when(F.size(fields) != n_fields, F.lit(REASON_FIELD_COUNT))
-        .when(~is_digits(F.get(fields, 0)), F.lit(REASON_BAD_HEAD))
+        .when(count_fields(clean, spec.delimiter) != spec.n_fields, F.lit(REASON_FIELD_COUNT))
+        .when(~is_digits(F.substring_index(clean, spec.delimiter, 1)), F.lit(REASON_BAD_HEAD))
         .otherwise(F.lit(REASON_VALID))
     )
 
@@ -61,7 +61,7 @@ def with_validation(lines: DataFrame, spec: LogSpec, line_col: str = "line") ->
     return (
         lines.withColumn("clean", clean)
         .withColumn("fields", split_literal(F.col("clean"), spec.delimiter))
-        .withColumn("reason", validation_reason(F.col("clean"), F.col("fields"), spec.n_fields))
+        .withColumn("reason", validation_reason(F.col("clean"), spec))
     )
 
 
@@ -235,7 +235,7 @@ def quarantine(lines: DataFrame, spec: LogSpec) -> DataFrame:
     """
     staged = with_validation(lines, spec)
     reason = F.when(
-        (F.col("reason") == REASON_VALID) & ~is_trainable(F.get(F.col("fields"), 0)),
+        (F.col("reason") == REASON_VALID) & ~is_trainable(F.substring_index("clean", spec.delimiter, 1)),
         F.lit(REASON_BAD_LABEL),
     ).otherwise(F.col("reason"))
     return staged.select(

@@ -39,3 +39,14 @@ def test_text_lines_are_numbered_by_file_and_position(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r.line for r in rows] == [f"{name}{i}" for name, n in sizes.items() for i in range(n)]
     assert [r.line_id for r in rows] == list(range(453))
+
+
+def test_reasons_are_found_without_a_split(spark, capsys):
+    texts = ["", "\r", "1,a", "x,a,b,1,2", "1,a,b,1,2", "2,a,b,1,2", "1,a,b,1,2\r", None]
+    lines = spark.createDataFrame([(i, "f", t) for i, t in enumerate(texts)], "line_id long, file string, line string")
+    found = E.quarantine(lines, LogSpec(cat_cols=2, num_cols=2))
+    assert {r.line_id: r.reason for r in found.collect()} == {
+        0: "blank", 1: "blank", 2: "field_count", 3: "bad_head", 5: "bad_label", 7: "bad_head"
+    }
+    E.quarantine(lines.repartition(2), LogSpec(cat_cols=2, num_cols=2)).groupBy("reason").count().explain()
+    assert "split(" not in capsys.readouterr().out
